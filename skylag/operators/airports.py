@@ -218,6 +218,18 @@ def airport_search(flights: DataFrame, term: str, k: int = 10) -> DataFrame:
     ).orderBy("match_rank")
 
 
+def airport_search_sql(term: str, k: int = 10) -> str:
+    t = term.replace("'", "''")
+    return f"""
+WITH d AS ({AIRPORT_DIRECTORY_SQL.replace("ORDER BY airport, origin_city NULLS FIRST", "")}),
+m AS (SELECT * FROM d WHERE contains(lower(label), lower('{t}'))
+      ORDER BY airport, origin_city NULLS FIRST LIMIT {int(k)})
+SELECT CAST(row_number() OVER (ORDER BY airport, origin_city NULLS FIRST) AS INT) AS match_rank,
+       airport, origin_city, label, city_name
+FROM m ORDER BY match_rank
+"""
+
+
 def airport_traffic(flights: DataFrame) -> DataFrame:
     """Departures and arrivals of every airport code, including one-sided airports."""
     departures = (

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import airports, carriers, quality, routes, seasonality
+from skylag.operators import airports, carriers, quality, requests, routes, seasonality
 from skylag.sources.flights import (
     flight_count,
+    load_airport_searches,
     load_column_dictionary,
     load_flights,
+    load_route_requests,
     table_path,
 )
 
@@ -28,6 +30,14 @@ def dictionary_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_column_dictionary(spark, table_path(base_dir, "column_dictionary"))
 
 
+def requests_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_route_requests(spark, table_path(base_dir, "route_requests"))
+
+
+def searches_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_airport_searches(spark, table_path(base_dir, "airport_searches"))
+
+
 # Dashboard summaries over the flight table.
 
 
@@ -198,3 +208,30 @@ def duplicate_flight_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delay_consistency_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.delay_consistency_check(flights_of(spark, base_dir))
+
+
+# Answers to, and views of, the dashboard's request and search logs.
+
+
+def route_request_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.route_request_answers(requests_of(spark, base_dir), flights_of(spark, base_dir))
+
+
+def request_outcomes_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.request_outcomes_daily(requests_of(spark, base_dir), flights_of(spark, base_dir))
+
+
+def popular_requested_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.popular_requested_routes(requests_of(spark, base_dir), flights_of(spark, base_dir))
+
+
+def airport_search_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.airport_search_answers(searches_of(spark, base_dir), flights_of(spark, base_dir))
+
+
+def session_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.session_activity(searches_of(spark, base_dir), requests_of(spark, base_dir))
+
+
+def search_term_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.search_term_popularity(searches_of(spark, base_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skylag.operators import airports, carriers, quality, routes, seasonality
+from skylag.operators import airports, carriers, quality, requests, routes, seasonality
 from skylag.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -44,6 +44,13 @@ CASES = [
     (jobs.dictionary_search_job, quality.dictionary_search_sql(jobs.EXAMPLE_DICTIONARY_TERM)),
     (jobs.duplicate_flight_rows_job, quality.DUPLICATE_FLIGHT_ROWS_SQL),
     (jobs.delay_consistency_check_job, quality.DELAY_CONSISTENCY_CHECK_SQL),
+    (jobs.airport_search_job, airports.airport_search_sql(jobs.EXAMPLE_SEARCH_TERM)),
+    (jobs.route_request_answers_job, requests.ROUTE_REQUEST_ANSWERS_SQL),
+    (jobs.request_outcomes_daily_job, requests.REQUEST_OUTCOMES_DAILY_SQL),
+    (jobs.popular_requested_routes_job, requests.popular_requested_routes_sql()),
+    (jobs.airport_search_answers_job, requests.AIRPORT_SEARCH_ANSWERS_SQL),
+    (jobs.session_activity_job, requests.SESSION_ACTIVITY_SQL),
+    (jobs.search_term_popularity_job, requests.search_term_popularity_sql()),
 ]
 
 
