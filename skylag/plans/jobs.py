@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.operators import airports, carriers, quality, requests, routes, seasonality
+from skylag.sources import feed
 from skylag.sources.flights import (
     flight_count,
     load_airport_searches,
     load_column_dictionary,
+    load_feed,
     load_flights,
     load_route_requests,
     table_path,
@@ -235,3 +237,26 @@ def session_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_term_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.search_term_popularity(searches_of(spark, base_dir))
+
+
+# Delivered flight files.
+
+
+def feed_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_feed(spark, table_path(base_dir, "flight_feed"))
+
+
+def flight_feed_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.valid_lines(feed_of(spark, base_dir))
+
+
+def flight_feed_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.quarantined_lines(feed_of(spark, base_dir))
+
+
+def flight_feed_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.flight_feed_upsert(feed_of(spark, base_dir))
+
+
+def feed_correction_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.feed_correction_audit(feed_of(spark, base_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from skylag.schema import (
     AIRPORT_SEARCH_SCHEMA,
     COLUMN_DICTIONARY_SCHEMA,
+    FEED_SCHEMA,
     FLIGHT_COLUMNS,
     OPTIONAL_COLUMNS,
     ROUTE_REQUEST_SCHEMA,
@@ -81,3 +82,8 @@ def load_airport_searches(spark: SparkSession, path: str) -> DataFrame:
 def load_column_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Descriptions of the flight columns."""
     return _read_declared(spark, path, COLUMN_DICTIONARY_SCHEMA)
+
+
+def load_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered flight lines: bookkeeping columns and the 17 values as text."""
+    return _read_declared(spark, path, FEED_SCHEMA)

@@ -6,6 +6,7 @@ import pytest
 
 from skylag.operators import airports, carriers, quality, requests, routes, seasonality
 from skylag.plans import jobs
+from skylag.sources import feed
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -51,6 +52,10 @@ CASES = [
     (jobs.airport_search_answers_job, requests.AIRPORT_SEARCH_ANSWERS_SQL),
     (jobs.session_activity_job, requests.SESSION_ACTIVITY_SQL),
     (jobs.search_term_popularity_job, requests.search_term_popularity_sql()),
+    (jobs.flight_feed_load_job, feed.FLIGHT_FEED_LOAD_SQL),
+    (jobs.flight_feed_quarantine_job, feed.FLIGHT_FEED_QUARANTINE_SQL),
+    (jobs.flight_feed_upsert_job, feed.FLIGHT_FEED_UPSERT_SQL),
+    (jobs.feed_correction_audit_job, feed.FEED_CORRECTION_AUDIT_SQL),
 ]
 
 
