@@ -11,7 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import airports, carriers, quality, requests, routes, seasonality
+from skylag.operators import (
+    airports,
+    carriers,
+    network,
+    quality,
+    requests,
+    routes,
+    seasonality,
+    sketches,
+)
 from skylag.sources import feed
 from skylag.sources.flights import (
     flight_count,
@@ -260,3 +269,34 @@ def flight_feed_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_correction_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_correction_audit(feed_of(spark, base_dir))
+
+
+# Approximate summaries and the route network.
+
+
+def approx_distinct_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_routes(flights_of(spark, base_dir))
+
+
+def approx_destinations_per_origin_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_destinations_per_origin(flights_of(spark, base_dir))
+
+
+def approx_dep_delay_percentiles_by_carrier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_dep_delay_percentiles_by_carrier(flights_of(spark, base_dir))
+
+
+def approx_top_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_top_routes(flights_of(spark, base_dir))
+
+
+def route_graph_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.route_graph_components(flights_of(spark, base_dir))
+
+
+def airport_hub_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.airport_hub_rank(flights_of(spark, base_dir))
+
+
+def two_leg_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.two_leg_connections(flights_of(spark, base_dir))
