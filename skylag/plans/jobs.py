@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylag.operators import (
     airports,
     carriers,
+    models,
     network,
     quality,
     requests,
@@ -21,7 +22,10 @@ from skylag.operators import (
     seasonality,
     sketches,
 )
+from skylag.plans import dashboard
+from skylag.session import job_dir
 from skylag.sources import feed
+from skylag.sources.summaries import is_stored
 from skylag.sources.flights import (
     flight_count,
     load_airport_searches,
@@ -300,3 +304,48 @@ def airport_hub_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def two_leg_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.two_leg_connections(flights_of(spark, base_dir))
+
+
+# Stored dashboard summaries.
+
+
+def dashboard_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "dashboard", base_dir)
+    return dashboard.dashboard_refresh(flights_of(spark, base_dir), store)
+
+
+def stored_summary_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serve the monthly summary from the store, refreshing the store first if needed."""
+    store = job_dir(spark, "dashboard", base_dir)
+    if not is_stored(spark, store, "monthly_seasonality"):
+        dashboard.dashboard_refresh(flights_of(spark, base_dir), store, category="seasonality")
+    return dashboard.stored_summary_read(spark, store, "monthly_seasonality")
+
+
+# Learned models. Fitted pipelines are kept under the session's checkpoint folder.
+
+
+def departure_delay_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "departure_delay_model", base_dir)
+    return models.departure_delay_model(flights_of(spark, base_dir), f"{store}/model")
+
+
+def cancellation_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "cancellation_model", base_dir)
+    return models.cancellation_model(flights_of(spark, base_dir), f"{store}/model")
+
+
+def arrival_delay_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "arrival_delay_regression", base_dir)
+    return models.arrival_delay_regression(flights_of(spark, base_dir), f"{store}/model")
+
+
+def route_delay_risk_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    flights = flights_of(spark, base_dir)
+    store = job_dir(spark, "route_delay_risk", base_dir)
+    model = models.train_request_risk_model(flights, f"{store}/model")
+    return models.route_delay_risk_scores(requests_of(spark, base_dir), flights, model)
+
+
+def airport_delay_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.airport_delay_clusters(flights_of(spark, base_dir))
