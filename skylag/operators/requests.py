@@ -47,15 +47,19 @@ def known_routes(flights: DataFrame) -> DataFrame:
     )
 
 
-def route_request_answers(requests: DataFrame, flights: DataFrame) -> DataFrame:
-    """Every logged route request with its status and, when answered, its route statistics."""
-    stats = (
+def route_answer_stats(flights: DataFrame) -> DataFrame:
+    """Statistics of every route with both codes known, as a lookup answers them."""
+    return (
         flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
         .groupBy("origin", "dest")
         .agg(*R.route_aggregates())
         .select("origin", "dest", *R.route_measures())
         .withColumn("_found", F.lit(True))
     )
+
+
+def answer_route_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """Requests joined to precomputed route statistics (works on a stream as well)."""
     req = normalized_requests(requests).select("request_id", "origin", "dest", "valid")
     on = (req["origin"] == stats["origin"]) & (req["dest"] == stats["dest"]) & req["valid"]
     joined = req.join(stats, on, "left")
@@ -70,7 +74,12 @@ def route_request_answers(requests: DataFrame, flights: DataFrame) -> DataFrame:
         req["dest"],
         status.alias("status"),
         *[stats[c] for c in R.ROUTE_STAT_COLUMNS],
-    ).orderBy("request_id")
+    )
+
+
+def route_request_answers(requests: DataFrame, flights: DataFrame) -> DataFrame:
+    """Every logged route request with its status and, when answered, its route statistics."""
+    return answer_route_requests(requests, route_answer_stats(flights)).orderBy("request_id")
 
 
 ROUTE_REQUEST_ANSWERS_SQL = f"""

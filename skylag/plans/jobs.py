@@ -26,6 +26,7 @@ from skylag.plans import dashboard
 from skylag.session import job_dir
 from skylag.sources import feed
 from skylag.sources.summaries import is_stored
+from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
 from skylag.sources.flights import (
     flight_count,
     load_airport_searches,
@@ -349,3 +350,39 @@ def route_delay_risk_scores_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def airport_delay_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.airport_delay_clusters(flights_of(spark, base_dir))
+
+
+# Streaming jobs: each processes everything available at its source, keeps
+# its progress under the session's checkpoint folder, and returns its result.
+
+
+def flight_feed_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "flight_feed_stream_ingest", base_dir)
+    return feed_ingest.flight_feed_stream_ingest(spark, table_path(base_dir, "flight_feed"), store)
+
+
+def feed_daily_intake_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "feed_daily_intake_stream", base_dir)
+    return feed_reports.daily_intake_stream(spark, table_path(base_dir, "flight_feed"), store)
+
+
+def feed_late_records_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "feed_late_records_stream", base_dir)
+    return feed_reports.late_records_stream(spark, table_path(base_dir, "flight_feed"), store)
+
+
+def feed_monthly_seasonality_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "feed_monthly_seasonality_stream", base_dir)
+    return feed_reports.monthly_seasonality_stream(spark, table_path(base_dir, "flight_feed"), store)
+
+
+def route_request_stream_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "route_request_stream_answers", base_dir)
+    return dashboard_logs.route_request_stream_answers(
+        spark, table_path(base_dir, "route_requests"), flights_of(spark, base_dir), store
+    )
+
+
+def search_activity_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "search_activity_windows", base_dir)
+    return dashboard_logs.search_activity_windows(spark, table_path(base_dir, "airport_searches"), store)

@@ -13,6 +13,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from skylag import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; an error when none is set."""
@@ -25,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     """Storage folder of one job over one input folder."""
     tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/skylag/{job}/{tag}"
+    return f"{shared_dir(spark)}/skylag-{__version__}/{job}/{tag}"
 
 
 class Files:
@@ -56,6 +58,11 @@ class Files:
         p, fs = self._path(path)
         return bool(fs.delete(p, True))
 
+    def list_names(self, path: str) -> list[str]:
+        """Names of the entries directly inside a folder."""
+        p, fs = self._path(path)
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
     def write_text(self, path: str, text: str) -> None:
         p, fs = self._path(path)
         out = fs.create(p, True)
