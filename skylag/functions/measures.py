@@ -113,9 +113,18 @@ def delay_role(dep_rate: Column, arr_rate: Column) -> Column:
     )
 
 
+# Characters removed from both ends of typed or delivered text.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks), like Python's strip."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks), like Python's strip.
+
+    A built-in trim with an explicit character set: a regular expression
+    anchored at the end would rescan long white-space runs inside
+    multi-kilobyte values.
+    """
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_code_col(c: Column) -> Column:

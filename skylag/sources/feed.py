@@ -47,7 +47,9 @@ CURRENT_COLUMNS = ["record_id", "delivered_at", *FLIGHT_NAMES]
 def clean_text(c: Column) -> Column:
     """Strip surrounding white space; empty text, NaN and NA (any case) become NULL."""
     s = strip_ws(c)
-    return F.when(F.lower(s).isin(MISSING_SPELLINGS), F.lit(None).cast("string")).otherwise(s)
+    # The length test keeps long values (city names can run to kilobytes) out of lower().
+    missing = (F.length(s) <= max(len(m) for m in MISSING_SPELLINGS)) & F.lower(s).isin(MISSING_SPELLINGS)
+    return F.when(missing, F.lit(None).cast("string")).otherwise(s)
 
 
 def _parsed(source: str, dtype: str) -> tuple[Column, Column]:
