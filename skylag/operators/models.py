@@ -29,6 +29,10 @@ from skylag.operators import requests as Q
 # Text standing for a NULL category value.
 NULL_CATEGORY = "<null>"
 LAST_TRAINING_YEAR = 2021
+# Optimiser iterations; each is one distributed pass over the training rows.
+MAX_ITERATIONS = 30
+# L2 penalty of the logistic models; hundreds of one-hot airport columns overfit without it.
+CLASSIFIER_REG = 0.01
 TEST_YEAR = 2022
 
 DEPARTURE_FEATURES = ["flight_month", "day_of_week", "dep_block", "carrier", "origin", "dest"]
@@ -81,7 +85,7 @@ def _classifier_report(
     train, test = _split(data)
     pipeline = Pipeline(
         stages=_encoder_stages(features)
-        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4)]
+        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=CLASSIFIER_REG)]
     )
     train = train.persist()
     model = pipeline.fit(train)
@@ -140,7 +144,7 @@ def arrival_delay_regression(flights: DataFrame, model_dir: str | None = None) -
     train = train.persist()
     pipeline = Pipeline(
         stages=_encoder_stages(ARRIVAL_CATEGORIES, ARRIVAL_NUMBERS)
-        + [LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=100)]
+        + [LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=MAX_ITERATIONS)]
     )
     model = pipeline.fit(train)
     if model_dir:
@@ -175,7 +179,7 @@ def train_request_risk_model(flights: DataFrame, model_dir: str | None = None) -
     data = _with_categories(rows, REQUEST_FEATURES, [F.col("label")])
     pipeline = Pipeline(
         stages=_encoder_stages(REQUEST_FEATURES)
-        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4)]
+        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=CLASSIFIER_REG)]
     )
     model = pipeline.fit(data)
     if model_dir:

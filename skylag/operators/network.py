@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 # PageRank damping: the chance that the random surfer follows a route.
 DAMPING = 0.85
-# Stop PageRank once a round moves the scores (L1) by less than this over N.
-RANK_TOLERANCE = 1e-10
+# Stop PageRank once a round moves the scores (L1) by less than this over N;
+# the remaining error is then below about 4e-8 of the smallest score.
+RANK_TOLERANCE = 1e-9
+# Rounds between convergence checks.
+CHECK_EVERY = 4
 MAX_RANK_ITERATIONS = 400
 MAX_LABEL_ITERATIONS = 1000
 
@@ -93,9 +96,10 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
     transition probabilities (one row per route) with the current scores
     and sums the inflow per airport; airports without outgoing routes
     spread their score evenly, which enters every airport through one
-    scalar (their total score). Rounds are checkpointed, and iteration
-    stops once a round moves the scores by less than RANK_TOLERANCE / N in
-    L1 norm, far inside a relative error of 1e-6 on every score.
+    scalar subquery (the share of score that left through routes). Each
+    round is one checkpointed job; every few rounds the L1 change is
+    measured, and iteration stops once a round moves the scores by less
+    than RANK_TOLERANCE / N, far inside a relative error of 1e-6.
     """
     _require_checkpoint_dir(flights)
     weights = route_weights(flights)
@@ -112,35 +116,38 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
         .checkpoint()
     )
     n = nodes.count()
-    x = nodes.select("airport", "has_out", F.lit(1.0 / max(n, 1)).alias("x")).checkpoint()
-    previous = None
-    for _ in range(MAX_RANK_ITERATIONS):
-        if previous is None:
-            linked = x.agg(F.sum(F.when(F.col("has_out"), F.col("x"))).alias("s"), F.lit(None).alias("m"))
-        else:
-            linked = x.join(previous.select("airport", F.col("x").alias("_prev")), "airport").agg(
-                F.sum(F.when(F.col("has_out"), F.col("x"))).alias("s"),
-                F.sum(F.abs(F.col("x") - F.col("_prev"))).alias("m"),
-            )
-        row = linked.first()
-        if n == 0 or (row["m"] is not None and row["m"] < RANK_TOLERANCE / n):
-            break
-        dangling = 1.0 - (row["s"] or 0.0)
-        spread = (damping * dangling + 1.0 - damping) / n
+    if n == 0:
+        return nodes.select(
+            "airport", F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("hub_rank")
+        )
+    x = nodes.select("airport", "has_out", F.lit(1.0 / n).alias("x")).checkpoint()
+    for done in range(1, MAX_RANK_ITERATIONS + 1):
         inflow = (
             transitions.join(x, transitions["src"] == x["airport"])
             .groupBy(transitions["dst"].alias("airport"))
             .agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
         )
+        # Score that left through routes this round; the rest (dangling airports
+        # and the random jump) is spread evenly over all airports.
+        routed = inflow.agg(F.sum("_in")).scalar()
+        spread = (F.lit(1.0) - F.lit(damping) * F.coalesce(routed, F.lit(0.0))) / F.lit(float(n))
         previous, x = x, (
             nodes.join(inflow, "airport", "left")
             .select(
                 "airport",
                 "has_out",
-                (F.lit(spread) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"),
+                (spread + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"),
             )
             .checkpoint()
         )
+        if done % CHECK_EVERY == 0:
+            moved = (
+                x.join(previous.select("airport", F.col("x").alias("_prev")), "airport")
+                .agg(F.sum(F.abs(F.col("x") - F.col("_prev"))))
+                .first()[0]
+            )
+            if moved is None or moved < RANK_TOLERANCE / n:
+                break
     # One row per airport remains; the ranking window runs over those rows.
     rank = F.row_number().over(Window.orderBy(F.desc("x"), F.asc("airport")))
     return x.select("airport", F.col("x").alias("score"), rank.alias("hub_rank")).orderBy("hub_rank")
