@@ -115,6 +115,31 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
     )
 
 
+def load_delivered_files(feed: DataFrame, typed_dir: str, quarantine_dir: str) -> None:
+    """Append the delivered files' valid rows to the typed flight table and their
+    rejected lines to the quarantine table.
+
+    Both tables are partitioned by delivered file and written with dynamic
+    partition overwrite, so loading a file again replaces its own rows and
+    adds nothing, while other files' rows stay as they are.
+    """
+    parsed = parse_feed(feed).persist()
+    try:
+        valid = parsed.where(F.col("reject_reason").isNull()).select(*FEED_KEYS, *FLIGHT_NAMES, "file_name")
+        rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
+            *FEED_KEYS, "file_name", F.col("reject_reason").alias("reason")
+        )
+        for df, path in ((valid, typed_dir), (rejected, quarantine_dir)):
+            (
+                df.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_name")
+                .parquet(path)
+            )
+    finally:
+        parsed.unpersist()
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per record_id: its version with the latest delivered_at.
 

@@ -93,3 +93,18 @@ def test_stream_jobs_match_batch_answers(spark, sf001):
     # A second run over the same input resumes from its checkpoint and changes nothing.
     assert_same(jobs.route_request_stream_answers_job(spark, sf001), con, Q.ROUTE_REQUEST_ANSWERS_SQL)
     assert_same(jobs.feed_daily_intake_stream_job(spark, sf001), con, feed_reports.FEED_DAILY_INTAKE_SQL)
+
+
+def test_batch_load_is_idempotent_per_file(spark, sf0001, scratch_dir):
+    raw = load_feed(spark, table_path(sf0001, "flight_feed"))
+    typed = os.path.join(scratch_dir, "typed")
+    rejected = os.path.join(scratch_dir, "quarantine")
+    files = [r.file_name for r in raw.select("file_name").distinct().orderBy("file_name").collect()]
+    early = raw.where(raw.file_name.isin(files[: len(files) // 2]))
+    feed.load_delivered_files(early, typed, rejected)
+    feed.load_delivered_files(raw, typed, rejected)
+    feed.load_delivered_files(early, typed, rejected)
+    stored = spark.read.parquet(typed).drop("file_name")
+    assert sorted(_rows(stored.select(*feed.valid_lines(raw).columns))) == sorted(_rows(feed.valid_lines(raw)))
+    quarantined = spark.read.parquet(rejected).select("record_id", "batch_id", "delivered_at", "file_name", "reason")
+    assert sorted(_rows(quarantined)) == sorted(_rows(feed.quarantined_lines(raw)))
