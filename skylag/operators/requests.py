@@ -8,7 +8,8 @@ log against the raw flight table:
 * route requests are joined to per-route statistics (one row per route,
   aggregated map-side first); AQE sizes the join at run time and splits a
   hot route's partition when it is skewed;
-* searches are answered once per distinct lower-cased term, then the
+* searches are answered once per distinct lower-cased term through an
+  equi-join with a substring index of the directory labels, then the
   answers (at most ten per term) are joined back to the searches.
 """
 
@@ -21,11 +22,6 @@ from skylag.functions import measures as M
 from skylag.operators import airports as A
 from skylag.operators import routes as R
 
-# A directory up to this many entries is broadcast to every task for the
-# substring match; the directory holds one row per (airport, city spelling).
-DIRECTORY_BROADCAST_ROWS = 200_000
-
-
 def normalized_requests(requests: DataFrame) -> DataFrame:
     """Requests with typed codes stripped and upper-cased, and whether both are present."""
     o = M.normalize_code_col(F.col("origem"))
@@ -172,33 +168,51 @@ ORDER BY request_rank LIMIT {int(k)}
 """
 
 
-def _directory_for_matching(flights: DataFrame) -> DataFrame:
-    directory = (
-        A.airport_directory(flights)
-        .select("airport", "origin_city", "label", F.lower("label").alias("_lower_label"))
+# Longest character gram used to find candidate directory entries for a term.
+GRAM = 3
+
+
+def label_grams(directory: DataFrame) -> DataFrame:
+    """Every distinct substring of length 0 to GRAM of each lower-cased label.
+
+    The empty substring indexes every entry, so an empty term matches all
+    of them. Rows per entry are bounded by GRAM x label length.
+    """
+    low = F.lower(F.col("label"))
+    positions = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
+    with_pos = directory.select(
+        "airport", "origin_city", "label", low.alias("_lower_label"),
+        F.explode(positions).alias("_pos"),
+    )
+    sizes = F.explode(F.array(*[F.lit(n) for n in range(GRAM + 1)])).alias("_n")
+    grams = with_pos.select("*", sizes).select(
+        "airport", "origin_city", "label", "_lower_label", "_n",
+        F.substring(F.col("_lower_label"), F.col("_pos"), F.col("_n")).alias("_gram"),
     )
-    # The directory is small (airports x city spellings); check before broadcasting.
-    if directory.count() <= DIRECTORY_BROADCAST_ROWS:
-        return F.broadcast(directory)
-    return directory
+    # Keep grams that fit inside the label (near the end they come out shorter).
+    return grams.where(F.length("_gram") == F.col("_n")).distinct()
 
 
 def airport_search_answers(searches: DataFrame, flights: DataFrame, k: int = 10) -> DataFrame:
     """The first k directory matches of every logged search with a non-NULL term.
 
-    Matching runs once per distinct lower-cased term rather than once per
-    search; the top-k per term is a window over that term's matches, which
-    the directory size bounds.
+    Matching runs once per distinct lower-cased term, as an equi-join
+    rather than a comparison of every term with every entry: a term is
+    looked up by its first GRAM characters in an index of the labels'
+    substrings, and only those candidates are checked for containing the
+    whole term. The top k per term is a window over that term's matches,
+    bounded by the directory size.
     """
     terms = (
         searches.where(F.col("term").isNotNull())
         .select(F.lower("term").alias("_lower_term"))
         .distinct()
     )
-    matches = terms.join(
-        _directory_for_matching(flights),
-        F.col("_lower_label").contains(F.col("_lower_term")),
-        "inner",
+    n = F.least(F.length("_lower_term"), F.lit(GRAM))
+    keyed = terms.select("_lower_term", n.alias("_n"), F.substring("_lower_term", 1, GRAM).alias("_gram"))
+    index = label_grams(A.airport_directory(flights))
+    matches = keyed.join(index, ["_n", "_gram"]).where(
+        F.col("_lower_label").contains(F.col("_lower_term"))
     )
     per_term = Window.partitionBy("_lower_term").orderBy("airport", "origin_city")
     answers = (
