@@ -144,7 +144,11 @@ ORDER BY dep_late_rate DESC, o.airport
 
 def airport_rate_bounds(flights: DataFrame, min_departures: int = 100000, pad: float = 2) -> DataFrame:
     """One row: the padded range covering every delay-balance percentage, not clamped."""
-    balance = airport_delay_balance(flights, min_departures)
+    return bounds_of_balance(airport_delay_balance(flights, min_departures), pad)
+
+
+def bounds_of_balance(balance: DataFrame, pad: float = 2) -> DataFrame:
+    """The padded range of an airport_delay_balance table's two percentages."""
     return balance.agg(
         (F.least(F.min("dep_late_pct"), F.min("arr_late_pct")) - F.lit(pad)).cast("double").alias("lower_pct"),
         (F.greatest(F.max("dep_late_pct"), F.max("arr_late_pct")) + F.lit(pad)).cast("double").alias("upper_pct"),

@@ -118,7 +118,11 @@ ORDER BY avg_dep_delay_minutes DESC NULLS LAST, carrier NULLS FIRST
 
 def carrier_severity_long(flights: DataFrame) -> DataFrame:
     """carrier_severity as two rows per airline (phase, minutes), NULL minutes kept."""
-    wide = carrier_severity(flights)
+    return severity_to_long(carrier_severity(flights))
+
+
+def severity_to_long(wide: DataFrame) -> DataFrame:
+    """Reshape a carrier_severity table to one row per airline and phase."""
     return wide.unpivot(
         "carrier",
         ["avg_dep_delay_minutes", "avg_arr_delay_minutes"],

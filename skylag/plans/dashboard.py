@@ -4,8 +4,11 @@ The dashboard then answers from the stored copies without touching the
 fact table. Summaries are grouped by the dashboard card that shows them;
 the refresh can be limited to one category. Summaries already stored
 under the same folder are kept, so a refresh stopped part-way resumes
-with the missing ones only. The summaries are independent scans of the
-flight table, so they are submitted as concurrent Spark jobs.
+with the missing ones only. The summaries that need the flight table are
+independent column-pruned scans, submitted as concurrent Spark jobs; the
+two that only reshape another summary (the long severity table and the
+axis range of the delay balance) are computed from the stored copy, so a
+full refresh scans the fact table twelve times for fourteen summaries.
 """
 
 from __future__ import annotations
@@ -38,6 +41,12 @@ SUMMARIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
     "yearly_disruptions": ("disruptions", seasonality.yearly_disruptions),
 }
 CATEGORIES = ("seasonality", "carriers", "airports", "disruptions")
+# Summaries computed from another stored summary instead of the flight table:
+# name -> (source summary, parameters shared with it, transformation).
+DERIVED: dict[str, tuple[str, tuple[str, ...], Callable[..., DataFrame]]] = {
+    "carrier_severity_long": ("carrier_severity", (), carriers.severity_to_long),
+    "airport_rate_bounds": ("airport_delay_balance", ("min_departures",), airports.bounds_of_balance),
+}
 # Summaries computed at the same time.
 CONCURRENT_SUMMARIES = 4
 
@@ -79,13 +88,33 @@ def dashboard_refresh(
     params = params or {}
     names = selected(category)
 
+    def derivable(name: str) -> bool:
+        if name not in DERIVED or DERIVED[name][0] not in names:
+            return False
+        source, shared, _ = DERIVED[name]
+        own, theirs = params.get(name, {}), params.get(source, {})
+        return all(own.get(p) == theirs.get(p) for p in shared)
+
     def store(name: str) -> None:
-        if not is_stored(spark, store_dir, name):
+        if is_stored(spark, store_dir, name):
+            return
+        own = dict(params.get(name, {}))
+        if derivable(name):
+            source, shared, transform = DERIVED[name]
+            stored = read_summary(spark, store_dir, source, summary_schema(spark, source, params.get(source)))
+            extra = {k: v for k, v in own.items() if k not in shared}
+            write_summary(transform(stored, **extra), store_dir, name)
+        else:
             _, build = SUMMARIES[name]
-            write_summary(build(flights, **params.get(name, {})), store_dir, name)
+            write_summary(build(flights, **own), store_dir, name)
 
+    # First the summaries that scan the flight table, concurrently; then the
+    # ones reshaped from a stored summary, which never touch the fact table.
+    first = [n for n in names if not derivable(n)]
+    second = [n for n in names if derivable(n)]
     with ThreadPoolExecutor(max_workers=CONCURRENT_SUMMARIES) as pool:
-        list(pool.map(store, names))
+        list(pool.map(store, first))
+        list(pool.map(store, second))
 
     rows = []
     for name in names:
