@@ -310,14 +310,18 @@ def two_leg_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Stored dashboard summaries.
 
 
+def _dashboard_store(spark: SparkSession, base_dir: str) -> str:
+    return job_dir(spark, "dashboard", base_dir, snapshot_of=table_path(base_dir, "flights"))
+
+
 def dashboard_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = job_dir(spark, "dashboard", base_dir)
+    store = _dashboard_store(spark, base_dir)
     return dashboard.dashboard_refresh(flights_of(spark, base_dir), store)
 
 
 def stored_summary_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Serve the monthly summary from the store, refreshing the store first if needed."""
-    store = job_dir(spark, "dashboard", base_dir)
+    store = _dashboard_store(spark, base_dir)
     if not is_stored(spark, store, "monthly_seasonality"):
         dashboard.dashboard_refresh(flights_of(spark, base_dir), store, category="seasonality")
     return dashboard.stored_summary_read(spark, store, "monthly_seasonality")
@@ -327,23 +331,23 @@ def stored_summary_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def departure_delay_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = job_dir(spark, "departure_delay_model", base_dir)
+    store = job_dir(spark, "departure_delay_model", base_dir, snapshot_of=table_path(base_dir, "flights"))
     return models.departure_delay_model(flights_of(spark, base_dir), f"{store}/model")
 
 
 def cancellation_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = job_dir(spark, "cancellation_model", base_dir)
+    store = job_dir(spark, "cancellation_model", base_dir, snapshot_of=table_path(base_dir, "flights"))
     return models.cancellation_model(flights_of(spark, base_dir), f"{store}/model")
 
 
 def arrival_delay_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = job_dir(spark, "arrival_delay_regression", base_dir)
+    store = job_dir(spark, "arrival_delay_regression", base_dir, snapshot_of=table_path(base_dir, "flights"))
     return models.arrival_delay_regression(flights_of(spark, base_dir), f"{store}/model")
 
 
 def route_delay_risk_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     flights = flights_of(spark, base_dir)
-    store = job_dir(spark, "route_delay_risk", base_dir)
+    store = job_dir(spark, "route_delay_risk", base_dir, snapshot_of=table_path(base_dir, "flights"))
     model = models.train_request_risk_model(flights, f"{store}/model")
     return models.route_delay_risk_scores(requests_of(spark, base_dir), flights, model)
 

@@ -17,19 +17,37 @@ from skylag import __version__
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by `spark.checkpoint.dir`; an error when none is set.
+
+    The configured folder is preferred over the context's checkpoint folder,
+    which carries a per-application suffix: stored results must outlive the
+    application so that a restarted driver finds them.
+    """
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that store results need a shared folder")
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, input_dir: str) -> str:
-    """Storage folder of one job over one input folder."""
-    tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def job_dir(spark: SparkSession, job: str, input_dir: str, snapshot_of: str | None = None) -> str:
+    """Storage folder of one job over one input folder.
+
+    With `snapshot_of` (a table path), the folder also depends on that
+    table's files, so stored results are reused only for unchanged input.
+    """
+    key = input_dir.rstrip("/")
+    if snapshot_of is not None:
+        key += "|" + input_fingerprint(spark, snapshot_of)
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/skylag-{__version__}/{job}/{tag}"
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the files under `path`."""
+    entries = sorted(Files(spark).list_files(path))
+    return hashlib.sha1(repr(entries).encode("utf-8")).hexdigest()
+
+
 class Files:
     """File operations through Hadoop's FileSystem, so they work on any cluster store."""
 
@@ -58,6 +76,16 @@ class Files:
         p, fs = self._path(path)
         return bool(fs.delete(p, True))
 
+    def list_files(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, size, modification time) of every file under `path`, recursively."""
+        p, fs = self._path(path)
+        found = []
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            status = it.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return found
+
     def list_names(self, path: str) -> list[str]:
         """Names of the entries directly inside a folder."""
         p, fs = self._path(path)
