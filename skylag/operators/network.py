@@ -158,23 +158,41 @@ def two_leg_connections(flights: DataFrame) -> DataFrame:
 
     A join of the distinct routes with themselves on the connecting
     airport; its size is the sum over airports of inbound x outbound
-    routes, bounded by the network, not by the flight volume. Pairs that
-    already have a direct route are removed with an anti-join.
+    routes, bounded by the network, not by the flight volume. Airports are
+    replaced by integer ids first (the id table is checkpointed, so every
+    use sees the same ids), which keeps that intermediate narrow; pairs that
+    already have a direct route are removed with an anti-join and the codes
+    restored at the end.
     """
+    _require_checkpoint_dir(flights)
+    ids = airports_of(flights).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    src = ids.select(F.col("airport").alias("origin"), F.col("id").alias("o"))
+    dst = ids.select(F.col("airport").alias("dest"), F.col("id").alias("d"))
     routes = (
         flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
         .select("origin", "dest")
         .distinct()
+        .join(src, "origin")
+        .join(dst, "dest")
+        .select("o", "d")
+        # A route back to its own airport never serves as a leg or as a pair.
+        .where(F.col("o") != F.col("d"))
+    )
+    first = routes.select("o", F.col("d").alias("via"))
+    second = routes.select(F.col("o").alias("via"), "d")
+    counted = (
+        first.join(second, "via")
+        .where(F.col("o") != F.col("d"))
+        .groupBy("o", "d")
+        .agg(F.count(F.lit(1)).alias("via_airports"))
     )
-    first = routes.select(F.col("origin"), F.col("dest").alias("via"))
-    second = routes.select(F.col("origin").alias("via"), F.col("dest"))
-    paths = first.join(second, "via").where(
-        (F.col("origin") != F.col("dest"))
-        & (F.col("via") != F.col("origin"))
-        & (F.col("via") != F.col("dest"))
+    return (
+        counted.join(routes, ["o", "d"], "left_anti")
+        .join(src, "o")
+        .join(dst, "d")
+        .select("origin", "dest", "via_airports")
+        .orderBy("origin", "dest")
     )
-    counted = paths.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("via_airports"))
-    return counted.join(routes, ["origin", "dest"], "left_anti").orderBy("origin", "dest")
 
 
 TWO_LEG_CONNECTIONS_SQL = """
