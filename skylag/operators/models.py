@@ -41,8 +41,7 @@ ARRIVAL_CATEGORIES = ["carrier", "origin", "dest", "dep_block"]
 ARRIVAL_NUMBERS = ["dep_delay", "taxi_out"]
 # What a route request tells about the flight: its route and travel date.
 REQUEST_FEATURES = ["flight_month", "day_of_week", "origin", "dest"]
-# Accepted spellings of the travel date typed with a route request.
-DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy"]
+DATE_FORMATS = Q.TRAVEL_DATE_FORMATS
 
 
 def _category(name: str) -> Column:

@@ -94,6 +94,69 @@ ORDER BY q.request_id
 """
 
 
+def route_month_request_answers(requests: DataFrame, flights: DataFrame) -> DataFrame:
+    """Every route request answered from its route's history in the requested travel month.
+
+    The typed travel date (``YYYY-MM-DD`` or ``DD/MM/YYYY``) selects the
+    calendar month; requests are joined to per (route, month) statistics,
+    aggregated map-side first. status is invalid (blank code), no_date
+    (the date cannot be read), no_flights (no flights on that route in that
+    month) or ok; the measures are NULL unless ok.
+    """
+    stats = (
+        flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("flight_month").isNotNull())
+        .groupBy("origin", "dest", "flight_month")
+        .agg(*R.route_aggregates())
+        .select("origin", "dest", "flight_month", *R.route_measures())
+        .withColumn("_found", F.lit(True))
+    )
+    parsed = F.coalesce(*[F.try_to_date(M.strip_ws(F.col("data")), fmt) for fmt in TRAVEL_DATE_FORMATS])
+    req = normalized_requests(requests).select(
+        "request_id", "origin", "dest", "valid",
+        parsed.alias("travel_date"), F.month(parsed).cast("bigint").alias("travel_month"),
+    )
+    on = (
+        (req["origin"] == stats["origin"])
+        & (req["dest"] == stats["dest"])
+        & (req["travel_month"] == stats["flight_month"])
+        & req["valid"]
+    )
+    status = (
+        F.when(~req["valid"], "invalid")
+        .when(req["travel_month"].isNull(), "no_date")
+        .when(stats["_found"].isNull(), "no_flights")
+        .otherwise("ok")
+    )
+    return (
+        req.join(stats, on, "left")
+        .select(
+            "request_id", req["origin"], req["dest"], "travel_date", "travel_month",
+            status.alias("status"), *[stats[c] for c in R.ROUTE_STAT_COLUMNS],
+        )
+        .orderBy("request_id")
+    )
+
+
+ROUTE_MONTH_REQUEST_ANSWERS_SQL = f"""
+WITH q AS (
+  SELECT request_id,
+         upper(regexp_replace(origem, '^\\s+|\\s+$', '', 'g')) AS origin,
+         upper(regexp_replace(destino, '^\\s+|\\s+$', '', 'g')) AS dest,
+         coalesce(try_strptime(regexp_replace(data, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d'),
+                  try_strptime(regexp_replace(data, '^\\s+|\\s+$', '', 'g'), '%d/%m/%Y'))::DATE AS travel_date
+  FROM route_requests
+), s AS ({R.ROUTE_MONTH_RISK_TABLE_SQL})
+SELECT q.request_id, q.origin, q.dest, q.travel_date, CAST(month(q.travel_date) AS BIGINT) AS travel_month,
+       CASE WHEN q.origin IS NULL OR q.origin = '' OR q.dest IS NULL OR q.dest = '' THEN 'invalid'
+            WHEN q.travel_date IS NULL THEN 'no_date'
+            WHEN s.flights IS NULL THEN 'no_flights' ELSE 'ok' END AS status,
+       s.flights, s.dep_late_pct, s.arr_late_pct, s.avg_positive_dep_delay, s.cancel_pct, s.risk_band
+FROM q LEFT JOIN s ON s.origin = q.origin AND s.dest = q.dest AND s.flight_month = month(q.travel_date)
+     AND NOT (q.origin IS NULL OR q.origin = '' OR q.dest IS NULL OR q.dest = '')
+ORDER BY q.request_id
+"""
+
+
 def request_outcomes_daily(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """Requests per calendar day (as stored, no zone shift) and outcome."""
     req = normalized_requests(requests).select(
@@ -168,6 +231,9 @@ ORDER BY request_rank LIMIT {int(k)}
 """
 
 
+# Accepted spellings of the travel date typed with a route request.
+TRAVEL_DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy"]
+
 # Longest character gram used to find candidate directory entries for a term.
 GRAM = 3
 

@@ -233,6 +233,10 @@ def route_request_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.route_request_answers(requests_of(spark, base_dir), flights_of(spark, base_dir))
 
 
+def route_month_request_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.route_month_request_answers(requests_of(spark, base_dir), flights_of(spark, base_dir))
+
+
 def request_outcomes_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.request_outcomes_daily(requests_of(spark, base_dir), flights_of(spark, base_dir))
 
