@@ -171,6 +171,36 @@ ORDER BY carrier NULLS FIRST, dep_late_rate DESC, operating_carrier NULLS FIRST
 """
 
 
+def carrier_codeshare_share(flights: DataFrame) -> DataFrame:
+    """Share of each marketing airline's completed flights flown by each operating airline.
+
+    Counted per (carrier, operating carrier) with map-side combining; the
+    share divides by the carrier's total with a window over the few
+    operating airlines of each carrier.
+    """
+    pairs = (
+        flights.where(M.completed())
+        .groupBy("carrier", "operating_carrier")
+        .agg(M.flights(), M.dep_late_rate())
+    )
+    total = F.sum("flights").over(Window.partitionBy("carrier"))
+    return pairs.withColumn("share", F.col("flights") / total).orderBy(
+        F.asc("carrier"), F.desc("share"), F.asc("operating_carrier")
+    )
+
+
+CARRIER_CODESHARE_SHARE_SQL = """
+WITH p AS (
+  SELECT carrier, operating_carrier, count(*) AS flights,
+         avg(CASE WHEN dep_delay >= 15 THEN 1 ELSE 0 END) AS dep_late_rate
+  FROM flights WHERE NOT cancelled AND NOT diverted
+  GROUP BY carrier, operating_carrier
+)
+SELECT *, flights / sum(flights) OVER (PARTITION BY carrier) AS share
+FROM p ORDER BY carrier NULLS FIRST, share DESC, operating_carrier NULLS FIRST
+"""
+
+
 def carrier_monthly_late_rates(flights: DataFrame) -> DataFrame:
     """Late-departure rate of each airline in each calendar month, years pooled."""
     return (

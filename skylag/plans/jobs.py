@@ -117,6 +117,10 @@ def codeshare_delays_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.codeshare_delays(flights_of(spark, base_dir))
 
 
+def carrier_codeshare_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carriers.carrier_codeshare_share(flights_of(spark, base_dir))
+
+
 def carrier_monthly_late_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.carrier_monthly_late_rates(flights_of(spark, base_dir))
 
@@ -272,6 +276,10 @@ def flight_feed_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.quarantined_lines(feed_of(spark, base_dir))
 
 
+def feed_quarantine_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.feed_quarantine_summary(feed_of(spark, base_dir))
+
+
 def flight_feed_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.flight_feed_upsert(feed_of(spark, base_dir))
 

@@ -9,7 +9,7 @@ first failing source column; the two outputs together are the whole feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.measures import strip_ws
@@ -140,6 +140,28 @@ def load_delivered_files(feed: DataFrame, typed_dir: str, quarantine_dir: str) -
         parsed.unpersist()
 
 
+def feed_quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Rejected lines per delivery day and failing column, with that day's line count.
+
+    The day's total comes from the same aggregation (per day and reason,
+    valid lines under a NULL reason) through a window over the handful of
+    reasons of each day; only the rejected rows are returned.
+    """
+    per_reason = (
+        parse_feed(feed)
+        .groupBy(F.to_date("delivered_at").alias("day"), F.col("reject_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    day_total = F.sum("lines").over(Window.partitionBy("day"))
+    return (
+        per_reason.withColumn("day_lines", day_total)
+        .where(F.col("reason").isNotNull())
+        .select("day", "reason", F.col("lines").alias("rejected_lines"), "day_lines",
+                (F.col("lines") / F.col("day_lines")).alias("rejected_share"))
+        .orderBy("day", "reason")
+    )
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per record_id: its version with the latest delivered_at.
 
@@ -265,3 +287,11 @@ FROM r f JOIN r l ON f.record_id = l.record_id AND f.a = 1 AND l.z = 1
 WHERE f.n >= 2
 ORDER BY f.record_id
 """
+
+FEED_QUARANTINE_SUMMARY_SQL = f"""
+WITH p AS ({parsed_feed_sql()}),
+g AS (SELECT CAST(delivered_at AS DATE) AS day, reject_reason AS reason, count(*) AS lines FROM p GROUP BY 1, 2),
+t AS (SELECT *, sum(lines) OVER (PARTITION BY day) AS day_lines FROM g)
+SELECT day, reason, lines AS rejected_lines, CAST(day_lines AS BIGINT) AS day_lines, lines / day_lines AS rejected_share
+FROM t WHERE reason IS NOT NULL ORDER BY day, reason
+"""

@@ -49,6 +49,8 @@ CASES = [
     (jobs.route_request_answers_job, requests.ROUTE_REQUEST_ANSWERS_SQL),
     (jobs.request_outcomes_daily_job, requests.REQUEST_OUTCOMES_DAILY_SQL),
     (jobs.route_month_request_answers_job, requests.ROUTE_MONTH_REQUEST_ANSWERS_SQL),
+    (jobs.carrier_codeshare_share_job, carriers.CARRIER_CODESHARE_SHARE_SQL),
+    (jobs.feed_quarantine_summary_job, feed.FEED_QUARANTINE_SUMMARY_SQL),
     (jobs.popular_requested_routes_job, requests.popular_requested_routes_sql()),
     (jobs.airport_search_answers_job, requests.AIRPORT_SEARCH_ANSWERS_SQL),
     (jobs.session_activity_job, requests.SESSION_ACTIVITY_SQL),
