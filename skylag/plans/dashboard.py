@@ -77,12 +77,14 @@ def dashboard_refresh(
     store_dir: str,
     category: str = "all",
     params: dict[str, dict] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Store each selected summary under `store_dir/<name>`; one row per stored summary.
 
     `params` passes threshold overrides to single summaries, e.g.
-    ``{"codeshare_delays": {"min_flights": 500}}``. Stored summaries are
-    not recomputed.
+    ``{"codeshare_delays": {"min_flights": 500}}``. `fmt` is the file
+    format of the stored copies (any Spark file source, e.g. parquet or
+    json). Stored summaries are not recomputed.
     """
     spark = flights.sparkSession
     params = params or {}
@@ -101,12 +103,12 @@ def dashboard_refresh(
         own = dict(params.get(name, {}))
         if derivable(name):
             source, shared, transform = DERIVED[name]
-            stored = read_summary(spark, store_dir, source, summary_schema(spark, source, params.get(source)))
+            stored = read_summary(spark, store_dir, source, summary_schema(spark, source, params.get(source)), fmt)
             extra = {k: v for k, v in own.items() if k not in shared}
-            write_summary(transform(stored, **extra), store_dir, name)
+            write_summary(transform(stored, **extra), store_dir, name, fmt)
         else:
             _, build = SUMMARIES[name]
-            write_summary(build(flights, **own), store_dir, name)
+            write_summary(build(flights, **own), store_dir, name, fmt)
 
     # First the summaries that scan the flight table, concurrently; then the
     # ones reshaped from a stored summary, which never touch the fact table.
@@ -119,15 +121,19 @@ def dashboard_refresh(
     rows = []
     for name in names:
         schema = summary_schema(spark, name, params.get(name))
-        count = read_summary(spark, store_dir, name, schema).count()
+        count = read_summary(spark, store_dir, name, schema, fmt).count()
         rows.append((name, SUMMARIES[name][0], count))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
 def stored_summary_read(
-    spark: SparkSession, store_dir: str, name: str = "monthly_seasonality", params: dict | None = None
+    spark: SparkSession,
+    store_dir: str,
+    name: str = "monthly_seasonality",
+    params: dict | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """A stored dashboard summary, with its own columns, types and order."""
     if name not in SUMMARIES:
         raise KeyError(f"unknown summary {name!r}")
-    return read_summary(spark, store_dir, name, summary_schema(spark, name, params))
+    return read_summary(spark, store_dir, name, summary_schema(spark, name, params), fmt)

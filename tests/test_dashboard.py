@@ -74,3 +74,20 @@ def test_stored_read_needs_no_fact_table(spark, sf0001, scratch_dir):
         dashboard.stored_summary_read(spark, scratch_dir, "no_such_summary")
     with pytest.raises(ValueError):
         dashboard.selected("no_such_category")
+
+
+def test_refresh_in_json(spark, sf0001, scratch_dir):
+    flights = jobs.flights_of(spark, sf0001)
+    out = dashboard.dashboard_refresh(flights, scratch_dir, category="carriers", fmt="json")
+    assert {r.summary_name for r in out.collect()} == {
+        "carrier_ranking", "carrier_recovery", "carrier_severity", "carrier_severity_long", "codeshare_delays",
+    }
+    for name in ("carrier_ranking", "carrier_severity_long"):
+        stored = dashboard.stored_summary_read(spark, scratch_dir, name, fmt="json")
+        want = dashboard.SUMMARIES[name][1](flights)
+        got_rows, want_rows = _rows(stored), _rows(want)
+        assert len(got_rows) == len(want_rows)
+        for g, w in zip(got_rows, want_rows):
+            assert g[0] == w[0]
+            for x, y in zip(g[1:], w[1:]):
+                assert x == y or (isinstance(x, float) and abs(x - y) < 1e-12)
