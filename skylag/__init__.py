@@ -5,4 +5,4 @@ Operators are pure DataFrame -> DataFrame functions over the flight table
 so it can be run against a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
