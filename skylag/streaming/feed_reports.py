@@ -202,28 +202,38 @@ def _contributions(valid: DataFrame) -> DataFrame:
     )
 
 
-def _swap_version(key, frames, state):
-    """Keep a record's latest version in state; emit -old/+new when a newer one arrives."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    newest = batch.loc[batch["delivered_at"].idxmax()]
-    newest_ns = pd.Timestamp(newest["delivered_at"]).value
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest_ns:
-        return
-    rows = []
-    if old is not None:
-        rows.append((-1, *old[1:]))
-    current = tuple(
-        None if pd.isna(newest[c]) else (float(newest[c]) if c == "dm_sum" else int(newest[c]))
-        for c in _COMPONENTS
-    )
-    rows.append((1, *current))
-    state.update((int(newest_ns), *current))
-    out = pd.DataFrame(rows, columns=["sign", *_COMPONENTS])
-    for c in ["sign", "flight_month", "late", "dm_cnt", "c_sum", "c_cnt"]:
-        out[c] = pd.array(out[c], dtype="Int64")
-    out["dm_sum"] = out["dm_sum"].astype("float64")
-    yield out
+def _version_swapper():
+    """The per-record state update, built as a closure.
+
+    A closure is shipped to the Python workers by value, so they run it
+    without having this package installed.
+    """
+    components = list(_COMPONENTS)
+
+    def swap_version(key, frames, state):
+        """Keep a record's latest version in state; emit -old/+new when a newer one arrives."""
+        batch = pd.concat(list(frames), ignore_index=True)
+        newest = batch.loc[batch["delivered_at"].idxmax()]
+        newest_ns = pd.Timestamp(newest["delivered_at"]).value
+        old = state.get if state.exists else None
+        if old is not None and old[0] >= newest_ns:
+            return
+        rows = []
+        if old is not None:
+            rows.append((-1, *old[1:]))
+        current = tuple(
+            None if pd.isna(newest[c]) else (float(newest[c]) if c == "dm_sum" else int(newest[c]))
+            for c in components
+        )
+        rows.append((1, *current))
+        state.update((int(newest_ns), *current))
+        out = pd.DataFrame(rows, columns=["sign", *components])
+        for c in ["sign", "flight_month", "late", "dm_cnt", "c_sum", "c_cnt"]:
+            out[c] = pd.array(out[c], dtype="Int64")
+        out["dm_sum"] = out["dm_sum"].astype("float64")
+        yield out
+
+    return swap_version
 
 
 def _latest_totals_before(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
@@ -262,7 +272,7 @@ def monthly_seasonality_stream(
 
     valid = feed_parsing.valid_lines(feed_stream(spark, source, max_files_per_trigger))
     deltas = _contributions(valid).groupBy("record_id").applyInPandasWithState(
-        _swap_version, _DELTA, _STATE, "update", GroupStateTimeout.NoTimeout
+        _version_swapper(), _DELTA, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     run_until_caught_up(
         deltas.writeStream.outputMode("update").foreachBatch(store), _checkpoint(store_dir)

@@ -82,7 +82,9 @@ def test_monthly_stream_incremental_matches_batch(spark, landing, scratch_dir):
             assert (x is None and y is None) or abs(x - y) < 1e-9
 
 
-def test_stream_jobs_match_batch_answers(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_jobs_match_batch_answers(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     con = duck(sf001)
     assert _rows(jobs.flight_feed_stream_ingest_job(spark, sf001)) == _rows(jobs.flight_feed_upsert_job(spark, sf001))
     assert_same(jobs.feed_daily_intake_stream_job(spark, sf001), con, feed_reports.FEED_DAILY_INTAKE_SQL)
