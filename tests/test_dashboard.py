@@ -91,3 +91,14 @@ def test_refresh_in_json(spark, sf0001, scratch_dir):
             assert g[0] == w[0]
             for x, y in zip(g[1:], w[1:]):
                 assert x == y or (isinstance(x, float) and abs(x - y) < 1e-12)
+
+
+def test_store_follows_input_snapshot(spark, sf0001, scratch_dir):
+    from skylag.session import job_dir
+
+    table = os.path.join(scratch_dir, "flights")
+    jobs.flights_of(spark, sf0001).write.parquet(table)
+    before = job_dir(spark, "dashboard", scratch_dir, snapshot_of=table)
+    assert job_dir(spark, "dashboard", scratch_dir, snapshot_of=table) == before
+    jobs.flights_of(spark, sf0001).limit(5).write.mode("append").parquet(table)
+    assert job_dir(spark, "dashboard", scratch_dir, snapshot_of=table) != before
