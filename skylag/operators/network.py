@@ -96,7 +96,7 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
     transition probabilities (one row per route) with the current scores
     and sums the inflow per airport; airports without outgoing routes
     spread their score evenly, which enters every airport through one
-    scalar subquery (the share of score that left through routes). Each
+    scalar subquery (the score of airports with outgoing routes). Each
     round is one checkpointed job; every few rounds the L1 change is
     measured, and iteration stops once a round moves the scores by less
     than RANK_TOLERANCE / N, far inside a relative error of 1e-6.
@@ -127,9 +127,10 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
             .groupBy(transitions["dst"].alias("airport"))
             .agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
         )
-        # Score that left through routes this round; the rest (dangling airports
-        # and the random jump) is spread evenly over all airports.
-        routed = inflow.agg(F.sum("_in")).scalar()
+        # Score that leaves through routes this round: the score of airports
+        # with outgoing routes, summed over the small checkpointed score table.
+        # The rest (dangling airports and the random jump) is spread evenly.
+        routed = x.where(F.col("has_out")).agg(F.sum("x")).scalar()
         spread = (F.lit(1.0) - F.lit(damping) * F.coalesce(routed, F.lit(0.0))) / F.lit(float(n))
         previous, x = x, (
             nodes.join(inflow, "airport", "left")
