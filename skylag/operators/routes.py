@@ -176,3 +176,40 @@ GROUP BY origin, dest
 ORDER BY route_rank
 LIMIT {int(k)}
 """
+
+
+def route_reliability_trend(flights: DataFrame) -> DataFrame:
+    """Yearly late-departure and cancellation percentages per route, and the change
+    in late-departure percentage from the route's previous year with flights.
+
+    Aggregated per (route, year) map-side first; the change is a lag over
+    the few yearly rows of each route. Percentages are not rounded.
+    """
+    yearly = (
+        flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("flight_year").isNotNull())
+        .groupBy("origin", "dest", "flight_year")
+        .agg(
+            M.flights(),
+            (F.avg(M.dep_late()) * 100).alias("dep_late_pct"),
+            (F.avg(M.flag01("cancelled")) * 100).alias("cancel_pct"),
+        )
+    )
+    by_year = Window.partitionBy("origin", "dest").orderBy("flight_year")
+    return yearly.withColumn(
+        "dep_late_pct_change", F.col("dep_late_pct") - F.lag("dep_late_pct").over(by_year)
+    ).orderBy("origin", "dest", "flight_year")
+
+
+ROUTE_RELIABILITY_TREND_SQL = """
+WITH y AS (
+  SELECT origin, dest, flight_year, count(*) AS flights,
+         avg(CASE WHEN dep_delay >= 15 THEN 1 ELSE 0 END) * 100 AS dep_late_pct,
+         avg(CAST(cancelled AS INT)) * 100 AS cancel_pct
+  FROM flights
+  WHERE origin IS NOT NULL AND dest IS NOT NULL AND flight_year IS NOT NULL
+  GROUP BY origin, dest, flight_year
+)
+SELECT *, dep_late_pct - lag(dep_late_pct) OVER (PARTITION BY origin, dest ORDER BY flight_year)
+       AS dep_late_pct_change
+FROM y ORDER BY origin, dest, flight_year
+"""

@@ -197,6 +197,10 @@ def risk_band_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes.risk_band_summary(flights_of(spark, base_dir))
 
 
+def route_reliability_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return routes.route_reliability_trend(flights_of(spark, base_dir))
+
+
 def busiest_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes.busiest_routes(flights_of(spark, base_dir))
 

@@ -41,6 +41,7 @@ CASES = [
     (jobs.route_month_risk_table_job, routes.ROUTE_MONTH_RISK_TABLE_SQL),
     (jobs.risk_band_summary_job, routes.RISK_BAND_SUMMARY_SQL),
     (jobs.busiest_routes_job, routes.busiest_routes_sql()),
+    (jobs.route_reliability_trend_job, routes.ROUTE_RELIABILITY_TREND_SQL),
     (jobs.column_profile_job, quality.COLUMN_PROFILE_SQL),
     (jobs.dictionary_search_job, quality.dictionary_search_sql(jobs.EXAMPLE_DICTIONARY_TERM)),
     (jobs.duplicate_flight_rows_job, quality.DUPLICATE_FLIGHT_ROWS_SQL),
