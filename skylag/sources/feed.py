@@ -102,9 +102,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def valid_lines(feed: DataFrame) -> DataFrame:
-    """Typed flight rows of every line that passes validation, repeats kept."""
+    """Typed flight rows of every line that passes validation, repeats kept.
+
+    Valid rows are emitted by exploding a one-element array (empty for a
+    rejected line) rather than by a filter: the optimizer would copy the
+    validation expressions into a filter and evaluate them a second time,
+    while this way each line is checked and parsed once.
+    """
     parsed = parse_feed(feed)
-    return parsed.where(F.col("reject_reason").isNull()).select(*FEED_KEYS, *FLIGHT_NAMES)
+    row = F.struct(*[F.col(c) for c in [*FEED_KEYS, *FLIGHT_NAMES]])
+    kept = F.when(F.col("reject_reason").isNull(), F.array(row)).otherwise(F.array())
+    return parsed.select(F.explode(kept).alias("_row")).select("_row.*")
 
 
 def quarantined_lines(feed: DataFrame) -> DataFrame:
