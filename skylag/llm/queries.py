@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm import packing, token_store
+from skylag.llm.decontamination import mark_benchmark_text
+from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path
 from skylag.llm.workers import share_package
 
@@ -26,3 +28,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the whole corpus into sequences of 2,048 tokens."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), with_ids=False)
     return packing.pack_best_fit(pieces, key=["doc_id", "piece", "ids_crc32"])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the corpus into near-duplicates by SimHash over three-word shingles."""
+    groups = near_duplicate_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    marked = mark_benchmark_text(docs, table(spark, folder, "benchmark"))
+    n_hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.to - s.from)")
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return marked.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
