@@ -21,7 +21,6 @@ RANK_TOLERANCE = 1e-9
 # Rounds between convergence checks.
 CHECK_EVERY = 4
 MAX_RANK_ITERATIONS = 400
-MAX_LABEL_ITERATIONS = 1000
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
@@ -47,45 +46,57 @@ def airports_of(flights: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for each node in the undirected `edges` (src, dst); component is its smallest node.
+
+    Alternates two steps until no edge changes. First each node hands its larger neighbours
+    its smallest neighbour, then each node points its smaller neighbours at the smallest of
+    them. Both keep the components and shorten paths, so that long chains need few rounds.
+    Loops count as nodes without neighbours. What a round holds is at most one row for each edge.
+    """
+    _require_checkpoint_dir(edges)
+    high, low = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    now = edges.select(high, low).distinct().checkpoint()
+    loops = now.where(F.col("src") == F.col("dst"))
+    now = now.where(F.col("src") != F.col("dst"))
+
+    def digest(links: DataFrame):
+        row_hash = F.xxhash64("src", "dst").cast("decimal(20,0)")
+        return links.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+
+    before, after = None, digest(now)
+    while before != after:
+        both = now.union(now.select("dst", "src"))
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+        wide = both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        # A node's own edge to its smallest neighbour stays, so that nothing comes apart.
+        wide = wide.distinct()
+        least = wide.groupBy("src").agg(F.min("dst").alias("least"))
+        near = wide.join(least, "src")
+        now = (
+            near.where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+            .union(least.select("src", F.col("least").alias("dst")))
+            .distinct()
+            .checkpoint()
+        )
+        before, after = after, digest(now)
+    nodes = now.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = now.select(F.col("dst").alias("node"), F.col("dst").alias("component")).union(loops.select("src", "dst"))
+    return nodes.union(roots).groupBy("node").agg(F.min("component").alias("component"))
+
+
 def route_graph_components(flights: DataFrame) -> DataFrame:
     """Each airport's connected component (routes taken in either direction).
 
-    Min-label propagation: every airport starts with its own code as label
-    and repeatedly takes the smallest label among itself and its
-    neighbours, until no label changes; the component id is then the
-    smallest code of the component. Each round is one join of the
-    undirected edge list with the labels and one aggregation.
+    The component id is the component's smallest airport code. An airport without a route to
+    another one is a component of its own.
     """
-    _require_checkpoint_dir(flights)
-    routes = route_weights(flights).where(F.col("src") != F.col("dst"))
-    edges = (
-        routes.select("src", "dst")
-        .union(routes.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = airports_of(flights).select("airport", F.col("airport").alias("label")).checkpoint()
-    for _ in range(MAX_LABEL_ITERATIONS):
-        offered = edges.join(labels, edges["src"] == labels["airport"]).select(
-            edges["dst"].alias("airport"), labels["label"]
-        )
-        updated = (
-            labels.union(offered).groupBy("airport").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "airport")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (
-        labels.join(sizes, "label")
-        .select("airport", F.col("label").alias("component_id"), "component_size")
-        .orderBy("airport")
+    routes = route_weights(flights).select("src", "dst")
+    alone = airports_of(flights).select(F.col("airport").alias("src"), F.col("airport").alias("dst"))
+    labels = connected_components(routes.union(alone)).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("airport"), F.col("component").alias("component_id"), "component_size"
     )
 
 
