@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm import packing, token_store
 from skylag.llm.decontamination import mark_benchmark_text
+from skylag.llm.line_dedup import remove_repeated_lines
 from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path
 from skylag.llm.workers import share_package
@@ -43,3 +44,8 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.to - s.from)")
     ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return marked.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus without passages that stood in an earlier document or place."""
+    return remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
