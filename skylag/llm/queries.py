@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm import packing, token_store
 from skylag.llm.decontamination import mark_benchmark_text
+from skylag.llm.language_id import learn_languages, predict_languages
 from skylag.llm.line_dedup import remove_repeated_lines
 from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path
+from skylag.llm.toxicity import learn_toxicity, score_toxicity
 from skylag.llm.workers import share_package
 
 
@@ -49,3 +51,24 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus without passages that stood in an earlier document or place."""
     return remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, by a checksum of their id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = learn_languages(docs.where(~held_out()))
+    found = predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of those that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
