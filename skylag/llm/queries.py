@@ -12,6 +12,7 @@ from skylag.llm.line_dedup import remove_repeated_lines
 from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path
 from skylag.llm.toxicity import learn_toxicity, score_toxicity
+from skylag.llm.vector_search import top_k
 from skylag.llm.workers import share_package
 
 
@@ -72,3 +73,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_toxicity(docs, table(spark, folder, "labels").where(~held_out()))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    return top_k(table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
