@@ -9,6 +9,7 @@ from skylag.llm import packing, token_store
 from skylag.llm.decontamination import mark_benchmark_text
 from skylag.llm.language_id import learn_languages, predict_languages
 from skylag.llm.line_dedup import remove_repeated_lines
+from skylag.llm.lm_scoring import score_documents, train_network
 from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path
 from skylag.llm.toxicity import learn_toxicity, score_toxicity
@@ -78,3 +79,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all vectors."""
     return top_k(table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document's words are from their neighbours, learned from the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return score_documents(docs, train_network(docs)).drop("text")
