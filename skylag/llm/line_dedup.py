@@ -8,22 +8,30 @@ from pyspark.sql import functions as F
 from skylag.llm.storage import stored
 
 #: A line ends with its line breaks, or with a sentence: crawled text often has no other breaks.
-LINE_END = r"(?<=\n)(?!\n)|(?<=[.!?] )"
+LINE_END = r"(?<=\n|[.!?] )(?!\n)"
+#: Stands at line ends while a text is split; splitting at one character is far cheaper.
+MARK = "\x1e"
 #: Characters that three lines have at least, so that a few short words in a row don't count.
 MIN_CHARS = 50
 
 
+def lines_of(text: Column) -> Column:
+    """The lines of a text, with their ends, as `LINE_END` parts them."""
+    marked = text
+    for end in (". ", "! ", "? ", "\n"):
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    marked = F.replace(marked, F.lit(MARK + "\n"), F.lit("\n"))
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_END)).otherwise(F.split(marked, MARK))
+
+
 def windows_of(docs: DataFrame, min_chars: int) -> DataFrame:
     """(window, doc_id, text_hash, at): a hash for each three consecutive lines, and where they start."""
-    lines = F.transform(F.split("text", LINE_END), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.length(x).alias("chars")))
-    read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines")).where(F.size("lines") >= 3)
-    three = F.expr(
-        "filter(transform(sequence(0, size(lines) - 3), i -> struct(i AS at,"
-        " xxhash64(lines[i].hash, lines[i + 1].hash, lines[i + 2].hash) AS window,"
-        " lines[i].chars + lines[i + 1].chars + lines[i + 2].chars AS chars)),"
-        f" w -> w.chars >= {int(min_chars)})"
-    )
-    return read.select("doc_id", "text_hash", F.explode(three).alias("w")).select("w.window", "doc_id", "text_hash", "w.at")
+    read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines_of(F.col("text")).alias("lines")).where(F.size("lines") >= 3)
+    hashes = F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes")
+    hashed = read.select("doc_id", "text_hash", hashes, F.transform("lines", F.length).alias("chars"))
+    long_enough = F.expr(f"filter(sequence(0, size(chars) - 3), i -> chars[i] + chars[i + 1] + chars[i + 2] >= {int(min_chars)})")
+    placed = hashed.select("doc_id", "text_hash", "hashes", F.explode(long_enough).alias("at"))
+    return placed.select(F.expr("xxhash64(hashes[at], hashes[at + 1], hashes[at + 2])").alias("window"), "doc_id", "text_hash", "at")
 
 
 def repeated_ranges(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -31,7 +39,7 @@ def repeated_ranges(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     Only hashes are counted over the whole corpus; places are gathered for those that repeat.
     """
-    windows = windows_of(docs, min_chars)
+    windows = stored(windows_of(docs, min_chars), "line_windows")
     repeated = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated_windows")
     places = stored(windows.join(repeated, "window"), "window_places")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash", "at")
@@ -68,7 +76,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: s
     ranges = repeated_ranges(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
     found = ranges.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "ranges")
     same = docs[id_col].eqNullSafe(found["_doc_id"]) & (F.xxhash64(docs[text_col]) == found["_text_hash"])
-    joined = docs.join(found, same, "left").withColumn("_lines", F.when(F.col("ranges").isNotNull(), F.split(docs[text_col], LINE_END)))
+    joined = docs.join(found, same, "left").withColumn("_lines", F.when(F.col("ranges").isNotNull(), lines_of(docs[text_col])))
     removed = F.coalesce(F.expr("aggregate(ranges, 0, (n, r) -> n + r.to - r.from)"), F.lit(0))
     columns = [without_ranges(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, removed.alias("removed_lines"))
