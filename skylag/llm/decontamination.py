@@ -200,11 +200,15 @@ def hits_in(texts: Iterator[str | None], windows: Windows) -> Iterator[tuple[int
     starts = np.cumsum(sizes) - sizes
     ids = np.concatenate(ids) if len(ids) else np.empty(0, np.int32)
     window, at = occurrences(ids, starts, windows)
-    change = np.bincount(at, minlength=len(ids) + 1) - np.bincount(at + windows.lengths[window], minlength=len(ids) + 1) if len(at) else np.zeros(1, np.int64)
+    if not len(at):
+        yield from ((size, [], set()) for size in sizes.tolist())
+        return
+    change = np.bincount(at, minlength=len(ids) + 1) - np.bincount(at + windows.lengths[window], minlength=len(ids) + 1)
     inside = np.concatenate([[False], np.cumsum(change) > 0])
     # Spans of neighbouring documents may touch; a document's start parts them.
     edge = inside[1:] != inside[:-1]
-    edge[starts[(sizes > 0)]] |= inside[1:][starts[(sizes > 0)]] if len(at) else False
+    begun = starts[sizes > 0]
+    edge[begun] |= inside[begun + 1]
     cuts = np.flatnonzero(edge)
     spans: dict[int, list[tuple[int, int]]] = {}
     items: dict[int, set[int]] = {}
@@ -213,9 +217,8 @@ def hits_in(texts: Iterator[str | None], windows: Windows) -> Iterator[tuple[int
         if inside[a + 1]:
             doc = int(of[a])
             spans.setdefault(doc, []).append((a - int(starts[doc]), b - int(starts[doc])))
-    if len(at):
-        for doc, w in np.unique(np.stack([of[at], window]), axis=1).T.tolist():
-            items.setdefault(doc, set()).update(windows.items[w])
+    for doc, w in np.unique(np.stack([of[at], window]), axis=1).T.tolist():
+        items.setdefault(doc, set()).update(windows.items[w])
     for doc, size in enumerate(sizes.tolist()):
         yield size, spans.get(doc, []), items.get(doc, set())
 

@@ -125,7 +125,7 @@ class LanguageModel:
         for n in range(ORDER, -1, -1):
             row = self.find(code & np.uint64((1 << 8 * (n + 1)) - 1) | np.uint64(n << 56))
             hit = row >= 0
-            if hit.all() and len(hit) == len(bits):
+            if n == ORDER and hit.all():
                 return self.cost[row]
             bits[waiting[hit]] += self.cost[row[hit]]
             waiting, code = waiting[~hit], code[~hit]
