@@ -279,11 +279,10 @@ def remove_marked_text(marked: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with the marked word ranges cut from their texts, without the added columns.
 
     A range is cut from the first letter of its first word to the last of its last word. Texts
-    without a range are passed on as they are, outside Python.
+    without a range stay as they are.
     """
-    docs = marked.drop("n_words", "items")
-    clean = docs.where(F.size("spans") == 0).drop("spans")
-    schema = clean.schema
+    docs = marked.select(*(c for c in marked.columns if c not in ("n_words", "spans", "items")), "spans")
+    schema = T.StructType(docs.schema.fields[:-1])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import re
@@ -292,6 +291,9 @@ def remove_marked_text(marked: DataFrame, text_col: str = "text") -> DataFrame:
         for batch in batches:
             at, texts = batch.schema.names.index(text_col), []
             for text, spans in zip(batch.column(at), batch.column(batch.num_columns - 1)):
+                if not len(spans):
+                    texts.append(text.as_py())
+                    continue
                 raw = text.as_py().encode("utf-8", "surrogatepass")
                 places = [m.span() for m in word.finditer(raw)]
                 end, parts = 0, []
@@ -303,4 +305,4 @@ def remove_marked_text(marked: DataFrame, text_col: str = "text") -> DataFrame:
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.record_batch(columns, names=schema.names)
 
-    return clean.union(docs.where(F.size("spans") > 0).mapInArrow(cut, schema))
+    return docs.mapInArrow(cut, schema)
