@@ -251,19 +251,16 @@ def route_delay_risk_scores(
 
 
 def airport_delay_clusters(
-    flights: DataFrame, k: int = 4, min_share: float = 0.002, seed: int = 7
+    flights: DataFrame, k: int = 4, min_departures: int = 100, seed: int = 7
 ) -> DataFrame:
     """Busy airports grouped into k delay profiles by departure and arrival late rates.
 
-    An airport is busy when it handles at least `min_share` of all
-    completed departures, a threshold that holds at any data scale. The
-    airports' two late percentages are clustered with k-means; each row
+    An airport is busy when it has more than `min_departures` completed departures, whatever
+    the others have: fewer say little about its rates. The airports' two late percentages are clustered with k-means; each row
     carries its cluster's centre and size, clusters numbered by the centre's
     departure late percentage (0 = most punctual).
     """
-    done = flights.where(M.completed())
-    total = done.agg(F.count(F.lit(1))).first()[0]
-    balance = A.airport_delay_balance(flights, min_departures=int(min_share * total))
+    balance = A.airport_delay_balance(flights, min_departures=min_departures)
     points = VectorAssembler(inputCols=["dep_late_pct", "arr_late_pct"], outputCol="features").transform(
         balance
     )
@@ -276,7 +273,7 @@ def airport_delay_clusters(
             F.lit(None).cast("double").alias("cluster_arr_late_pct"),
             F.lit(None).cast("bigint").alias("cluster_size"),
         )
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="_raw").fit(points)
+    model = KMeans(k=min(k, n), seed=seed, maxIter=200, tol=0.0, featuresCol="features", predictionCol="_raw").fit(points)
     assigned = model.transform(points)
     centres = (
         assigned.groupBy("_raw")

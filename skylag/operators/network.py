@@ -10,6 +10,8 @@ executor never forces a recomputation from the first iteration.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ DAMPING = 0.85
 RANK_TOLERANCE = 1e-9
 # Rounds between convergence checks.
 CHECK_EVERY = 4
-MAX_RANK_ITERATIONS = 400
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
@@ -132,7 +133,9 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
             "airport", F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("hub_rank")
         )
     x = nodes.select("airport", "has_out", F.lit(1.0 / n).alias("x")).checkpoint()
-    for done in range(1, MAX_RANK_ITERATIONS + 1):
+    # Scores move by a factor `damping` less in each round, whatever the network looks like.
+    rounds = CHECK_EVERY * (2 + int(math.log(RANK_TOLERANCE / (2 * n)) / math.log(max(damping, 1e-9))) // CHECK_EVERY)
+    for done in range(1, rounds + 1):
         inflow = (
             transitions.join(x, transitions["src"] == x["airport"])
             .groupBy(transitions["dst"].alias("airport"))
@@ -160,6 +163,8 @@ def airport_hub_rank(flights: DataFrame, damping: float = DAMPING) -> DataFrame:
             )
             if moved is None or moved < RANK_TOLERANCE / n:
                 break
+    else:
+        raise RuntimeError(f"hub ranks still move after {rounds} rounds; a damping this close to 1 needs more")
     # One row per airport remains; the ranking window runs over those rows.
     rank = F.row_number().over(Window.orderBy(F.desc("x"), F.asc("airport")))
     return x.select("airport", F.col("x").alias("score"), rank.alias("hub_rank")).orderBy("hub_rank")

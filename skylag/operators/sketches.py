@@ -20,10 +20,11 @@ TABLE_LG_K = 16
 GROUP_LG_K = 14
 # Rank accuracy of percentile_approx: rank error at most values / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters kept by the frequent-items sketch; counts are exact while the
-# number of distinct keys stays below about three quarters of this, and
-# otherwise off by at most about 3.5 x rows / this.
-HEAVY_HITTER_COUNTERS = 10_000
+# The frequent-items sketch counts exactly while the distinct keys stay below about
+# three quarters of its counters, and is otherwise off by at most about 3.5 x rows / counters.
+LEAST_COUNTERS, MOST_COUNTERS = 10_000, 1_000_000
+# Routes are reported from this part of the share on: the sketch is off by less than the rest.
+REPORTED_FROM = 0.95
 
 
 def _route_present() -> F.Column:
@@ -88,21 +89,23 @@ _ROUTE_KEY = T.StructType([T.StructField("origin", T.StringType()), T.StructFiel
 def approx_top_routes(flights: DataFrame, share: float = 0.01) -> DataFrame:
     """Routes carrying at least `share` of all flights, from a frequent-items sketch.
 
-    At most 1/share routes can reach the share, so the sketch is asked for
-    that many items; it is built in the same single aggregation that counts
-    the rows, and the estimates (which never undercount) are compared with
-    share x rows.
+    No route that reaches the share is missed; a route just below it (from 95 % of it on) may
+    be reported too. The sketch has as many counters as the share needs and is built in the
+    same single aggregation that counts the rows. A share below 0.01 % needs an exact count.
     """
-    k = int(1 / share) + 1
+    counters = max(LEAST_COUNTERS, int(100 / share))
+    if counters > MOST_COUNTERS:
+        raise ValueError("share is too small for a sketch of bounded size; count the routes exactly")
+    k = int(1 / (REPORTED_FROM * share)) + 1
     key = F.to_json(F.struct("origin", "dest"))
     summary = flights.where(_route_present()).select(key.alias("_key")).agg(
-        F.expr(f"approx_top_k(_key, {k}, {HEAVY_HITTER_COUNTERS})").alias("_top"),
+        F.expr(f"approx_top_k(_key, {k}, {counters})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),
     )
     items = summary.select("_n", F.explode("_top").alias("_t"))
     route = F.from_json(F.col("_t.item"), _ROUTE_KEY)
     return (
-        items.where(F.col("_t.count") >= F.lit(share) * F.col("_n"))
+        items.where(F.col("_t.count") >= F.lit(REPORTED_FROM * share) * F.col("_n"))
         .select(
             route["origin"].alias("origin"),
             route["dest"].alias("dest"),

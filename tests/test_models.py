@@ -60,8 +60,8 @@ def test_clusters_assign_nearest_centre(spark, sf001):
     for r in rows:
         d = {k: (r.dep_late_pct - c[0]) ** 2 + (r.arr_late_pct - c[1]) ** 2 for k, c in centres.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-9
-    total = duck(sf001).execute("SELECT count(*) FROM flights WHERE NOT cancelled AND NOT diverted").fetchall()[0][0]
-    assert all(r.departures >= int(0.002 * total) for r in rows)
+    # Busy means more than 100 departures, whatever other airports have.
+    assert all(r.departures > 100 for r in rows)
 
 
 @pytest.mark.parametrize("text,expected", [("2023-01-19", "2023-01-19"), ("19/01/2023", "2023-01-19"),

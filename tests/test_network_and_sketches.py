@@ -166,3 +166,15 @@ def test_top_routes_share_parameter(spark):
     pairs = [("AAA", "BBB")] * 50 + [("BBB", "CCC")] * 30 + [("CCC", "DDD")] * 20
     got = [(r.origin, r.dest, r.est_flights) for r in sketches.approx_top_routes(_flights(spark, pairs), 0.25).collect()]
     assert got == [("AAA", "BBB", 50.0), ("BBB", "CCC", 30.0)]
+
+
+def test_a_long_chain_of_airports_is_one_component(spark):
+    codes = [f"A{k:03d}" for k in range(150)]
+    got = network.route_graph_components(_flights(spark, list(zip(codes, codes[1:])) + [("ZZ1", "ZZ2")])).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {("A000", 150), ("ZZ1", 2)}
+
+
+def test_a_route_exactly_at_the_share_is_reported(spark):
+    pairs = [("AAA", "BBB")] * 7 + [("AAA", f"C{k:02d}") for k in range(93)]
+    got = sketches.approx_top_routes(_flights(spark, pairs), 0.07).collect()
+    assert [(r.origin, r.dest, r.est_flights) for r in got] == [("AAA", "BBB", 7.0)]
