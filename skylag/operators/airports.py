@@ -306,3 +306,48 @@ GROUP BY origin
 HAVING count(DISTINCT origin_city) >= 2
 ORDER BY origin
 """
+
+
+def airport_hour_congestion(flights: DataFrame) -> DataFrame:
+    """Departure slots of each airport that are busier and later than the airport's own average.
+
+    A slot (hour block) is congested when it has more departures than the airport's mean block
+    and a higher late rate than the airport as a whole. Both are compared as whole-number products,
+    so equal shares are never told apart by rounding.
+    """
+    slots = (
+        flights.where(M.completed() & F.col("origin").isNotNull() & F.col("dep_block").isNotNull())
+        .groupBy("origin", "dep_block")
+        .agg(F.count(F.lit(1)).alias("departures"), F.sum(M.dep_late()).alias("late"))
+    )
+    airport = Window.partitionBy("origin")
+    whole = slots.select(
+        "*",
+        F.sum("departures").over(airport).alias("all_departures"),
+        F.sum("late").over(airport).alias("all_late"),
+        F.count(F.lit(1)).over(airport).alias("blocks"),
+    )
+    busier = F.col("departures") * F.col("blocks") > F.col("all_departures")
+    later = F.col("late") * F.col("all_departures") > F.col("all_late") * F.col("departures")
+    return whole.select(
+        "origin",
+        "dep_block",
+        "departures",
+        (F.col("late") / F.col("departures")).alias("dep_late_rate"),
+        (F.col("all_departures") / F.col("blocks")).alias("avg_block_departures"),
+        (F.col("all_late") / F.col("all_departures")).alias("airport_late_rate"),
+        (busier & later).alias("congested"),
+    )
+
+
+AIRPORT_HOUR_CONGESTION_SQL = """
+WITH slot AS (
+  SELECT origin, dep_block, count(*) AS n, count(*) FILTER (WHERE dep_delay >= 15) AS late
+  FROM flights WHERE NOT cancelled AND NOT diverted AND origin IS NOT NULL AND dep_block IS NOT NULL
+  GROUP BY origin, dep_block
+), airport AS (SELECT origin, sum(n) AS n, sum(late) AS late, count(*) AS blocks FROM slot GROUP BY origin)
+SELECT s.origin, dep_block, s.n AS departures, s.late / s.n AS dep_late_rate, a.n / a.blocks AS avg_block_departures,
+       a.late / a.n AS airport_late_rate, s.n * a.blocks > a.n AND s.late * a.n > a.late * s.n AS congested
+FROM slot s JOIN airport a USING (origin)
+ORDER BY s.origin, dep_block
+"""

@@ -95,6 +95,41 @@ ORDER BY avg_minutes_recovered DESC NULLS LAST, carrier NULLS FIRST
 """
 
 
+def carrier_delay_recovery_by_block(flights: DataFrame) -> DataFrame:
+    """Minutes made up in the air by airline and departure hour block, beside the airline's own mean.
+
+    Shows whether late evening departures recover less. The airline's mean comes from the
+    blocks' sums, so flights are scanned and shuffled once.
+    """
+    made_up = F.col("dep_delay") - F.col("arr_delay")
+    blocks = (
+        flights.where(M.completed() & M.left_after_schedule())
+        .groupBy("carrier", "dep_block")
+        .agg(F.count(F.lit(1)).alias("delayed_flights"), F.sum(made_up).alias("_sum"), F.count(made_up).alias("_n"))
+    )
+    carrier = Window.partitionBy("carrier")
+    return blocks.select(
+        "carrier",
+        "dep_block",
+        "delayed_flights",
+        F.try_divide("_sum", "_n").alias("avg_minutes_recovered"),
+        F.try_divide(F.sum("_sum").over(carrier), F.sum("_n").over(carrier)).alias("carrier_avg_minutes_recovered"),
+    )
+
+
+CARRIER_DELAY_RECOVERY_BY_BLOCK_SQL = """
+WITH late AS (
+  SELECT *, dep_delay - arr_delay AS made_up FROM flights
+  WHERE NOT cancelled AND NOT diverted AND dep_delay > 0
+), own AS (SELECT carrier, avg(made_up) AS mean FROM late GROUP BY carrier)
+SELECT l.carrier, dep_block, count(*) AS delayed_flights, avg(made_up) AS avg_minutes_recovered,
+       any_value(own.mean) AS carrier_avg_minutes_recovered
+FROM late l JOIN own ON l.carrier IS NOT DISTINCT FROM own.carrier
+GROUP BY l.carrier, dep_block
+ORDER BY l.carrier NULLS FIRST, dep_block NULLS FIRST
+"""
+
+
 def carrier_severity(flights: DataFrame) -> DataFrame:
     """Mean departure and arrival delay of flights that left after schedule, any status."""
     return (
@@ -271,9 +306,8 @@ ORDER BY carrier NULLS FIRST, flight_year NULLS FIRST
 def carrier_rank_by_year(flights: DataFrame) -> DataFrame:
     """Each airline's late-departure rank within its year and its rank the year before.
 
-    The previous rank is a lookup of (year - 1, carrier) among the ranked
-    rows, an equi-join on aggregated rows rather than a lag over years, so a
-    carrier missing one year gets NULL instead of an older rank.
+    The previous rank is the airline's rank in its last year with flights, kept only if that
+    is the year just before; flights are scanned once.
     """
     per_year = (
         flights.where(F.col("flight_year").isNotNull() & F.col("carrier").isNotNull())
@@ -285,13 +319,10 @@ def carrier_rank_by_year(flights: DataFrame) -> DataFrame:
         F.desc("dep_late_rate"), F.asc("carrier")
     )
     ranked = per_year.withColumn("year_rank", F.row_number().over(by_year))
-    previous = ranked.select(
-        (F.col("flight_year") + 1).alias("flight_year"),
-        "carrier",
-        F.col("year_rank").alias("previous_rank"),
-    )
+    by_carrier = Window.partitionBy("carrier").orderBy("flight_year")
+    follows = F.lag("flight_year").over(by_carrier) == F.col("flight_year") - 1
     return (
-        ranked.join(previous, ["flight_year", "carrier"], "left")
+        ranked.withColumn("previous_rank", F.when(follows, F.lag("year_rank").over(by_carrier)))
         .select("flight_year", "carrier", "flights", "dep_late_rate", "year_rank", "previous_rank")
         .orderBy("flight_year", "year_rank")
     )

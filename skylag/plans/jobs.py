@@ -205,6 +205,14 @@ def busiest_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes.busiest_routes(flights_of(spark, base_dir))
 
 
+def carrier_delay_recovery_by_block_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carriers.carrier_delay_recovery_by_block(flights_of(spark, base_dir))
+
+
+def airport_hour_congestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return airports.airport_hour_congestion(flights_of(spark, base_dir))
+
+
 def route_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics of the busiest route, as a user picking it would see them."""
     flights = flights_of(spark, base_dir)
@@ -273,7 +281,10 @@ def feed_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_feed_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.valid_lines(feed_of(spark, base_dir))
+    """Load all delivered files into the stored tables and return the typed one."""
+    store = job_dir(spark, "flight_feed_load", base_dir)
+    feed.load_delivered_files(feed_of(spark, base_dir), store)
+    return feed.loaded_flights(spark, store)
 
 
 def flight_feed_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +296,8 @@ def feed_quarantine_summary_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def flight_feed_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.flight_feed_upsert(feed_of(spark, base_dir))
+    """Merge all delivered files into the stored current flight table and return it."""
+    return feed.merge_deliveries(feed.valid_lines(feed_of(spark, base_dir)), job_dir(spark, "flight_feed_upsert", base_dir))
 
 
 def feed_correction_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

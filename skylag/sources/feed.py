@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.session import Files
 from skylag.functions.measures import strip_ws
 from skylag.schema import FLIGHT_COLUMNS, FLIGHT_NAMES
 
@@ -123,29 +124,53 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def load_delivered_files(feed: DataFrame, typed_dir: str, quarantine_dir: str) -> None:
-    """Append the delivered files' valid rows to the typed flight table and their
-    rejected lines to the quarantine table.
+def load_delivered_files(feed: DataFrame, store: str) -> None:
+    """Store the parsed lines of the delivered files: the valid ones and those in quarantine.
 
-    Both tables are partitioned by delivered file and written with dynamic
-    partition overwrite, so loading a file again replaces its own rows and
-    adds nothing, while other files' rows stay as they are.
+    Both are kept in one table with a part for each delivered file. Loading a file again
+    replaces its part, so nothing is added twice, and a corrected file also clears the rejected
+    lines of its earlier delivery. A large file is written by several tasks.
     """
-    parsed = parse_feed(feed).persist()
-    try:
-        valid = parsed.where(F.col("reject_reason").isNull()).select(*FEED_KEYS, *FLIGHT_NAMES, "file_name")
-        rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-            *FEED_KEYS, "file_name", F.col("reject_reason").alias("reason")
-        )
-        for df, path in ((valid, typed_dir), (rejected, quarantine_dir)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_name")
-                .parquet(path)
-            )
-    finally:
-        parsed.unpersist()
+    spread = F.pmod(F.xxhash64("record_id"), F.lit(4))
+    (
+        parse_feed(feed)
+        .repartition("file_name", spread)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(store)
+    )
+
+
+def loaded_flights(spark: SparkSession, store: str) -> DataFrame:
+    """The typed flight table: all valid lines that were loaded into `store`."""
+    return spark.read.parquet(store).where("reject_reason IS NULL").select(*FEED_KEYS, *FLIGHT_NAMES)
+
+
+def loaded_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The quarantine table: rejected lines with the first column that failed."""
+    rejected = spark.read.parquet(store).where("reject_reason IS NOT NULL")
+    return rejected.select(*FEED_KEYS, F.col("file_name").cast("string"), F.col("reject_reason").alias("reason"))
+
+
+def merge_deliveries(valid: DataFrame, store: str, parts: int = 16) -> DataFrame:
+    """Merge valid lines into the stored current flight table and return that table.
+
+    The table is dealt into `parts` by record, and a merge rewrites the parts that its records
+    fall in. The latest delivery of a record wins, so merges in any order, repeated or resumed
+    after a stop lead to the same table. One merge at a time may run on a store.
+    """
+    spark = valid.sparkSession
+    part = F.pmod(F.xxhash64("record_id"), F.lit(parts)).cast("int")
+    versions = latest_versions(valid).withColumn("part", part)
+    if Files(spark).exists(store):
+        touched = versions.select("part").distinct()
+        stored = spark.read.parquet(store).join(F.broadcast(touched), "part", "left_semi")
+        versions = latest_versions(versions.drop("part").unionByName(stored.drop("part"))).withColumn("part", part)
+    # The merged rows are complete in the shared folder before any part is replaced.
+    merged = versions.repartition("part").checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(store)
+    return spark.read.schema(merged.schema).parquet(store).drop("part")
 
 
 def feed_quarantine_summary(feed: DataFrame) -> DataFrame:
@@ -188,7 +213,7 @@ def latest_versions(valid: DataFrame) -> DataFrame:
 
 def flight_feed_upsert(feed: DataFrame) -> DataFrame:
     """The current version of every delivered record: its latest valid delivery."""
-    return latest_versions(valid_lines(feed)).orderBy("record_id")
+    return latest_versions(valid_lines(feed))
 
 
 def feed_correction_audit(feed: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ CASES = [
     (jobs.carrier_ranking_job, carriers.CARRIER_RANKING_SQL),
     (jobs.carrier_late_ranking_job, carriers.CARRIER_LATE_RANKING_SQL),
     (jobs.carrier_recovery_job, carriers.CARRIER_RECOVERY_SQL),
+    (jobs.carrier_delay_recovery_by_block_job, carriers.CARRIER_DELAY_RECOVERY_BY_BLOCK_SQL),
+    (jobs.airport_hour_congestion_job, airports.AIRPORT_HOUR_CONGESTION_SQL),
     (jobs.carrier_severity_job, carriers.CARRIER_SEVERITY_SQL),
     (jobs.carrier_severity_long_job, carriers.CARRIER_SEVERITY_LONG_SQL),
     (jobs.codeshare_delays_job, carriers.codeshare_delays_sql()),
@@ -61,10 +63,15 @@ CASES = [
     (jobs.flight_feed_upsert_job, feed.FLIGHT_FEED_UPSERT_SQL),
     (jobs.feed_correction_audit_job, feed.FEED_CORRECTION_AUDIT_SQL),
 ]
+# Results without an order of their own.
+UNORDERED = {
+    jobs.carrier_delay_recovery_by_block_job, jobs.airport_hour_congestion_job,
+    jobs.flight_feed_load_job, jobs.flight_feed_upsert_job,
+}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_duckdb(spark, data_root, job, sql, scale):
     base = f"{data_root}/{scale}"
-    assert_same(job(spark, base), duck(base), sql)
+    assert_same(job(spark, base), duck(base), sql, ordered=job not in UNORDERED)

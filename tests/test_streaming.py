@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.operators import requests as Q
 from skylag.operators import seasonality
@@ -56,7 +57,7 @@ def test_ingest_survives_restart_and_redelivery(spark, landing, scratch_dir):
     _deliver(raw, os.path.join(inbox, "again"), first[:3])
     got = feed_ingest.flight_feed_stream_ingest(spark, inbox, store, max_files_per_trigger=len(rest) // 2 + 1)
     delivered = raw.where(raw.batch_id.isin(first + rest))
-    assert _rows(got) == _rows(feed.flight_feed_upsert(delivered))
+    assert sorted(_rows(got)) == sorted(_rows(feed.flight_feed_upsert(delivered)))
     assert sorted(_rows(feed_ingest.quarantine(spark, store))) == sorted(
         _rows(feed.quarantined_lines(delivered.unionByName(raw.where(raw.batch_id.isin(first[:3])))))
     )
@@ -86,7 +87,7 @@ def test_monthly_stream_incremental_matches_batch(spark, landing, scratch_dir):
 def test_stream_jobs_match_batch_answers(spark, data_root, scale):
     sf001 = os.path.join(data_root, scale)
     con = duck(sf001)
-    assert _rows(jobs.flight_feed_stream_ingest_job(spark, sf001)) == _rows(jobs.flight_feed_upsert_job(spark, sf001))
+    assert sorted(_rows(jobs.flight_feed_stream_ingest_job(spark, sf001))) == sorted(_rows(jobs.flight_feed_upsert_job(spark, sf001)))
     assert_same(jobs.feed_daily_intake_stream_job(spark, sf001), con, feed_reports.FEED_DAILY_INTAKE_SQL)
     assert_same(jobs.feed_late_records_stream_job(spark, sf001), con, feed_reports.FEED_LATE_RECORDS_SQL)
     assert_same(jobs.feed_monthly_seasonality_stream_job(spark, sf001), con, feed_reports.FEED_MONTHLY_SEASONALITY_SQL)
@@ -97,16 +98,31 @@ def test_stream_jobs_match_batch_answers(spark, data_root, scale):
     assert_same(jobs.feed_daily_intake_stream_job(spark, sf001), con, feed_reports.FEED_DAILY_INTAKE_SQL)
 
 
-def test_batch_load_is_idempotent_per_file(spark, sf0001, scratch_dir):
+def test_batch_load_replaces_whole_files(spark, sf0001, scratch_dir):
     raw = load_feed(spark, table_path(sf0001, "flight_feed"))
-    typed = os.path.join(scratch_dir, "typed")
-    rejected = os.path.join(scratch_dir, "quarantine")
-    files = [r.file_name for r in raw.select("file_name").distinct().orderBy("file_name").collect()]
-    early = raw.where(raw.file_name.isin(files[: len(files) // 2]))
-    feed.load_delivered_files(early, typed, rejected)
-    feed.load_delivered_files(raw, typed, rejected)
-    feed.load_delivered_files(early, typed, rejected)
-    stored = spark.read.parquet(typed).drop("file_name")
-    assert sorted(_rows(stored.select(*feed.valid_lines(raw).columns))) == sorted(_rows(feed.valid_lines(raw)))
-    quarantined = spark.read.parquet(rejected).select("record_id", "batch_id", "delivered_at", "file_name", "reason")
-    assert sorted(_rows(quarantined)) == sorted(_rows(feed.quarantined_lines(raw)))
+    store = os.path.join(scratch_dir, "loaded")
+    names = [r.file_name for r in feed.quarantined_lines(raw).select("file_name").distinct().orderBy("file_name").limit(6).collect()]
+    raw = raw.where(raw.file_name.isin(names))
+    early = raw.where(raw.file_name.isin(names[:3]))
+    for delivery in (early, raw, early):
+        feed.load_delivered_files(delivery, store)
+    assert sorted(_rows(feed.loaded_flights(spark, store))) == sorted(_rows(feed.valid_lines(raw)))
+    assert sorted(_rows(feed.loaded_quarantine(spark, store))) == sorted(_rows(feed.quarantined_lines(raw)))
+    # The first file comes again with a good line in place of its bad ones.
+    good = load_feed(spark, table_path(sf0001, "flight_feed")).where("Ano = '2019' AND Mes = '5'")
+    good = good.join(feed.valid_lines(good).select("record_id", "delivered_at"), ["record_id", "delivered_at"], "left_semi").limit(1)
+    feed.load_delivered_files(good.withColumn("file_name", F.lit(names[0])).select(raw.columns), store)
+    assert names[0] not in {r.file_name for r in feed.loaded_quarantine(spark, store).collect()}
+    assert feed.loaded_quarantine(spark, store).count()
+
+
+def test_merges_in_any_order_give_one_table(spark, sf0001, scratch_dir):
+    raw = load_feed(spark, table_path(sf0001, "flight_feed"))
+    valid = feed.valid_lines(raw).checkpoint()
+    early, late = valid.where("batch_id % 2 = 0"), valid.where("batch_id % 2 = 1")
+    want = sorted(_rows(feed.latest_versions(valid)))
+    for name, order in (("a", (early, late, early)), ("b", (late, early))):
+        for delivery in order:
+            current = feed.merge_deliveries(delivery, os.path.join(scratch_dir, name), parts=3)
+        assert sorted(_rows(current)) == want
+
