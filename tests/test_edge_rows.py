@@ -182,3 +182,30 @@ def test_severity_histogram_shares(edge):
     assert [(r.carrier, r.bucket, r.flights) for r in rows if r.carrier == "X"] == [
         ("X", "01-14", 1), ("X", "15-59", 2),
     ]
+
+
+def test_worst_origins_limit_ties_and_cut(spark):
+    rows = [(o, 20.0 if late else 0.0) for o, lates in [("BBB", (1, 1, 0)), ("AAA", (1, 1, 0)), ("CCC", (1, 1)), (None, (1, 1, 1)), ("DDD", (0, 0, 0))] for late in lates]
+    flights = spark.createDataFrame([_flight("X", o, "ZZZ", d, d, 5.0, 5.0, False, False) for o, d in rows], FLIGHT_SCHEMA)
+    got = [(r.origin, r.flights, round(r.dep_late_pct, 3)) for r in airports.worst_origin_airports(flights, min_flights=2, k=3).collect()]
+    assert got == [(None, 3, 100.0), ("AAA", 3, 66.667), ("BBB", 3, 66.667)]
+
+
+def test_taxi_in_limit_ties_and_cut(spark):
+    rows = [(d, t) for d, times in [("BBB", (8.0, 10.0, 9.0)), ("AAA", (9.0, None, 9.0)), ("CCC", (50.0, 50.0)), (None, (12.0,) * 3), ("DDD", (1.0,) * 3)] for t in times]
+    flights = [_flight("X", "ZZZ", d, 0.0, 0.0, 5.0, t, False, False) for d, t in rows]
+    flights += [_flight("X", "ZZZ", "CCC", 0.0, 0.0, 5.0, 90.0, True, False), _flight("X", "ZZZ", "CCC", 0.0, 0.0, 5.0, 90.0, None, False)]
+    got = airports.taxi_in_ranking(spark.createDataFrame(flights, FLIGHT_SCHEMA), min_flights=2, k=3).collect()
+    assert [(r.dest, r.flights, r.avg_taxi_in) for r in got] == [(None, 3, 12.0), ("AAA", 3, 9.0), ("BBB", 3, 9.0)]
+
+
+def test_codeshare_pairs_limit_and_order(spark):
+    operating = FLIGHT_NAMES.index("operating_carrier")
+    flights = []
+    for carrier, by, delays in [("X", "X1", (0.0, 0.0)), ("X", "X3", (15.0, 0.0)), ("X", "X2", (15.0, None)), ("X", "X4", (90.0,)), (None, None, (14.0, 16.0)), ("A", "A1", (0.0, 0.0))]:
+        for delay in delays:
+            row = list(_flight(carrier, "AAA", "BBB", delay, delay, 5.0, 5.0, False, False))
+            row[operating] = by
+            flights.append(tuple(row))
+    got = carriers.codeshare_delays(spark.createDataFrame(flights, FLIGHT_SCHEMA), min_flights=1).collect()
+    assert [(r.carrier, r.operating_carrier, r.dep_late_pct) for r in got] == [(None, None, 50.0), ("A", "A1", 0.0), ("X", "X2", 50.0), ("X", "X3", 50.0), ("X", "X1", 0.0)]
