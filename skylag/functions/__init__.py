@@ -1,49 +1 @@
 """Reusable column expressions: lateness, status flags, rates, rounding, text matching."""
-
-from skylag.functions.measures import (
-    arr_late,
-    arr_late_rate,
-    avg_of,
-    cancel_rate,
-    completed,
-    contains_ci,
-    count_true,
-    count_true_or_zero,
-    delay_role,
-    dep_late,
-    dep_late_rate,
-    flag01,
-    flights,
-    left_after_schedule,
-    normalize_code,
-    normalize_code_col,
-    pct,
-    risk_band,
-    round1,
-    share_pct,
-    strip_ws,
-)
-
-__all__ = [
-    "arr_late",
-    "arr_late_rate",
-    "avg_of",
-    "cancel_rate",
-    "completed",
-    "contains_ci",
-    "count_true",
-    "count_true_or_zero",
-    "delay_role",
-    "dep_late",
-    "dep_late_rate",
-    "flag01",
-    "flights",
-    "left_after_schedule",
-    "normalize_code",
-    "normalize_code_col",
-    "pct",
-    "risk_band",
-    "round1",
-    "share_pct",
-    "strip_ws",
-]

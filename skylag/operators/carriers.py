@@ -446,3 +446,37 @@ FROM v
 GROUP BY carrier, n
 ORDER BY carrier NULLS FIRST
 """
+
+
+def carrier_adjusted_late_rates(flights: DataFrame) -> DataFrame:
+    """Each airline's late-departure rate against the rate usual where and when it flies.
+
+    The usual rate of an airport, month and hour block is that of all airlines there; an
+    airline's expected rate is its mean over the airline's flights. late_ratio above 1 means
+    later than usual. Only counts per airline and slot are shuffled.
+    """
+    slot = ["origin", "flight_month", "dep_block"]
+    counts = flights.groupBy("carrier", *slot).agg(M.flights(), F.count_if(F.col("dep_delay") >= M.LATE_MINUTES).alias("late"))
+    all_airlines = Window.partitionBy(*slot)
+    usual = F.sum("late").over(all_airlines) / F.sum("flights").over(all_airlines)
+    return (
+        counts.withColumn("expected", F.col("flights") * usual)
+        .groupBy("carrier")
+        .agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"), F.sum("expected").alias("expected"))
+        .select(
+            "carrier",
+            "flights",
+            (F.col("late") / F.col("flights")).alias("dep_late_rate"),
+            (F.col("expected") / F.col("flights")).alias("expected_late_rate"),
+            F.try_divide("late", "expected").alias("late_ratio"),
+        )
+    )
+
+
+CARRIER_ADJUSTED_LATE_RATES_SQL = """
+WITH f AS (SELECT *, CASE WHEN dep_delay >= 15 THEN 1.0::DOUBLE ELSE 0 END AS late FROM flights),
+s AS (SELECT carrier, late, avg(late) OVER (PARTITION BY origin, flight_month, dep_block) AS usual FROM f)
+SELECT carrier, count(*) AS flights, avg(late) AS dep_late_rate, avg(usual) AS expected_late_rate,
+       CASE WHEN avg(usual) > 0 THEN avg(late) / avg(usual) END AS late_ratio
+FROM s GROUP BY carrier
+"""

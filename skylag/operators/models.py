@@ -6,11 +6,15 @@ category unseen in training gets the shared "unknown" slot. Training runs
 on flights up to 2021 and evaluation on 2022, both distributed: the
 indexers count categories with aggregations, the optimisers sum gradients
 with tree aggregation, and the ROC area comes from Spark's evaluator over
-all distinct scores (no down-sampling of the curve).
+all distinct scores (no down-sampling of the curve). A stored model is
+loaded instead of trained again.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,13 +22,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylag.functions import measures as M
 from skylag.operators import airports as A
 from skylag.operators import requests as Q
+from skylag.session import Files
 
 # Text standing for a NULL category value.
 NULL_CATEGORY = "<null>"
@@ -69,6 +74,18 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def stored_model(spark: SparkSession, path: str | None, train: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model stored under `path`; if there is none, it is trained and stored there, whole or not at all."""
+    if path is None:
+        return train()
+    files = Files(spark)
+    if not files.exists(path):
+        unfinished = f"{path}-{uuid.uuid4().hex}"
+        train().write().save(unfinished)
+        files.rename(unfinished, path)
+    return PipelineModel.load(path)
+
+
 def _auc(scored: DataFrame) -> float:
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
@@ -76,20 +93,20 @@ def _auc(scored: DataFrame) -> float:
     return float(evaluator.evaluate(scored))
 
 
+def _classifier(features: list[str]) -> Pipeline:
+    fit = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=CLASSIFIER_REG)
+    return Pipeline(stages=[*_encoder_stages(features), fit])
+
+
 def _classifier_report(
     rows: DataFrame, features: list[str], rate_name: str, model_dir: str | None
 ) -> DataFrame:
     """Fit a logistic model on the training years, report counts, base rate and test AUC."""
     data = _with_categories(rows, features, [F.col("flight_year"), F.col("label")])
     train, test = _split(data)
-    pipeline = Pipeline(
-        stages=_encoder_stages(features)
-        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=CLASSIFIER_REG)]
-    )
+    pipeline = _classifier(features)
     train = train.persist()
-    model = pipeline.fit(train)
-    if model_dir:
-        model.write().overwrite().save(model_dir)
+    model = stored_model(rows.sparkSession, model_dir, lambda: pipeline.fit(train))
     scored = model.transform(test)
     counts = train.agg(F.count(F.lit(1))).first()[0]
     test_stats = test.agg(F.count(F.lit(1)), F.avg("label")).first()
@@ -107,15 +124,24 @@ def _classifier_report(
     return spark.createDataFrame([(counts, test_stats[0], test_stats[1], auc)], schema)
 
 
+def _departure_rows(flights: DataFrame) -> DataFrame:
+    return flights.where(M.completed()).select(
+        "flight_year", *DEPARTURE_FEATURES, M.dep_late().cast("double").alias("label")
+    )
+
+
+def train_departure_delay_model(flights: DataFrame) -> PipelineModel:
+    """Late-departure model over the flights of the training years."""
+    data = _with_categories(_departure_rows(flights), DEPARTURE_FEATURES, [F.col("flight_year"), F.col("label")])
+    return _classifier(DEPARTURE_FEATURES).fit(_split(data)[0])
+
+
 def departure_delay_model(flights: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Chance that a completed flight leaves 15+ minutes late; one row of evaluation figures.
 
-    The fitted pipeline is saved to `model_dir` when given.
+    The fitted pipeline is kept in `model_dir` when given, and loaded from there if it is stored already.
     """
-    rows = flights.where(M.completed()).select(
-        "flight_year", *DEPARTURE_FEATURES, M.dep_late().cast("double").alias("label")
-    )
-    return _classifier_report(rows, DEPARTURE_FEATURES, "test_late_rate", model_dir)
+    return _classifier_report(_departure_rows(flights), DEPARTURE_FEATURES, "test_late_rate", model_dir)
 
 
 def cancellation_model(flights: DataFrame, model_dir: str | None = None) -> DataFrame:
@@ -145,9 +171,7 @@ def arrival_delay_regression(flights: DataFrame, model_dir: str | None = None) -
         stages=_encoder_stages(ARRIVAL_CATEGORIES, ARRIVAL_NUMBERS)
         + [LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=MAX_ITERATIONS)]
     )
-    model = pipeline.fit(train)
-    if model_dir:
-        model.write().overwrite().save(model_dir)
+    model = stored_model(flights.sparkSession, model_dir, lambda: pipeline.fit(train))
     train_stats = train.agg(F.count(F.lit(1)), F.avg("label")).first()
     mean = train_stats[1]
     scored = model.transform(test)
@@ -170,20 +194,13 @@ def arrival_delay_regression(flights: DataFrame, model_dir: str | None = None) -
     )
 
 
-def train_request_risk_model(flights: DataFrame, model_dir: str | None = None) -> PipelineModel:
+def train_request_risk_model(flights: DataFrame) -> PipelineModel:
     """Late-departure model over what a route request knows: route, month and weekday."""
     rows = flights.where(M.completed()).select(
         *REQUEST_FEATURES, M.dep_late().cast("double").alias("label")
     )
     data = _with_categories(rows, REQUEST_FEATURES, [F.col("label")])
-    pipeline = Pipeline(
-        stages=_encoder_stages(REQUEST_FEATURES)
-        + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=CLASSIFIER_REG)]
-    )
-    model = pipeline.fit(data)
-    if model_dir:
-        model.write().overwrite().save(model_dir)
-    return model
+    return _classifier(REQUEST_FEATURES).fit(data)
 
 
 def travel_date(text: Column) -> Column:
@@ -217,26 +234,20 @@ def route_delay_risk_scores(
         .when(F.col("has_history").isNull(), "no_flights")
         .otherwise("ok"),
     )
-    features = req.where(F.col("valid")).select(
-        "request_id",
+    features = req.select(
+        "*",
         F.month("travel_date").cast("bigint").alias("flight_month"),
         F.dayofweek("travel_date").cast("bigint").alias("day_of_week"),
-        "origin",
-        "dest",
-    )
-    scored = model.transform(
-        _with_categories(features, REQUEST_FEATURES, [F.col("request_id")])
-    ).select(
-        "request_id",
-        vector_to_array(F.col("probability"))[1].alias("late_probability"),
     )
+    chance = F.when(F.col("valid"), vector_to_array("probability")[1])
+    scored = model.transform(_with_categories(features, REQUEST_FEATURES, [F.col(c) for c in req.columns]))
     band = (
         F.when(F.col("late_probability") >= high, "high")
         .when(F.col("late_probability") >= moderate, "moderate")
         .otherwise("low")
     )
     return (
-        req.join(scored, "request_id", "left")
+        scored.withColumn("late_probability", chance)
         .select(
             "request_id",
             "origin",
@@ -250,6 +261,20 @@ def route_delay_risk_scores(
     )
 
 
+def delivered_flight_late_scores(current: DataFrame, model: PipelineModel) -> DataFrame:
+    """Delivered flights of the test year: their chance to leave late, beside whether they did.
+
+    `current` holds one row per record, `model` is the late-departure pipeline. left_late is NULL
+    for flights that were cancelled or diverted, or whose status is unknown.
+    """
+    flew = ~F.col("cancelled") & ~F.col("diverted")
+    left_late = F.when(flew, F.coalesce(F.col("dep_delay") >= M.LATE_MINUTES, F.lit(False)))
+    rows = _with_categories(
+        current.where(F.col("flight_year") == TEST_YEAR), DEPARTURE_FEATURES, [F.col("record_id"), left_late.alias("left_late")]
+    )
+    return model.transform(rows).select("record_id", vector_to_array("probability")[1].alias("late_chance"), "left_late")
+
+
 def airport_delay_clusters(
     flights: DataFrame, k: int = 4, min_departures: int = 100, seed: int = 7
 ) -> DataFrame:

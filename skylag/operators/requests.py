@@ -390,3 +390,50 @@ WITH g AS (
 SELECT field, term_rank, normalized_term, searches FROM r WHERE term_rank <= {int(k)}
 ORDER BY field NULLS FIRST, term_rank
 """
+
+
+def unanswered_request_connections(requests: DataFrame, flights: DataFrame) -> DataFrame:
+    """The best-served one-stop connection for each request whose route has no direct flights.
+
+    Best served means that the less-flown leg has the most flights; ties go to the first
+    airport code. The risk band is the worse of the two legs'. Connections are sought once for
+    each route asked for, among routes, not flights. Without one, the columns are NULL.
+    """
+    legs = route_answer_stats(flights).select("origin", "dest", "flights", "risk_band").checkpoint()
+    asked = (
+        normalized_requests(requests)
+        .where(F.col("valid") & (F.col("origin") != F.col("dest")))
+        .select("request_id", "origin", "dest")
+        .join(legs, ["origin", "dest"], "left_anti")
+    )
+    first = legs.select("origin", F.col("dest").alias("via"), F.col("flights").alias("first_leg_flights"), F.col("risk_band").alias("b1"))
+    second = legs.select(F.col("origin").alias("via"), "dest", F.col("flights").alias("second_leg_flights"), F.col("risk_band").alias("b2"))
+    worse = (
+        F.when((F.col("b1") == "high") | (F.col("b2") == "high"), "high")
+        .when((F.col("b1") == "moderate") | (F.col("b2") == "moderate"), "moderate")
+        .otherwise("low")
+    )
+    connection = F.struct("via", "first_leg_flights", "second_leg_flights", worse.alias("risk_band"))
+    rank = F.struct(-F.least("first_leg_flights", "second_leg_flights"), "via")
+    best = (
+        asked.select("origin", "dest").distinct()
+        .join(first, "origin")
+        .where("via != origin AND via != dest")
+        .join(second, ["via", "dest"])
+        .groupBy("origin", "dest")
+        .agg(F.min_by(connection, rank).alias("c"))
+    )
+    return asked.join(best, ["origin", "dest"], "left").select("request_id", "origin", "dest", "c.*")
+
+
+UNANSWERED_REQUEST_CONNECTIONS_SQL = f"""
+WITH q AS (SELECT request_id, origin, dest FROM ({ROUTE_REQUEST_ANSWERS_SQL}) WHERE status = 'no_flights' AND origin <> dest),
+s AS (SELECT *, CASE risk_band WHEN 'high' THEN 2 WHEN 'moderate' THEN 1 ELSE 0 END AS risk FROM ({R.ROUTE_RISK_TABLE_SQL})),
+c AS (SELECT q.request_id, a.dest AS via, a.flights AS n1, b.flights AS n2, greatest(a.risk, b.risk) AS risk,
+             row_number() OVER (PARTITION BY q.request_id ORDER BY least(a.flights, b.flights) DESC, a.dest) AS place
+      FROM q JOIN s a ON a.origin = q.origin JOIN s b ON b.origin = a.dest AND b.dest = q.dest
+      WHERE a.dest <> q.origin AND a.dest <> q.dest)
+SELECT q.request_id, q.origin, q.dest, c.via, c.n1 AS first_leg_flights, c.n2 AS second_leg_flights,
+       CASE c.risk WHEN 2 THEN 'high' WHEN 1 THEN 'moderate' WHEN 0 THEN 'low' END AS risk_band
+FROM q LEFT JOIN c ON c.request_id = q.request_id AND c.place = 1
+"""

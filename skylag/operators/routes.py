@@ -114,11 +114,6 @@ ROUTE_RISK_TABLE_SQL = _route_sql(["origin", "dest"])
 ROUTE_MONTH_RISK_TABLE_SQL = _route_sql(["origin", "dest", "flight_month"])
 
 
-def route_stats_sql(origin: str, dest: str) -> str:
-    o, d = M.normalize_code(origin), M.normalize_code(dest)
-    return _route_sql(["origin", "dest"], f"WHERE origin = '{o}' AND dest = '{d}'")
-
-
 RISK_BANDS = ["high", "moderate", "low"]
 
 

@@ -3,7 +3,7 @@
 The dashboard then answers from the stored copies without touching the
 fact table. Summaries are grouped by the dashboard card that shows them;
 the refresh can be limited to one category. Summaries already stored
-under the same folder are kept, so a refresh stopped part-way resumes
+for the same flights and parameters are kept, so a refresh stopped part-way resumes
 with the missing ones only. The summaries that need the flight table are
 independent column-pruned scans, submitted as concurrent Spark jobs; the
 two that only reshape another summary (the long severity table and the
@@ -66,6 +66,11 @@ def summary_schema(spark: SparkSession, name: str, params: dict | None = None) -
     return build(empty, **(params or {})).schema
 
 
+def stored_name(name: str, params: dict | None = None) -> str:
+    """Name of a summary's stored copy; parameters other than the defaults are part of it."""
+    return "-".join([name, *[f"{k}-{v}" for k, v in sorted((params or {}).items())]])
+
+
 def selected(category: str = "all") -> list[str]:
     if category != "all" and category not in CATEGORIES:
         raise ValueError(f"unknown category {category!r}; expected 'all' or one of {CATEGORIES}")
@@ -75,12 +80,15 @@ def selected(category: str = "all") -> list[str]:
 def dashboard_refresh(
     flights: DataFrame,
     store_dir: str,
+    snapshot: str,
     category: str = "all",
     params: dict[str, dict] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Store each selected summary under `store_dir/<name>`; one row per stored summary.
+    """Store each selected summary under `store_dir/<snapshot>/<name>`; one row per stored summary.
 
+    `snapshot` names the state of `flights`, e.g. a load date or `session.input_fingerprint`;
+    under a new name, everything is computed anew.
     `params` passes threshold overrides to single summaries, e.g.
     ``{"codeshare_delays": {"min_flights": 500}}``. `fmt` is the file
     format of the stored copies (any Spark file source, e.g. parquet or
@@ -89,6 +97,7 @@ def dashboard_refresh(
     spark = flights.sparkSession
     params = params or {}
     names = selected(category)
+    root = f"{store_dir}/{snapshot}"
 
     def derivable(name: str) -> bool:
         if name not in DERIVED or DERIVED[name][0] not in names:
@@ -98,17 +107,18 @@ def dashboard_refresh(
         return all(own.get(p) == theirs.get(p) for p in shared)
 
     def store(name: str) -> None:
-        if is_stored(spark, store_dir, name):
-            return
         own = dict(params.get(name, {}))
+        target = stored_name(name, own)
+        if is_stored(spark, root, target):
+            return
         if derivable(name):
             source, shared, transform = DERIVED[name]
-            stored = read_summary(spark, store_dir, source, summary_schema(spark, source, params.get(source)), fmt)
+            stored = stored_summary_read(spark, store_dir, snapshot, source, params.get(source), fmt)
             extra = {k: v for k, v in own.items() if k not in shared}
-            write_summary(transform(stored, **extra), store_dir, name, fmt)
+            write_summary(transform(stored, **extra), root, target, fmt)
         else:
             _, build = SUMMARIES[name]
-            write_summary(build(flights, **own), store_dir, name, fmt)
+            write_summary(build(flights, **own), root, target, fmt)
 
     # First the summaries that scan the flight table, concurrently; then the
     # ones reshaped from a stored summary, which never touch the fact table.
@@ -120,8 +130,7 @@ def dashboard_refresh(
 
     rows = []
     for name in names:
-        schema = summary_schema(spark, name, params.get(name))
-        count = read_summary(spark, store_dir, name, schema, fmt).count()
+        count = stored_summary_read(spark, store_dir, snapshot, name, params.get(name), fmt).count()
         rows.append((name, SUMMARIES[name][0], count))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
@@ -129,6 +138,7 @@ def dashboard_refresh(
 def stored_summary_read(
     spark: SparkSession,
     store_dir: str,
+    snapshot: str,
     name: str = "monthly_seasonality",
     params: dict | None = None,
     fmt: str = "parquet",
@@ -136,4 +146,4 @@ def stored_summary_read(
     """A stored dashboard summary, with its own columns, types and order."""
     if name not in SUMMARIES:
         raise KeyError(f"unknown summary {name!r}")
-    return read_summary(spark, store_dir, name, summary_schema(spark, name, params), fmt)
+    return read_summary(spark, f"{store_dir}/{snapshot}", stored_name(name, params), summary_schema(spark, name, params), fmt)

@@ -23,9 +23,8 @@ from skylag.operators import (
     sketches,
 )
 from skylag.plans import dashboard
-from skylag.session import job_dir
+from skylag.session import input_fingerprint, job_dir, stored_result
 from skylag.sources import feed
-from skylag.sources.summaries import is_stored
 from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
 from skylag.sources.flights import (
     flight_count,
@@ -137,6 +136,10 @@ def carrier_rank_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.carrier_rank_by_year(flights_of(spark, base_dir))
 
 
+def carrier_adjusted_late_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carriers.carrier_adjusted_late_rates(flights_of(spark, base_dir))
+
+
 def delay_severity_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.delay_severity_histogram(flights_of(spark, base_dir))
 
@@ -253,6 +256,10 @@ def route_month_request_answers_job(spark: SparkSession, base_dir: str) -> DataF
     return requests.route_month_request_answers(requests_of(spark, base_dir), flights_of(spark, base_dir))
 
 
+def unanswered_request_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.unanswered_request_connections(requests_of(spark, base_dir), flights_of(spark, base_dir))
+
+
 def request_outcomes_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.request_outcomes_daily(requests_of(spark, base_dir), flights_of(spark, base_dir))
 
@@ -304,6 +311,16 @@ def feed_correction_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_correction_audit(feed_of(spark, base_dir))
 
 
+def monthly_figure_revisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.monthly_figure_revisions(feed_of(spark, base_dir))
+
+
+def flight_record_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The states of all delivered records, stored anew from all deliveries."""
+    history = feed.flight_record_history(feed_of(spark, base_dir))
+    return stored_result(history, job_dir(spark, "flight_record_history", base_dir))
+
+
 # Approximate summaries and the route network.
 
 
@@ -338,21 +355,16 @@ def two_leg_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Stored dashboard summaries.
 
 
-def _dashboard_store(spark: SparkSession, base_dir: str) -> str:
-    return job_dir(spark, "dashboard", base_dir, snapshot_of=table_path(base_dir, "flights"))
-
-
 def dashboard_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    store = _dashboard_store(spark, base_dir)
-    return dashboard.dashboard_refresh(flights_of(spark, base_dir), store)
+    snapshot = input_fingerprint(spark, table_path(base_dir, "flights"))
+    return dashboard.dashboard_refresh(flights_of(spark, base_dir), job_dir(spark, "dashboard", base_dir), snapshot)
 
 
 def stored_summary_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serve the monthly summary from the store, refreshing the store first if needed."""
-    store = _dashboard_store(spark, base_dir)
-    if not is_stored(spark, store, "monthly_seasonality"):
-        dashboard.dashboard_refresh(flights_of(spark, base_dir), store, category="seasonality")
-    return dashboard.stored_summary_read(spark, store, "monthly_seasonality")
+    """Serve the monthly summary from the store; the refresh computes only what is missing there."""
+    store, snapshot = job_dir(spark, "dashboard", base_dir), input_fingerprint(spark, table_path(base_dir, "flights"))
+    dashboard.dashboard_refresh(flights_of(spark, base_dir), store, snapshot, category="seasonality")
+    return dashboard.stored_summary_read(spark, store, snapshot)
 
 
 # Learned models. Fitted pipelines are kept under the session's checkpoint folder.
@@ -376,10 +388,19 @@ def arrival_delay_regression_job(spark: SparkSession, base_dir: str) -> DataFram
 def route_delay_risk_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     flights = flights_of(spark, base_dir)
     store = job_dir(spark, "route_delay_risk", base_dir, snapshot_of=table_path(base_dir, "flights"))
-    model = models.train_request_risk_model(flights, f"{store}/model")
+    model = models.stored_model(spark, f"{store}/model", lambda: models.train_request_risk_model(flights))
     return models.route_delay_risk_scores(requests_of(spark, base_dir), flights, model)
 
 
+def delivered_flight_late_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the current delivered flights with the stored late-departure model, and store the scores."""
+    flights = flights_of(spark, base_dir)
+    store = job_dir(spark, "departure_delay_model", base_dir, snapshot_of=table_path(base_dir, "flights"))
+    model = models.stored_model(spark, f"{store}/model", lambda: models.train_departure_delay_model(flights))
+    scores = models.delivered_flight_late_scores(flight_feed_upsert_job(spark, base_dir), model)
+    return stored_result(scores, job_dir(spark, "delivered_flight_late_scores", base_dir))
+
+
 def airport_delay_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.airport_delay_clusters(flights_of(spark, base_dir))
 
@@ -411,7 +432,8 @@ def feed_monthly_seasonality_stream_job(spark: SparkSession, base_dir: str) -> D
 def route_request_stream_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     store = job_dir(spark, "route_request_stream_answers", base_dir)
     return dashboard_logs.route_request_stream_answers(
-        spark, table_path(base_dir, "route_requests"), flights_of(spark, base_dir), store
+        spark, table_path(base_dir, "route_requests"), flights_of(spark, base_dir), store,
+        input_fingerprint(spark, table_path(base_dir, "flights")),
     )
 
 

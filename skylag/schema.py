@@ -31,7 +31,6 @@ FLIGHT_COLUMNS: list[tuple[str, str, T.DataType]] = [
 
 FLIGHT_NAMES: list[str] = [name for name, _, _ in FLIGHT_COLUMNS]
 SOURCE_NAMES: list[str] = [src for _, src, _ in FLIGHT_COLUMNS]
-SOURCE_TO_NAME: dict[str, str] = {src: name for name, src, _ in FLIGHT_COLUMNS}
 
 # The only flight column a dataset may lack; it then loads as NULL.
 OPTIONAL_COLUMNS = frozenset({"operating_carrier"})

@@ -10,8 +10,9 @@ earlier work.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,9 +42,19 @@ def job_dir(spark: SparkSession, job: str, input_dir: str, snapshot_of: str | No
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the names, sizes and modification times of the files under `path`."""
-    entries = sorted(Files(spark).list_files(path))
-    return hashlib.sha1(repr(entries).encode("utf-8")).hexdigest()
+    """Digest of a table's state: its file names, their total size and when the path last changed.
+
+    Takes three calls however many files there are.
+    """
+    names = sorted(spark.read.format("text").load(path).inputFiles())
+    return hashlib.sha1(repr((names, *Files(spark).state(path))).encode("utf-8")).hexdigest()
+
+
+def stored_result(df: DataFrame, folder: str) -> DataFrame:
+    """Write a result to a new subfolder of `folder`, and read it from there."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Files:
@@ -74,41 +85,12 @@ class Files:
         p, fs = self._path(path)
         return bool(fs.delete(p, True))
 
-    def list_files(self, path: str) -> list[tuple[str, int, int]]:
-        """(path, size, modification time) of every file under `path`, recursively."""
+    def state(self, path: str) -> tuple[int, int]:
+        """Total size of what is under `path`, and when `path` itself was last modified."""
         p, fs = self._path(path)
-        found = []
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            status = it.next()
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return found
+        return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
     def list_names(self, path: str) -> list[str]:
         """Names of the entries directly inside a folder."""
         p, fs = self._path(path)
         return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def write_text(self, path: str, text: str) -> None:
-        p, fs = self._path(path)
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str | None:
-        p, fs = self._path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()

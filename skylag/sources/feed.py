@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.session import Files
-from skylag.functions.measures import strip_ws
+from skylag.functions.measures import LATE_MINUTES, strip_ws
 from skylag.schema import FLIGHT_COLUMNS, FLIGHT_NAMES
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -42,7 +42,8 @@ CHECK_ORDER = ["Ano", "Mes", "DiaSemana", "HorarioBloqueado", *DECIMAL_COLUMNS,
 VALUE_RANGES = {"Mes": (1, 12), "DiaSemana": (1, 7)}
 
 FEED_KEYS = ["record_id", "batch_id", "delivered_at"]
-CURRENT_COLUMNS = ["record_id", "delivered_at", *FLIGHT_NAMES]
+# Tasks that may share the writing of one part of the current table; small ones are joined at run time.
+TASKS_PER_PART = 64
 
 
 def clean_text(c: Column) -> Column:
@@ -168,7 +169,8 @@ def merge_deliveries(valid: DataFrame, store: str, parts: int = 16) -> DataFrame
         stored = spark.read.parquet(store).join(F.broadcast(touched), "part", "left_semi")
         versions = latest_versions(versions.drop("part").unionByName(stored.drop("part"))).withColumn("part", part)
     # The merged rows are complete in the shared folder before any part is replaced.
-    merged = versions.repartition("part").checkpoint()
+    spread = F.pmod(F.xxhash64("record_id", F.lit("spread")), F.lit(TASKS_PER_PART))
+    merged = versions.repartition("part", spread).checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(store)
     return spark.read.schema(merged.schema).parquet(store).drop("part")
 
@@ -247,6 +249,58 @@ def feed_correction_audit(feed: DataFrame) -> DataFrame:
     ).orderBy("record_id")
 
 
+def month_number(year: Column, month: Column) -> Column:
+    """Months since year 0; delivered years can be any whole number."""
+    return year.cast("decimal(20, 0)") * 12 + month
+
+
+def monthly_figure_revisions(feed: DataFrame) -> DataFrame:
+    """Each flight month's punctuality as first published and as known today.
+
+    A month is first published at the start of the second month after it, from the versions
+    delivered by then. A version counts in its month's first figures if it came before that
+    moment and its record's next version did not, so one pass over the ordered versions of each
+    record gives both states. First rates are NULL if no record was known.
+    """
+    late = [(F.coalesce(F.col(c) >= LATE_MINUTES, F.lit(False))).alias(a) for c, a in (("dep_delay", "dep_late"), ("arr_delay", "arr_late"))]
+    version = F.struct("flight_year", "flight_month", *late)
+    versions = valid_lines(feed).groupBy("record_id", "delivered_at").agg(F.any_value(version).alias("v"))
+    following = F.lead("delivered_at").over(Window.partitionBy("record_id").orderBy("delivered_at"))
+    ordered = versions.select("delivered_at", following.alias("replaced_at"), "v.*")
+
+    def published(moment: str) -> Column:
+        """Whether the month was published by the given moment."""
+        return month_number(F.year(moment), F.month(moment)) >= month_number(F.col("flight_year"), F.col("flight_month")) + 2
+
+    current = F.col("replaced_at").isNull()
+    first = ~published("delivered_at") & (current | published("replaced_at"))
+    figures = ordered.where("flight_year IS NOT NULL AND flight_month IS NOT NULL").groupBy("flight_year", "flight_month").agg(
+        *[F.count_if(state & c).alias(f"{name}{a}")
+          for name, state in (("first_", first), ("", current))
+          for a, c in (("flights", F.lit(True)), ("dep", F.col("dep_late")), ("arr", F.col("arr_late")))]
+    )
+    rates = [
+        [F.col(f"{name}flights"), *[F.try_divide(f"{name}{a}", f"{name}flights").alias(f"{name}{a}_late_rate") for a in ("dep", "arr")]]
+        for name in ("first_", "")
+    ]
+    return figures.where("flights > 0").select("flight_year", "flight_month", *rates[0], *rates[1])
+
+
+def flight_record_history(feed: DataFrame) -> DataFrame:
+    """Every state a record has had, and from when until when it held.
+
+    Deliveries that change nothing open no new state; values that return after a change do.
+    valid_to is NULL for the current state.
+    """
+    versions = valid_lines(feed).groupBy("record_id", "delivered_at").agg(F.any_value(F.struct(*FLIGHT_NAMES)).alias("v"))
+    in_order = Window.partitionBy("record_id").orderBy("delivered_at")
+    before = versions.withColumn("before", F.lag("v").over(in_order))
+    states = before.where(~F.col("v").eqNullSafe(F.col("before")))
+    return states.select(
+        "record_id", F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(in_order).alias("valid_to"), "v.*"
+    )
+
+
 def _sql_clean(source: str) -> str:
     s = f"regexp_replace({source}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN lower({s}) IN ('', 'nan', 'na') THEN NULL ELSE {s} END"
@@ -328,3 +382,30 @@ t AS (SELECT *, sum(lines) OVER (PARTITION BY day) AS day_lines FROM g)
 SELECT day, reason, lines AS rejected_lines, CAST(day_lines AS BIGINT) AS day_lines, lines / day_lines AS rejected_share
 FROM t WHERE reason IS NOT NULL ORDER BY day, reason
 """
+
+MONTHLY_FIGURE_REVISIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT record_id, delivered_at, {_COLS} FROM ({FLIGHT_FEED_LOAD_SQL})),
+months AS (SELECT DISTINCT flight_year, flight_month,
+                  CAST(make_date(flight_year, flight_month, 1) + INTERVAL 2 MONTH AS TIMESTAMP) AS published
+           FROM v WHERE flight_year IS NOT NULL AND flight_month IS NOT NULL),
+known AS (SELECT m.flight_year, m.flight_month, arg_max(v, v.delivered_at) AS r
+          FROM months m JOIN v ON v.delivered_at < m.published GROUP BY 1, 2, v.record_id),
+old AS (SELECT flight_year, flight_month, count(*) AS n,
+               avg(CASE WHEN r.dep_delay >= 15 THEN 1 ELSE 0 END) AS dep, avg(CASE WHEN r.arr_delay >= 15 THEN 1 ELSE 0 END) AS arr
+        FROM known WHERE r.flight_year = flight_year AND r.flight_month = flight_month GROUP BY ALL),
+now AS (SELECT flight_year, flight_month, count(*) AS n,
+               avg(CASE WHEN dep_delay >= 15 THEN 1 ELSE 0 END) AS dep, avg(CASE WHEN arr_delay >= 15 THEN 1 ELSE 0 END) AS arr
+        FROM ({FLIGHT_FEED_UPSERT_SQL}) WHERE flight_year IS NOT NULL AND flight_month IS NOT NULL GROUP BY ALL)
+SELECT now.flight_year, now.flight_month, coalesce(old.n, 0) AS first_flights, old.dep AS first_dep_late_rate,
+       old.arr AS first_arr_late_rate, now.n AS flights, now.dep AS dep_late_rate, now.arr AS arr_late_rate
+FROM now LEFT JOIN old USING (flight_year, flight_month)
+"""
+
+FLIGHT_RECORD_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT record_id, delivered_at, {_COLS} FROM ({FLIGHT_FEED_LOAD_SQL})),
+o AS (SELECT *, row_number() OVER w AS n, lag(row({_COLS})) OVER w AS before FROM v
+      WINDOW w AS (PARTITION BY record_id ORDER BY delivered_at))
+SELECT record_id, delivered_at AS valid_from,
+       lead(delivered_at) OVER (PARTITION BY record_id ORDER BY delivered_at) AS valid_to, {_COLS}
+FROM o WHERE n = 1 OR row({_COLS}) IS DISTINCT FROM before
+"""

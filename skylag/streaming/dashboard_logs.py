@@ -28,18 +28,20 @@ def route_request_stream_answers(
     source: str,
     flights: DataFrame,
     store_dir: str,
+    snapshot: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer route requests as they arrive from route statistics computed once.
 
-    The statistics are stored once per store folder (atomically) and read
-    back as the static side of a stream-static join, so each micro-batch
-    only joins its own requests. Answers go to a Parquet file sink whose
+    `snapshot` names the state of `flights`: the statistics are stored once
+    for each (atomically) and read back as the static side of a stream-static
+    join, so each micro-batch only joins its own requests. Answers go to a Parquet file sink whose
     commit log makes every request appear exactly once, across restarts.
     """
-    if not is_stored(spark, store_dir, "route_stats"):
-        write_summary(Q.route_answer_stats(flights), store_dir, "route_stats")
-    stats = spark.read.parquet(f"{store_dir}/route_stats").drop("_position")
+    name = f"route_stats-{snapshot}"
+    if not is_stored(spark, store_dir, name):
+        write_summary(Q.route_answer_stats(flights), store_dir, name)
+    stats = spark.read.parquet(f"{store_dir}/{name}").drop("_position")
     answers = Q.answer_route_requests(requests_stream(spark, source, max_files_per_trigger), stats)
     out = f"{store_dir}/answers"
     run_until_caught_up(
@@ -73,6 +75,12 @@ _WINDOW_SESSIONS = T.StructType(
 )
 
 
+def _window_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("field", "window_start").agg(
+        F.sum("searches").alias("searches"), F.sum("empty_terms").alias("empty_terms")
+    )
+
+
 def search_activity_windows(
     spark: SparkSession, source: str, store_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -96,11 +104,11 @@ def search_activity_windows(
                 hourly.groupBy("field", "window_start").agg(
                     F.count(F.lit(1)).alias("searches"), F.count_if("empty").alias("empty_terms")
                 ),
-                store_dir, "counts", batch_id,
+                store_dir, "counts", batch_id, _window_totals,
             )
             write_batch(
                 hourly.select("field", "window_start", "session_id").distinct(),
-                store_dir, "sessions", batch_id,
+                store_dir, "sessions", batch_id, DataFrame.distinct,
             )
         finally:
             hourly.unpersist()
@@ -114,11 +122,7 @@ def search_activity_windows(
 
 def search_activity_report(spark: SparkSession, store_dir: str) -> DataFrame:
     ck = _checkpoint(store_dir)
-    counts = (
-        read_batches(spark, store_dir, "counts", _WINDOW_COUNTS, ck)
-        .groupBy("field", "window_start")
-        .agg(F.sum("searches").alias("searches"), F.sum("empty_terms").alias("empty_terms"))
-    )
+    counts = _window_totals(read_batches(spark, store_dir, "counts", _WINDOW_COUNTS, ck))
     sessions = (
         read_batches(spark, store_dir, "sessions", _WINDOW_SESSIONS, ck)
         .select("field", "window_start", "session_id")

@@ -1,12 +1,13 @@
 """Continuous ingestion of delivered flight files into the current flight table.
 
-Each micro-batch is validated and parsed with the batch parser; valid
-versions are appended to a version log and rejected lines to a
-quarantine, both per batch id (a replayed batch replaces its own earlier
-attempt). The current flight table is the latest version of each record
-in the log, a partial/final ``max_by`` aggregate, so it does not depend
-on batch sizes, on where the stream was stopped and restarted, or on a
-file being delivered twice.
+Each micro-batch is validated and parsed with the batch parser. The latest
+version of each of its records goes to the current flight table and
+rejected lines go to a quarantine, both per batch id (a replayed batch
+replaces its own earlier attempt). The table is a merged base and the
+batches since, of which a reader takes each record's latest version. So it
+does not depend on batch sizes, on where the stream was stopped and
+restarted, or on a file being delivered twice, and no stored file is ever
+changed under a reader.
 """
 
 from __future__ import annotations
@@ -39,14 +40,14 @@ def ingest_feed_stream(
         parsed = feed_parsing.parse_feed(batch).persist()
         try:
             write_batch(
-                parsed.where("reject_reason IS NULL").select(*feed_parsing.FEED_KEYS, *feed_parsing.FLIGHT_NAMES),
-                store_dir, VERSIONS, batch_id,
+                feed_parsing.latest_versions(parsed.where("reject_reason IS NULL")),
+                store_dir, VERSIONS, batch_id, feed_parsing.latest_versions,
             )
             write_batch(
                 parsed.where("reject_reason IS NOT NULL").select(
                     *feed_parsing.FEED_KEYS, "file_name", parsed["reject_reason"].alias("reason")
                 ),
-                store_dir, QUARANTINE, batch_id,
+                store_dir, QUARANTINE, batch_id, lambda lines: lines,
             )
         finally:
             parsed.unpersist()
@@ -57,19 +58,19 @@ def ingest_feed_stream(
 
 def _versions_schema(spark: SparkSession):
     empty = spark.createDataFrame([], FEED_SCHEMA)
-    return feed_parsing.valid_lines(empty).schema
+    return feed_parsing.flight_feed_upsert(empty).schema
 
 
 def current_flights(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current flight table: the latest ingested version of every record."""
     log = read_batches(spark, store_dir, VERSIONS, _versions_schema(spark), _checkpoint(store_dir))
-    return feed_parsing.latest_versions(log).orderBy("record_id")
+    return feed_parsing.latest_versions(log)
 
 
 def quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rejected lines of every ingested batch, with the first failing column."""
     schema = feed_parsing.quarantined_lines(spark.createDataFrame([], FEED_SCHEMA)).schema
-    return read_batches(spark, store_dir, QUARANTINE, schema, _checkpoint(store_dir)).drop("batch")
+    return read_batches(spark, store_dir, QUARANTINE, schema, _checkpoint(store_dir))
 
 
 def flight_feed_stream_ingest(

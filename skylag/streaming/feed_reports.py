@@ -5,18 +5,16 @@ The intake and late-record reports store small per-batch partial results
 (counts, and the keys needed for exact distinct counts), merged when the
 report is read; a line arriving after later days were reported still
 lands in its own day. The monthly summary is maintained incrementally: a
-state store keyed by record keeps each record's current version, every
-newer version emits a retraction of the old one and an insertion of the
-new one, and the additive per-month totals are updated after each batch.
+narrow table keeps what each record's versions add to their month, and
+after each batch the totals lose what its records added before and gain
+what their newer versions add.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skylag.functions import measures as M
 from skylag.session import Files
@@ -25,6 +23,7 @@ from skylag.streaming.common import (
     BATCH,
     committed_batches,
     feed_stream,
+    outputs_before,
     read_batches,
     run_until_caught_up,
     write_batch,
@@ -48,6 +47,10 @@ _DAY_RECORDS = T.StructType([T.StructField("day", T.DateType()), T.StructField("
 _DAY_FILES = T.StructType([T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
+def _intake_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("rejected_lines").alias("rejected_lines"))
+
+
 def daily_intake_stream(
     spark: SparkSession, source: str, store_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -61,10 +64,10 @@ def daily_intake_stream(
                     F.count(F.lit(1)).alias("lines"),
                     F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_lines"),
                 ),
-                store_dir, "counts", batch_id,
+                store_dir, "counts", batch_id, _intake_totals,
             )
-            write_batch(parsed.select("day", "record_id").distinct(), store_dir, "records", batch_id)
-            write_batch(parsed.select("day", "batch_id").distinct(), store_dir, "files", batch_id)
+            write_batch(parsed.select("day", "record_id").distinct(), store_dir, "records", batch_id, DataFrame.distinct)
+            write_batch(parsed.select("day", "batch_id").distinct(), store_dir, "files", batch_id, DataFrame.distinct)
         finally:
             parsed.unpersist()
 
@@ -77,11 +80,7 @@ def daily_intake_stream(
 
 def daily_intake_report(spark: SparkSession, store_dir: str) -> DataFrame:
     ck = _checkpoint(store_dir)
-    counts = (
-        read_batches(spark, store_dir, "counts", _INTAKE_COUNTS, ck)
-        .groupBy("day")
-        .agg(F.sum("lines").alias("lines"), F.sum("rejected_lines").alias("rejected_lines"))
-    )
+    counts = _intake_totals(read_batches(spark, store_dir, "counts", _INTAKE_COUNTS, ck))
     records = (
         read_batches(spark, store_dir, "records", _DAY_RECORDS, ck)
         .select("day", "record_id")
@@ -122,6 +121,10 @@ _FIRST_SEEN = T.StructType(
 )
 
 
+def _first_deliveries(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("flight_year", "flight_month", "record_id").agg(F.min("first_delivery").alias("first_delivery"))
+
+
 def late_records_stream(
     spark: SparkSession, source: str, store_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -131,10 +134,9 @@ def late_records_stream(
         firsts = (
             feed_parsing.valid_lines(batch)
             .where(F.col("flight_year").isNotNull() & F.col("flight_month").isNotNull())
-            .groupBy("flight_year", "flight_month", "record_id")
-            .agg(F.min("delivered_at").alias("first_delivery"))
+            .withColumnRenamed("delivered_at", "first_delivery")
         )
-        write_batch(firsts, store_dir, "first_seen", batch_id)
+        write_batch(_first_deliveries(firsts), store_dir, "first_seen", batch_id, _first_deliveries)
 
     run_until_caught_up(
         feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(store),
@@ -144,18 +146,15 @@ def late_records_stream(
 
 
 def late_records_report(spark: SparkSession, store_dir: str) -> DataFrame:
-    firsts = (
-        read_batches(spark, store_dir, "first_seen", _FIRST_SEEN, _checkpoint(store_dir))
-        .groupBy("flight_year", "flight_month", "record_id")
-        .agg(F.min("first_delivery").alias("first_delivery"))
+    firsts = _first_deliveries(read_batches(spark, store_dir, "first_seen", _FIRST_SEEN, _checkpoint(store_dir)))
+    months_after = feed_parsing.month_number(F.year("first_delivery"), F.month("first_delivery")) - feed_parsing.month_number(
+        F.col("flight_year"), F.col("flight_month")
     )
-    month_start = F.make_date(F.col("flight_year").cast("int"), F.col("flight_month").cast("int"), F.lit(1))
-    final_from = F.add_months(month_start, 2).cast("timestamp_ntz")
     return (
         firsts.groupBy("flight_year", "flight_month")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.count_if(F.col("first_delivery") >= final_from).alias("late_records"),
+            F.count_if(months_after >= 2).alias("late_records"),
             F.max("first_delivery").alias("last_delivery"),
         )
         .orderBy("flight_year", "flight_month")
@@ -164,16 +163,18 @@ def late_records_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # Monthly punctuality of the current records, maintained incrementally.
 
-_CONTRIBUTION_FIELDS = [
-    T.StructField("flight_month", T.LongType()),
-    T.StructField("late", T.LongType()),
-    T.StructField("dm_sum", T.DoubleType()),
-    T.StructField("dm_cnt", T.LongType()),
-    T.StructField("c_sum", T.LongType()),
-    T.StructField("c_cnt", T.LongType()),
-]
-_STATE = T.StructType([T.StructField("delivered_ns", T.LongType())] + _CONTRIBUTION_FIELDS)
-_DELTA = T.StructType([T.StructField("sign", T.LongType())] + _CONTRIBUTION_FIELDS)
+_CONTRIBUTIONS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("flight_month", T.LongType()),
+        T.StructField("late", T.LongType()),
+        T.StructField("dm_sum", T.DoubleType()),
+        T.StructField("dm_cnt", T.LongType()),
+        T.StructField("c_sum", T.LongType()),
+        T.StructField("c_cnt", T.LongType()),
+    ]
+)
 _TOTALS = T.StructType(
     [
         T.StructField("flight_month", T.LongType()),
@@ -185,7 +186,7 @@ _TOTALS = T.StructType(
         T.StructField("c_cnt", T.LongType()),
     ]
 )
-_COMPONENTS = ["flight_month", "late", "dm_sum", "dm_cnt", "c_sum", "c_cnt"]
+_SUMMED = ["late", "dm_sum", "dm_cnt", "c_sum", "c_cnt"]
 
 
 def _contributions(valid: DataFrame) -> DataFrame:
@@ -202,53 +203,38 @@ def _contributions(valid: DataFrame) -> DataFrame:
     )
 
 
-def _version_swapper():
-    """The per-record state update, built as a closure.
-
-    A closure is shipped to the Python workers by value, so they run it
-    without having this package installed.
-    """
-    components = list(_COMPONENTS)
-
-    def swap_version(key, frames, state):
-        """Keep a record's latest version in state; emit -old/+new when a newer one arrives."""
-        batch = pd.concat(list(frames), ignore_index=True)
-        newest = batch.loc[batch["delivered_at"].idxmax()]
-        newest_ns = pd.Timestamp(newest["delivered_at"]).value
-        old = state.get if state.exists else None
-        if old is not None and old[0] >= newest_ns:
-            return
-        rows = []
-        if old is not None:
-            rows.append((-1, *old[1:]))
-        current = tuple(
-            None if pd.isna(newest[c]) else (float(newest[c]) if c == "dm_sum" else int(newest[c]))
-            for c in components
-        )
-        rows.append((1, *current))
-        state.update((int(newest_ns), *current))
-        out = pd.DataFrame(rows, columns=["sign", *components])
-        for c in ["sign", "flight_month", "late", "dm_cnt", "c_sum", "c_cnt"]:
-            out[c] = pd.array(out[c], dtype="Int64")
-        out["dm_sum"] = out["dm_sum"].astype("float64")
-        yield out
+def _newest(contributions: DataFrame) -> DataFrame:
+    """What the latest version of each record adds."""
+    payload = F.struct(*_CONTRIBUTIONS.fieldNames()[1:])
+    return contributions.groupBy("record_id").agg(F.max_by(payload, "delivered_at").alias("v")).select("record_id", "v.*")
 
-    return swap_version
+
+def _monthly_change(newest: DataFrame, known: DataFrame) -> DataFrame:
+    """How the monthly totals change when the versions in `newest` join the `known` ones."""
+    ids = newest.select(F.col("record_id").alias("id"))
+    before = _newest(known.join(ids, known["record_id"].eqNullSafe(ids["id"]), "left_semi"))
+    version = F.struct(*_CONTRIBUTIONS.fieldNames()[1:])
+    both = newest.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
+    replaced = (
+        both.groupBy("record_id")
+        .agg(
+            F.any_value(F.when(F.col("is_new"), version), True).alias("new"),
+            F.any_value(F.when(~F.col("is_new"), version), True).alias("old"),
+        )
+        .where("old IS NULL OR new.delivered_at > old.delivered_at")
+    )
+    signed = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(v).alias("v")) for sign, v in ((1, "new"), (-1, "old"))])
+    rows = replaced.select(F.inline(signed)).where("v IS NOT NULL").select("sign", "v.*")
+    return rows.groupBy("flight_month").agg(
+        F.sum("sign").alias("flights"), *[F.sum(F.col("sign") * F.col(c)).alias(c) for c in _SUMMED]
+    )
 
 
 def _latest_totals_before(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
     files = Files(spark)
-    path = f"{store_dir}/totals"
-    earlier = []
-    if files.exists(path):
-        for name in files.list_names(path):
-            if name.startswith(f"{BATCH}="):
-                b = int(name.split("=", 1)[1])
-                if b < batch_id:
-                    earlier.append(b)
-    if not earlier:
-        return spark.createDataFrame([], _TOTALS)
-    return spark.read.schema(_TOTALS).parquet(f"{path}/{BATCH}={max(earlier)}")
+    paths = (f"{store_dir}/totals/{BATCH}={n}" for n in range(batch_id - 1, -1, -1))
+    last = next((p for p in paths if files.exists(p)), None)
+    return spark.read.schema(_TOTALS).parquet(last) if last else spark.createDataFrame([], _TOTALS)
 
 
 def monthly_seasonality_stream(
@@ -256,26 +242,24 @@ def monthly_seasonality_stream(
 ) -> DataFrame:
     """Keep the monthly punctuality summary of the current records up to date."""
 
-    def store(deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy("flight_month").agg(
-            F.sum("sign").alias("flights"),
-            *[F.sum(F.col("sign") * F.col(c)).alias(c) for c in _COMPONENTS[1:]],
-        )
-        totals = (
-            _latest_totals_before(spark, store_dir, batch_id)
-            .unionByName(change)
-            .groupBy("flight_month")
-            .agg(*[F.sum(c).alias(c) for c in ["flights", *_COMPONENTS[1:]]])
-            .where(F.col("flights") != 0)
-        )
-        write_batch(totals.select(*_TOTALS.fieldNames()), store_dir, "totals", batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = _newest(_contributions(feed_parsing.valid_lines(batch))).persist()
+        try:
+            known = outputs_before(spark, store_dir, "contributions", _CONTRIBUTIONS, batch_id)
+            totals = (
+                _latest_totals_before(spark, store_dir, batch_id)
+                .unionByName(_monthly_change(newest, known))
+                .groupBy("flight_month")
+                .agg(*[F.sum(c).alias(c) for c in ["flights", *_SUMMED]])
+            )
+            write_batch(totals.where("flights != 0"), store_dir, "totals", batch_id)
+            write_batch(newest, store_dir, "contributions", batch_id, _newest)
+        finally:
+            newest.unpersist()
 
-    valid = feed_parsing.valid_lines(feed_stream(spark, source, max_files_per_trigger))
-    deltas = _contributions(valid).groupBy("record_id").applyInPandasWithState(
-        _version_swapper(), _DELTA, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
     run_until_caught_up(
-        deltas.writeStream.outputMode("update").foreachBatch(store), _checkpoint(store_dir)
+        feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(store), _checkpoint(store_dir)
     )
     return monthly_seasonality_report(spark, store_dir)
 

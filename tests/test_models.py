@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 import os
 
@@ -71,3 +72,20 @@ def test_travel_date(spark, text, expected):
 
     (r,) = spark.range(1).select(models.travel_date(F.lit(text)).cast("string").alias("d")).collect()
     assert r.d == expected
+
+
+def test_delivered_flights_are_scored_with_the_stored_model(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.1")
+    jobs.delivered_flight_late_scores_job(spark, base)
+
+    def trained_again(*_):
+        raise AssertionError("a stored model was trained again")
+
+    monkeypatch.setattr(models, "train_departure_delay_model", trained_again)
+    scores = jobs.delivered_flight_late_scores_job(spark, base)
+    known = [(r.late_chance, r.left_late) for r in scores.collect() if r.left_late is not None]
+    assert scores.count() == jobs.flight_feed_upsert_job(spark, base).where("flight_year = 2022").count()
+    assert abs(sum(c for c, _ in known) - sum(late for _, late in known)) / len(known) < 0.05
+    late, on_time = [c for c, late in known if late], sorted(c for c, late in known if not late)
+    below = sum(bisect.bisect_left(on_time, c) + bisect.bisect_right(on_time, c) for c in late) / 2
+    assert below / len(late) / len(on_time) >= (0.6 if len(known) >= 10_000 else 0.56)

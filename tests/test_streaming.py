@@ -12,7 +12,7 @@ from skylag.operators import seasonality
 from skylag.plans import jobs
 from skylag.sources import feed
 from skylag.sources.flights import load_feed, table_path
-from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
+from skylag.streaming import common, dashboard_logs, feed_ingest, feed_reports
 from tests.compare import assert_same, duck
 
 
@@ -43,7 +43,8 @@ def _deliver(raw, inbox, batch_ids):
     )
 
 
-def test_ingest_survives_restart_and_redelivery(spark, landing, scratch_dir):
+def test_ingest_survives_restart_and_redelivery(spark, landing, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
     raw, batches = landing
     inbox = os.path.join(scratch_dir, "inbox")
     store = os.path.join(scratch_dir, "store")
@@ -63,7 +64,8 @@ def test_ingest_survives_restart_and_redelivery(spark, landing, scratch_dir):
     )
 
 
-def test_monthly_stream_incremental_matches_batch(spark, landing, scratch_dir):
+def test_monthly_stream_incremental_matches_batch(spark, landing, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
     raw, batches = landing
     inbox = os.path.join(scratch_dir, "inbox")
     store = os.path.join(scratch_dir, "store")
@@ -126,3 +128,11 @@ def test_merges_in_any_order_give_one_table(spark, sf0001, scratch_dir):
             current = feed.merge_deliveries(delivery, os.path.join(scratch_dir, name), parts=3)
         assert sorted(_rows(current)) == want
 
+
+def test_late_records_take_any_year(spark, sf0001, scratch_dir):
+    raw = load_feed(spark, table_path(sf0001, "flight_feed"))
+    # A made-up line: valid, but with a year that no date can hold.
+    line = raw.join(feed.valid_lines(raw).select("record_id", "delivered_at"), ["record_id", "delivered_at"], "left_semi").limit(1)
+    line.withColumn("Ano", F.lit("99999999999")).withColumn("Mes", F.lit("5")).select(raw.columns).write.parquet(f"{scratch_dir}/inbox")
+    (r,) = feed_reports.late_records_stream(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/store").collect()
+    assert (r.flight_year, r.records, r.late_records) == (99999999999, 1, 0)
