@@ -62,20 +62,22 @@ def close_pairs(prints: DataFrame, compared: int = COMPARED) -> DataFrame:
     most, so neither way makes all pairs of a large group.
     """
     key, fp = F.col("variant"), F.col("fingerprint")
-    bit = F.explode(F.sequence(F.lit(0), F.lit(31))).alias("bit")
-    halves = F.explode(F.array(F.struct(F.lit(0).alias("half"), F.shiftrightunsigned(fp, 32).alias("value")), F.struct(F.lit(1).alias("half"), fp.bitwiseAND(F.lit(0xFFFFFFFF)).alias("value")))).alias("h")
-    each = prints.select("fingerprint", halves).select("fingerprint", "h", bit)
-    mask = F.expr("~shiftleft(1L, bit)")
-    variant = F.col("h.value").bitwiseAND(mask) + F.expr("shiftleft(CAST(h.half * 32 + bit AS BIGINT), 32)")
-    variants = each.select(variant.alias("variant"), "fingerprint")
-
+    # Bit 32 of a half tells which one it is; a variant holds its blanked bit's number above bit 32.
+    both = F.array(F.shiftrightunsigned(fp, 32), fp.bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(1 << 32))
+    halves = prints.select("fingerprint", F.explode(both).alias("half"))
+    blanked = F.expr("(half & 4294967295L & ~shiftleft(1L, bit)) + shiftleft(shiftright(half, 32) * 32 + bit, 32)")
+    variants = halves.select("half", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("bit")).select(blanked.alias("variant"))
     shared = stored(variants.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared_variants")
-    members = stored(variants.join(shared, "variant"), "variant_members")
+
+    # A variant stands for two halves. Looking these up moves each fingerprint twice, not once for each variant.
+    bit_at = "CAST(shiftright(variant, 32) AS INT)"
+    unset = f"(variant & 4294967295L) + shiftleft(CAST({bit_at} DIV 32 AS BIGINT), 32)"
+    stands_for = F.explode(F.expr(f"array({unset}, {unset} + shiftleft(1L, {bit_at} % 32))")).alias("half")
+    members = stored(shared.select("variant", "n", stands_for).join(halves, "half").select("variant", "fingerprint", "n"), "variant_members")
     few = members.where(F.col("n") <= compared).select("variant", "fingerprint")
     left, right = few.select(key, fp.alias("src")), few.select(key, fp.alias("dst"))
     # Equal halves share all 32 variants: the pair counts under bit 0, else under the bit that differs.
     differ = F.col("src").bitwiseXOR(F.col("dst"))
-    bit_at = "CAST(shiftright(variant, 32) AS INT)"
     once = F.expr(f"{bit_at} % 32 = 0 OR (shiftrightunsigned(src ^ dst, ({bit_at} + 32) % 64) & 1) = 1")
     pairs = left.join(right, "variant").where((F.col("src") < F.col("dst")) & (F.bit_count(differ) <= 2) & once).select("src", "dst")
 
