@@ -24,8 +24,7 @@ CLASSES, MEMBERS = 48, 48
 #: Places of context around a word, and the size of the hidden layer.
 CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 32
-#: Every so many words one is a training example, other ones in each round.
-EXAMPLE_EVERY = 10
+#: Each round learns its share of the words of every text; all rounds together learn each once.
 ROUNDS = 2
 BATCH = 1024
 #: Words scored at a time.
@@ -164,7 +163,7 @@ def averaged(trained: DataFrame) -> np.ndarray:
 
 
 def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> WindowNetwork:
-    """Learn from all documents. What the tasks send grows with their number, and so with the corpus."""
+    """Learn every word of all documents once. What the tasks send grows with their number, and so with the corpus."""
     network = WindowNetwork(common_words(docs, text_col))
     for done in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -176,8 +175,9 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS)
             squares, examples = [np.full(w.shape, 1e-6, np.float32) for w in own.weights], 0
             for batch in batches:
                 for at in range(0, batch.num_rows, 2000):
-                    ids, places, _ = own.windows(x.as_py() for x in batch.column(0)[at : at + 2000])
-                    places = places[done * EXAMPLE_EVERY // rounds :: EXAMPLE_EVERY]
+                    ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + 2000])
+                    nth = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    places = places[nth % rounds == done]
                     np.random.default_rng(at).shuffle(places)
                     for k in range(0, len(places), BATCH):
                         own.learn(ids, places[k : k + BATCH], squares)

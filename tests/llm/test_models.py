@@ -78,3 +78,11 @@ def test_word_chances_sum_to_one():
         ids[places[1]] = word
         total += math.exp(network.log_chances(ids, places[1:2])[0])
     assert total == pytest.approx(1, abs=1e-3)
+
+
+def test_every_word_is_learned(docs_of):
+    # Each word always has the same neighbours, so all ten can be foretold once each has been a target.
+    text = "one two three four five six seven eight nine ten"
+    docs = docs_of([(i, text) for i in range(40_000)])
+    network = lm_scoring.train_network(docs)
+    assert lm_scoring.score_documents(docs.limit(1), network).first()["mean_log_likelihood"] > -0.5
