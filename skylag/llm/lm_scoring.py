@@ -1,177 +1,217 @@
-"""Score documents by how well a small language model predicts each word from both sides.
+"""Score documents by how well a small language model predicts each token from both sides.
 
-A window network sees the two words before and after a place, never the word itself. It is
-trained on the whole corpus where the documents lie: each task starts from the same network and
-learns from its own documents, and the results are averaged. A document's score is the sum of the
-log-probabilities of all of its words (pseudo-likelihood).
+Texts are read as the tokenizer's pieces of words, so every word is spelled out in full, rare and
+unknown ones too. A window network sees the two tokens before and after a place, never the token
+itself. It is trained on the whole corpus where the documents lie: each task starts from the same
+network and learns from its own documents, and the changes are averaged. A document's score is the
+sum of the log-probabilities of all of its tokens (pseudo-likelihood).
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import copy
+import heapq
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A word's probability is that of its class times that of the word in its class.
-CLASSES, MEMBERS = 48, 48
-#: Places of context around a word, and the size of the hidden layer.
+from skylag.llm.storage import stored
+from skylag.llm.tokens import word_ids
+
+#: A token's probability is the product of the choices on its way down a tree with so many branches a node.
+BRANCHES = 32
+#: Places of context around a token, and the size of the hidden layer.
 CONTEXT = (-2, -1, 1, 2)
-HIDDEN = 32
-#: Each round learns its share of the words of every text; all rounds together learn each once.
+HIDDEN = BRANCHES
+#: Each round learns its share of the tokens of every text; all rounds together learn each once.
 ROUNDS = 2
-BATCH = 1024
-#: Words scored at a time.
-CHUNK = 1 << 15
-#: The network travels in this many parts, so that many tasks share the averaging.
-PARTS = 16
+#: Tokens learned at a time: few at first, more as the network settles.
+FIRST_BATCH, BATCH = 256, 4096
+#: Tokens scored at a time.
+CHUNK = 1 << 13
+#: The network's weights travel as rows of so many columns.
+VALUES = [f"v{k}" for k in range(HIDDEN)]
+
 
+def with_token_ids(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """`docs` with the texts replaced by their token ids (little-endian unsigned 32-bit integers)."""
+    schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == text_col else f for f in docs.schema.fields])
+    at = docs.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = word_ids(tokenizer)
+        for batch in batches:
+            ids = pa.array((cache.text_ids(x.as_py()) for x in batch.column(at)), pa.binary())
+            yield pa.record_batch([ids if k == at else c for k, c in enumerate(batch.columns)], names=schema.names)
 
-def words_of(text: str | None) -> list[str]:
-    return text.lower().split() if text else []
+    return docs.mapInArrow(encode, schema)
 
 
-def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The words that have an id of their own, the most frequent first; all others share id 0."""
+def token_counts(tokens: DataFrame, vocabulary: int, ids_col: str) -> np.ndarray:
+    """How often each id of the vocabulary occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-            yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+            counts = sum((np.bincount(np.frombuffer(x.as_py(), "<u4"), minlength=vocabulary) for x in batch.column(0)), np.zeros(vocabulary, np.int64))
+            used = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["id", "n"])
+
+    counts = np.zeros(vocabulary, np.int64)
+    for r in tokens.select(ids_col).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[r["id"]] = r["n"]
+    return counts
+
+
+def tree_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman tree over all ids: the more frequent a token, the fewer choices lead to it.
 
-    counts = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES * MEMBERS - 1).collect()]
+    Returns (choices to each id, node of each choice, branch taken there, branches of each node).
+    """
+    many = len(counts)
+    heap = [(int(n), i) for i, n in enumerate(counts)]
+    heapq.heapify(heap)
+    above, branch, sizes = {}, {}, []
+    take = 2 + (many - 2) % (BRANCHES - 1)  # then all other nodes are full
+    while len(heap) > 1:
+        node = many + len(sizes)
+        lowest = [heapq.heappop(heap) for _ in range(take)]
+        for k, (_, i) in enumerate(lowest):
+            above[i], branch[i] = node, k
+        sizes.append(take)
+        heapq.heappush(heap, (sum(n for n, _ in lowest), node))
+        take = BRANCHES
+    paths = []
+    for i in range(many):
+        path = []
+        while i in above:
+            path.append((above[i] - many, branch[i]))
+            i = above[i]
+        paths.append(path)
+    depth = np.array([len(p) for p in paths])
+    steps = np.zeros((2, many, depth.max()), np.uint16 if len(sizes) < 1 << 16 else np.uint32)
+    for i, path in enumerate(paths):
+        steps[:, i, : len(path)] = np.array(path).T
+    return depth, steps[0], steps[1], np.array(sizes)
 
 
 class WindowNetwork:
-    """Two words on each side, one hidden layer, and a softmax over classes and their members."""
+    """Two tokens on each side, one hidden layer, and a softmax at each node of a tree of all tokens."""
 
-    def __init__(self, words: list[str]):
-        self.ids = {w: i + 1 for i, w in enumerate(words)}
-        many, draw = CLASSES * MEMBERS, np.random.default_rng(1)
-        # Id `many` stands for what lies outside a document.
-        self.inputs = draw.normal(0, 0.1, (len(CONTEXT), many + 1, HIDDEN)).astype(np.float32)
-        self.classes = np.zeros((HIDDEN + 1, CLASSES), np.float32)
-        self.members = np.zeros((CLASSES, HIDDEN + 1, MEMBERS), np.float32)
+    def __init__(self, counts: np.ndarray):
+        self.depth, self.nodes, self.branches, sizes = tree_paths(counts)
+        # Id `outside` stands for what lies outside a document.
+        self.outside = len(counts)
+        self.inputs = np.random.default_rng(1).normal(0, 0.1, (len(CONTEXT), self.outside + 1, HIDDEN)).astype(np.float32)
+        self.choices = np.zeros((len(sizes), HIDDEN + 1, BRANCHES), np.float32)
+        self.choices[:, HIDDEN][np.arange(BRANCHES) >= sizes[:, None]] = -1e4  # branches that lead nowhere
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [self.inputs, self.classes, self.members]
+        return [self.inputs, self.choices]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights])
+    def rows(self) -> np.ndarray:
+        return np.concatenate([w.reshape(-1, HIDDEN) for w in self.weights])
 
-    def load(self, flat: np.ndarray) -> None:
+    def add(self, row: np.ndarray, change: np.ndarray) -> None:
+        """Add to some of the `rows`."""
         at = 0
-        for w in self.weights:
-            w[...] = flat[at : at + w.size].reshape(w.shape)
-            at += w.size
-
-    def windows(self, texts: Iterator[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids with margins around each text, places of the words in them, words of each text)."""
-        margin, parts, sizes = np.full(2, CLASSES * MEMBERS, np.int32), [], []
+        for w in (w.reshape(-1, HIDDEN) for w in self.weights):
+            own = (row >= at) & (row < at + len(w))
+            w[row[own] - at] += change[own]
+            at += len(w)
+
+    def windows(self, texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids with margins around each text, places of the tokens in them, tokens of each text)."""
+        kind = np.uint16 if self.outside < 1 << 16 else np.uint32  # short ids sort faster
+        margin, parts, sizes = np.full(2, self.outside, kind), [], []
         for text in texts:
-            words = words_of(text)
-            parts += [margin, np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))]
-            sizes.append(len(words))
+            ids = np.frombuffer(text, "<u4")
+            parts += [margin, ids.astype(kind)]
+            sizes.append(len(ids))
         sizes = np.array(sizes, np.int64)
         places = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
         return np.concatenate([*parts, margin]), places, sizes
 
     def hidden(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         out = np.ones((len(places), HIDDEN + 1), np.float32)
-        total = sum(table[ids[places + k]] for k, table in zip(CONTEXT, self.inputs))
+        total = sum(table.take(ids.take(places + k), axis=0) for k, table in zip(CONTEXT, self.inputs))
         np.tanh(total, out=out[:, :HIDDEN])
         return out
 
+    def ways(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(node, rows of `target` whose way leads through it, branches they take there)."""
+        depth = self.depth[target]
+        row = np.repeat(np.arange(len(target)), depth)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(depth) - depth, depth)
+        at = target.take(row) * np.int64(self.nodes.shape[1]) + step
+        node = self.nodes.take(at)
+        order = np.argsort(node, kind="stable")
+        node, row, branch = node.take(order), row.take(order), self.branches.take(at.take(order))
+        cuts = [0, *(np.flatnonzero(np.diff(node)) + 1), len(node)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield int(node[a]), row[a:b], branch[a:b]
+
     def log_chances(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log-probability of the word at each place, given its neighbours."""
-        hidden, target = self.hidden(ids, places), ids[places]
-        of, member = np.divmod(target, MEMBERS)
-        scores = hidden @ self.classes
-        result = scores[np.arange(len(of)), of] - np.log(np.exp(scores).sum(axis=1))
-        order = np.argsort(of, kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            rows = order[cuts[c] : cuts[c + 1]]
-            if len(rows):
-                scores = hidden[rows] @ self.members[c]
-                result[rows] += scores[np.arange(len(rows)), member[rows]] - np.log(np.exp(scores).sum(axis=1))
+        """Log-probability of the token at each place, given its neighbours."""
+        hidden, result = self.hidden(ids, places), np.zeros(len(places), np.float32)
+        for node, rows, branch in self.ways(ids.take(places)):
+            scores = hidden.take(rows, axis=0) @ self.choices[node]
+            result[rows] += scores[np.arange(len(rows)), branch] - np.log(np.exp(scores) @ np.ones(BRANCHES, np.float32))
         return result
 
     def learn(self, ids: np.ndarray, places: np.ndarray, squares: list[np.ndarray], rate: float = 0.1) -> None:
         """One step of gradient descent (Adagrad) on a batch of places."""
-        hidden, target = self.hidden(ids, places), ids[places]
-        of, member = np.divmod(target, MEMBERS)
-
-        def error(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
-            chance = np.exp(scores)
-            chance /= chance.sum(axis=1, keepdims=True)
-            chance[np.arange(len(right)), right] -= 1
-            return chance / len(places)
-
-        off = error(hidden @ self.classes, of)
-        back, steps = off @ self.classes.T, [(self.classes, squares[1], ..., hidden.T @ off)]
-        for c in np.unique(of):
-            rows = np.flatnonzero(of == c)
-            off = error(hidden[rows] @ self.members[c], member[rows])
-            back[rows] += off @ self.members[c].T
-            steps.append((self.members, squares[2], c, hidden[rows].T @ off))
+        hidden = self.hidden(ids, places)
+        back = np.zeros_like(hidden)
+        for node, rows, branch in self.ways(ids.take(places)):
+            seen, weight, square = hidden.take(rows, axis=0), self.choices[node], squares[1][node]
+            off = np.exp(seen @ weight)
+            off /= (off @ np.ones(BRANCHES, np.float32))[:, None]
+            off[np.arange(len(rows)), branch] -= 1
+            off /= len(places)
+            back[rows] = back.take(rows, axis=0) + off @ weight.T
+            slope = seen.T @ off
+            square += slope**2
+            weight -= rate * slope / np.sqrt(square)
         back = back[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
-        for k, (place, table) in enumerate(zip(CONTEXT, self.inputs)):
-            used, row = np.unique(ids[places + place], return_inverse=True)
-            slope = np.zeros((len(used), HIDDEN), np.float32)
-            np.add.at(slope, row, back)
-            steps.append((table, squares[0][k], used, slope))
-        for weight, square, at, slope in steps:
-            square[at] += slope**2
-            weight[at] -= rate * slope / np.sqrt(square[at])
+        for place, table, square in zip(CONTEXT, self.inputs, squares[0]):
+            near = ids.take(places + place)
+            order = np.argsort(near, kind="stable")
+            near = near.take(order)
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(near)) + 1])
+            used, slope = near[starts], np.add.reduceat(back.take(order, axis=0), starts)
+            total = square.take(used, axis=0) + slope**2
+            square[used] = total
+            table[used] -= rate * slope / np.sqrt(total)
 
 
-def averaged(trained: DataFrame) -> np.ndarray:
-    """The weighted mean of networks that arrive in parts (part, task, examples, values).
+def changed_rows(old: WindowNetwork, new: WindowNetwork, examples: int) -> pa.RecordBatch:
+    """What a task learned, times its examples: only rows that changed, and the examples as row -1."""
+    change = new.rows() - old.rows()
+    used = np.flatnonzero(change.any(axis=1))
+    values = np.vstack([np.full((1, HIDDEN), examples, np.float64), change[used].astype(np.float64) * examples])
+    return pa.record_batch([pa.array(np.concatenate([[-1], used])), *(pa.array(np.ascontiguousarray(c)) for c in values.T)], names=["row", *VALUES])
 
-    Parts are summed as they stream in, at first in groups of tasks and then as a whole, so no
-    task holds more than one network and none reads those of all tasks.
-    """
 
-    names = trained.columns
+def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS, tokenizer: str | None = None) -> WindowNetwork:
+    """Learn every token of all documents once. What the tasks send grows with their number, and so with the corpus.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], list] = {}
-        for batch in batches:
-            for part, task, examples, values in zip(*(c.to_pylist() for c in batch.columns)):
-                total = sums.setdefault((part, task), [0.0, 0.0])
-                total[0] += examples
-                total[1] = total[1] + np.frombuffer(values, np.float64)
-        rows = [(part, task, examples, values.tobytes()) for (part, task), (examples, values) in sums.items()]
-        if rows:
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int32(), pa.float64(), pa.binary()))], names=names)
-
-    some = trained.withColumn("task", F.col("task") % 64).repartition("part", "task").mapInArrow(add, trained.schema)
-    total = some.withColumn("task", F.lit(0)).repartition("part").mapInArrow(add, trained.schema).collect()
-    parts = [np.frombuffer(r["values"]) / max(r["examples"], 1.0) for r in sorted(total, key=lambda r: r["part"])]
-    return np.concatenate(parts) if parts else np.empty(0)
-
-
-def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> WindowNetwork:
-    """Learn every word of all documents once. What the tasks send grows with their number, and so with the corpus."""
-    network = WindowNetwork(common_words(docs, text_col))
+    `text_col` holds texts, or their ids from `with_token_ids`.
+    """
+    tokens = docs.select(text_col)
+    if tokens.schema[0].dataType != T.BinaryType():
+        tokens = stored(with_token_ids(tokens, text_col, tokenizer), "token_ids")
+    network = WindowNetwork(token_counts(tokens, word_ids(tokenizer).vocabulary, text_col))
     for done in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork([])
-            own.ids = shared.value.ids
-            own.load(shared.value.flat())
+            own = copy.deepcopy(shared.value)
             squares, examples = [np.full(w.shape, 1e-6, np.float32) for w in own.weights], 0
             for batch in batches:
                 for at in range(0, batch.num_rows, 2000):
@@ -179,36 +219,40 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS)
                     nth = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     places = places[nth % rounds == done]
                     np.random.default_rng(at).shuffle(places)
-                    for k in range(0, len(places), BATCH):
-                        own.learn(ids, places[k : k + BATCH], squares)
-                    examples += len(places)
+                    while len(places):
+                        size = min(BATCH, FIRST_BATCH + examples // 16)
+                        own.learn(ids, places[:size], squares)
+                        examples += len(places[:size])
+                        places = places[size:]
             if examples:
-                parts = [(p.astype(np.float64) * examples).tobytes() for p in np.array_split(own.flat(), PARTS)]
-                task = TaskContext.get().partitionId()
-                columns = [pa.array(range(PARTS), pa.int32()), pa.array([task] * PARTS, pa.int32()), pa.array([float(examples)] * PARTS), pa.array(parts, pa.binary())]
-                yield pa.record_batch(columns, names=["part", "task", "examples", "values"])
-
-        mean = averaged(docs.select(text_col).mapInArrow(learn, "part int, task int, examples double, values binary"))
-        if len(mean):
-            network.load(mean)
+                yield changed_rows(shared.value, own, examples)
+
+        changes = tokens.mapInArrow(learn, ", ".join(["row long", *(f"{v} double" for v in VALUES)]))
+        total = changes.groupBy("row").agg(*(F.sum(v).alias(v) for v in VALUES)).toArrow()
+        if total.num_rows:
+            row, values = total["row"].to_numpy(), np.stack([total[v].to_numpy() for v in VALUES], axis=1)
+            network.add(row[row >= 0], values[row >= 0] / values[row < 0])
     return network
 
 
-def score_documents(docs: DataFrame, network: WindowNetwork, text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, network: WindowNetwork, text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
     """Add n_tokens, log_likelihood and mean_log_likelihood to every row, from its whole text.
 
-    A text without words, null included, has the sum 0 and no mean. Columns of `docs` with these
+    `text_col` holds texts, or their ids from `with_token_ids`; the tokenizer is the one that the
+    network was trained with. A text without tokens, null included, has the sum 0 and no mean. Columns of `docs` with these
     names are replaced.
     """
     added = [T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType()), T.StructField("mean_log_likelihood", T.DoubleType())]
     docs = docs.drop(*(f.name for f in added))
     schema = T.StructType([*docs.schema.fields, *added])
+    at, encoded = docs.columns.index(text_col), docs.schema[text_col].dataType == T.BinaryType()
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            ids, places, sizes = network.windows(x.as_py() for x in batch.column(batch.schema.names.index(text_col)))
+            texts = (x.as_py() for x in batch.column(at))
+            ids, places, sizes = network.windows(texts if encoded else map(word_ids(tokenizer).text_ids, texts))
             chances = np.concatenate([np.zeros(1), *(network.log_chances(ids, places[k : k + CHUNK]) for k in range(0, len(places), CHUNK))])
             ends = np.cumsum(sizes)
             running = np.cumsum(chances, dtype=np.float64)

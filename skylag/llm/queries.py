@@ -9,9 +9,9 @@ from skylag.llm import packing, token_store
 from skylag.llm.decontamination import mark_benchmark_text
 from skylag.llm.language_id import learn_languages, predict_languages
 from skylag.llm.line_dedup import remove_repeated_lines
-from skylag.llm.lm_scoring import score_documents, train_network
+from skylag.llm.lm_scoring import score_documents, train_network, with_token_ids
 from skylag.llm.near_duplicates import near_duplicate_groups
-from skylag.llm.storage import new_path
+from skylag.llm.storage import new_path, stored
 from skylag.llm.toxicity import learn_toxicity, score_toxicity
 from skylag.llm.vector_search import top_k
 from skylag.llm.workers import share_package
@@ -82,6 +82,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document's words are from their neighbours, learned from the corpus."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    """How predictable each document's tokens are from their neighbours, learned from the corpus."""
+    docs = stored(with_token_ids(table(spark, folder, "documents").select("doc_id", "text")), "token_ids")
     return score_documents(docs, train_network(docs)).drop("text")

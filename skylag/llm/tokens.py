@@ -24,6 +24,7 @@ class WordIds(dict):
 
         super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._limit = limit
 
     def _encode(self, text: str) -> bytes:

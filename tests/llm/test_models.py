@@ -67,19 +67,28 @@ def test_order_of_words_counts(docs_of):
     assert math.isfinite(got[3]["log_likelihood"])
 
 
-def test_word_chances_sum_to_one():
-    network = lm_scoring.WindowNetwork([f"w{k}" for k in range(lm_scoring.CLASSES * lm_scoring.MEMBERS - 1)])
+def test_token_chances_sum_to_one():
     draw = np.random.default_rng(3)
-    network.classes[...], network.members[...] = draw.normal(size=network.classes.shape), draw.normal(size=network.members.shape)
-    ids, places, _ = network.windows(["w1 w2 w3"])
-    many = lm_scoring.CLASSES * lm_scoring.MEMBERS
+    network = lm_scoring.WindowNetwork(draw.zipf(1.3, 2304))
+    network.choices += draw.normal(size=network.choices.shape).astype(np.float32)
+    ids, places, _ = network.windows([np.array([1, 2, 3], "<u4").tobytes()])
     total = 0.0
-    for word in range(many):
-        ids[places[1]] = word
+    for token in range(2304):
+        ids[places[1]] = token
         total += math.exp(network.log_chances(ids, places[1:2])[0])
     assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_unknown_words_are_told_apart(docs_of):
+    # Made-up words: none of the scored ones stands in the corpus, but one is built like those that do.
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices(["whou", "thly", "blei", "stan"], k=4)) for _ in range(40)) for _ in range(300)]
+    network = lm_scoring.train_network(docs_of(enumerate(texts)))
+    rows = [(0, "whouthlybleistanwhou"), (1, "xqzjkvvwqpxxzkqjjvwq")]
+    got = {r["doc_id"]: r["log_likelihood"] for r in lm_scoring.score_documents(docs_of(rows), network).collect()}
+    assert got[0] > got[1] + 5
+
+
 def test_every_word_is_learned(docs_of):
     # Each word always has the same neighbours, so all ten can be foretold once each has been a target.
     text = "one two three four five six seven eight nine ten"
