@@ -11,7 +11,7 @@ from skylag.llm.storage import stored
 LINE_END = r"(?<=\n|[.!?] )(?!\n)"
 #: Stands at line ends while a text is split; splitting at one character is far cheaper.
 MARK = "\x1e"
-#: Characters that three lines have at least, so that a few short words in a row don't count.
+#: Characters that a repeated passage has at least, so that a few short words in a row don't count.
 MIN_CHARS = 50
 
 
@@ -24,22 +24,20 @@ def lines_of(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_END)).otherwise(F.split(marked, MARK))
 
 
-def windows_of(docs: DataFrame, min_chars: int) -> DataFrame:
+def windows_of(docs: DataFrame) -> DataFrame:
     """(window, doc_id, text_hash, at): a hash for each three consecutive lines, and where they start."""
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines_of(F.col("text")).alias("lines")).where(F.size("lines") >= 3)
     hashes = F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes")
-    hashed = read.select("doc_id", "text_hash", hashes, F.transform("lines", F.length).alias("chars"))
-    long_enough = F.expr(f"filter(sequence(0, size(chars) - 3), i -> chars[i] + chars[i + 1] + chars[i + 2] >= {int(min_chars)})")
-    placed = hashed.select("doc_id", "text_hash", "hashes", F.explode(long_enough).alias("at"))
+    placed = read.select("doc_id", "text_hash", hashes).select("doc_id", "text_hash", "hashes", F.explode(F.expr("sequence(0, size(hashes) - 3)")).alias("at"))
     return placed.select(F.expr("xxhash64(hashes[at], hashes[at + 1], hashes[at + 2])").alias("window"), "doc_id", "text_hash", "at")
 
 
-def repeated_ranges(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, ranges): the line ranges (from, to) of each document that stood earlier.
 
     Only hashes are counted over the whole corpus; places are gathered for those that repeat.
     """
-    windows = stored(windows_of(docs, min_chars), "line_windows")
+    windows = stored(windows_of(docs), "line_windows")
     repeated = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated_windows")
     places = stored(windows.join(repeated, "window"), "window_places")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash", "at")
@@ -65,18 +63,21 @@ def without_ranges(text: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with later occurrences of repeated three-line windows cut from the text.
+    """`docs` with later occurrences of repeated passages cut from the text.
 
-    Adds removed_lines. The first occurrence, in order of id (null ids last), text hash and
+    A passage is made of repeated three-line windows that overlap or follow each other, and has
+    at least `min_chars` characters as a whole. Adds removed_lines. The first occurrence, in order of id (null ids last), text hash and
     place, stays. A line that repeats in a row keeps its first copy. Rows with the same id and
     text are one document delivered twice and come out alike. Null texts, and texts of fewer
     than three lines, stay as they are.
     """
     docs = docs.drop("removed_lines")
-    ranges = repeated_ranges(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
+    ranges = repeated_ranges(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     found = ranges.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "ranges")
     same = docs[id_col].eqNullSafe(found["_doc_id"]) & (F.xxhash64(docs[text_col]) == found["_text_hash"])
     joined = docs.join(found, same, "left").withColumn("_lines", F.when(F.col("ranges").isNotNull(), lines_of(docs[text_col])))
+    long_enough = F.expr(f"filter(ranges, r -> length(array_join(slice(_lines, r.from + 1, r.to - r.from), '')) >= {int(min_chars)})")
+    joined = joined.withColumn("ranges", F.when(F.size(long_enough) > 0, long_enough))
     removed = F.coalesce(F.expr("aggregate(ranges, 0, (n, r) -> n + r.to - r.from)"), F.lit(0))
     columns = [without_ranges(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, removed.alias("removed_lines"))

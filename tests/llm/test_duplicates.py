@@ -18,18 +18,25 @@ def made_up(seed, words, line=9):
 def test_later_windows_are_cut(docs_of):
     shared = made_up(1, 60)
     rows = [(1, made_up(2, 40) + shared), (2, shared + made_up(3, 40)), (3, made_up(4, 50)), (4, None), (5, ""), (6, "A. A. A. A. A."), (7, "mark\x1ein text. " + shared), (None, shared)]
+    menu = "".join(f"Dish {k}.\n" for k in range(12))
+    rows += [(8, menu), (9, "Today.\n" + menu + "Enjoy.\n"), (10, "Dish 1.\nDish 2.\nDish 3.\nOther.\n")]
     end, first, want = re.compile(r"(?:(?<=\n)|(?<=[.!?] ))(?!\n)"), set(), {}
     for doc_id, text in rows:
         lines, covered = end.split(text or ""), set()
         for k in range(len(lines) - 2):
             window = tuple(x.strip(" ") for x in lines[k : k + 3])
-            if sum(map(len, lines[k : k + 3])) >= line_dedup.MIN_CHARS:
-                covered |= {k, k + 1, k + 2} if window in first else set()
-                first.add(window)
+            covered |= {k, k + 1, k + 2} if window in first else set()
+            first.add(window)
+        for k in sorted(covered):
+            if k - 1 not in covered:
+                end_of = next(j for j in range(k, len(lines) + 1) if j not in covered)
+                if sum(map(len, lines[k:end_of])) < line_dedup.MIN_CHARS:
+                    covered -= set(range(k, end_of))
         want[doc_id] = ("".join(x for k, x in enumerate(lines) if k not in covered) if covered else text, len(covered))
     got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_lines(docs_of(rows)).collect()}
     assert got == want
     assert want[2][1] and not want[3][1]
+    assert want[9] == ("Today.\nEnjoy.\n", 12) and not want[10][1]
 
 
 @pytest.mark.parametrize("compared", [256, 1])
