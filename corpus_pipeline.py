@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm import decontamination, language_id, line_dedup, near_duplicates, packing
 from skylag.llm.queries import table
-from skylag.llm.storage import stored
+from skylag.llm.storage import new_path, stored
 from skylag.llm.workers import share_package
 
 
@@ -61,9 +61,9 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and give each piece its place in a training sequence."""
+    """Tokenize what is left, write the training sequences, and return each piece's place and token ids in them."""
     share_package(spark)
-    return packing.pack_best_fit(packing.token_pieces(docs, with_ids=False), key=["doc_id", "piece", "ids_crc32"])
+    return packing.write_sequences(docs, new_path(spark, "sequences"))
 
 
 STAGES = [

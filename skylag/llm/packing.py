@@ -146,8 +146,25 @@ def pack_best_fit(pieces: DataFrame, key: list[str], max_tokens: int = MAX_TOKEN
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences themselves: sequence_id and ids, from placed pieces with their ids."""
+    """The training sequences themselves: sequence_id, ids, and the pieces in them, from placed pieces with their ids."""
+    names = [c for c in placed.columns if c not in ("sequence_id", "offset", "ids")]
+    # Joined as hexadecimal text: only strings can be joined in one go.
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return placed.groupBy("sequence_id").agg(parts.alias("_parts")).select(
-        "sequence_id", F.expr("aggregate(_parts, X'', (a, p) -> concat(a, p.ids))").alias("ids")
-    )
+    pieces = F.collect_list(F.struct("offset", *names)).alias("pieces")
+    return placed.groupBy("sequence_id").agg(parts.alias("_parts"), pieces).select(
+        "sequence_id", F.expr("array_join(transform(_parts, p -> hex(p.ids)), '')").alias("_hex"), "pieces"
+    ).select("sequence_id", F.unhex("_hex").alias("ids"), "pieces")
+
+
+def write_sequences(docs: DataFrame, path: str) -> DataFrame:
+    """Pack whole texts, write the training sequences to `path`, and return the pieces as they lie there.
+
+    Each piece comes with its place (sequence_id, offset), its ids and their checksum, all read
+    from the written sequences.
+    """
+    pieces = token_pieces(docs)
+    build_sequences(pack_best_fit(pieces, key=["doc_id", "piece", "ids_crc32"]).drop("ids_crc32")).write.parquet(path)
+    written = docs.sparkSession.read.parquet(path).select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    ids = F.expr("substring(ids, CAST(4 * p.offset + 1 AS int), CAST(4 * p.length AS int))")
+    found = written.select("p.doc_id", "p.piece", "p.start", "p.length", ids.alias("ids"), "sequence_id", "p.offset")
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")

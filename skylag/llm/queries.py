@@ -30,9 +30,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the whole corpus into sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), with_ids=False)
-    return packing.pack_best_fit(pieces, key=["doc_id", "piece", "ids_crc32"])
+    """Write the whole corpus as sequences of 2,048 tokens and report each piece's place and checksum in them."""
+    return packing.write_sequences(table(spark, folder, "documents"), new_path(spark, "sequences")).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -55,6 +56,19 @@ def test_sequences_hold_every_piece_once(docs_of):
     assert len(whole) <= -(-total // 64) + 1
 
 
+def test_written_sequences_hold_the_tokens(spark, docs_of):
+    path = new_path(spark, "test_sequences")
+    found = packing.write_sequences(docs_of(enumerate(TEXTS)), path).collect()
+    whole = {r["sequence_id"]: r["ids"] for r in spark.read.parquet(path).collect()}
+    texts = {}
+    for r in sorted(found, key=lambda r: (r["doc_id"], r["piece"])):
+        part = whole[r["sequence_id"]][4 * r["offset"] : 4 * (r["offset"] + r["length"])]
+        assert (r["ids"], r["ids_crc32"]) == (part, zlib.crc32(part))
+        texts[r["doc_id"]] = texts.get(r["doc_id"], b"") + part
+    assert {i: np.frombuffer(x, "<u4").tolist() for i, x in texts.items()} == {i: plain_ids(t, 0) for i, t in enumerate(TEXTS)}
+    assert sum(map(len, whole.values())) == sum(map(len, texts.values()))
+
+
 @pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
 def test_plan_respects_every_capacity(rule):
     counts = {n: 1 + n * 7 % 13 for n in range(1, 65, 3)}
