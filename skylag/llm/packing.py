@@ -84,7 +84,7 @@ def best_fit_plan(counts: dict[int, int], capacity: tuple[float, float, float],
             fits = np.flatnonzero((room >= need).all(axis=1))
             if len(fits):
                 if rule == "residual_norm":
-                    score = -(weight * ((room[fits] - need) / scale) ** 2).sum(axis=1)
+                    score = -(weight * (np.where(np.isfinite(limit), room[fits] - need, 0) / scale) ** 2).sum(axis=1)
                 else:
                     score = (np.where(weight > 0, np.where(np.isfinite(room[fits]), room[fits], 0) / scale, 0) * weight * need / scale).sum(axis=1)
                 g = int(fits[np.argmax(score)])
@@ -108,15 +108,20 @@ def best_fit_plan(counts: dict[int, int], capacity: tuple[float, float, float],
     return np.array(sorted(runs), np.int64).reshape(-1, 6)
 
 
-def pack_best_fit(pieces: DataFrame, key: list[str], max_tokens: int = MAX_TOKENS, max_documents: float = float("inf"), max_attention_cost: float = float("inf"), rule: str = "residual_norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, key: list[str], max_tokens: int = MAX_TOKENS, max_documents: float | None = None, max_attention_cost: float | None = None, rule: str = "residual_norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
     """Add sequence_id and offset to rows that have a `length` from 1 to `max_tokens`.
 
+    Without further limits a sequence may hold `max_tokens` documents and the attention cost of
+    one piece of `max_tokens`: no sequence can exceed these, but they count in the choice.
+
     `key` names the columns that tell pieces apart; rows equal in them are interchangeable. The
     plan is made from the number of pieces of each length, at most `max_tokens` numbers, and so
     is one plan for the whole corpus. Each piece then finds its place from its rank among the
     pieces of its length. These ranks are counted in parts, so a common length has many tasks.
     """
     spark = pieces.sparkSession
+    max_documents = max_tokens if max_documents is None else max_documents
+    max_attention_cost = max_tokens**2 if max_attention_cost is None else max_attention_cost
     pieces = stored(pieces, "pieces")
     names = pieces.columns
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -86,5 +86,11 @@ def test_plan_respects_every_capacity(rule):
         packing.best_fit_plan({65: 1}, (64, 5, 1e9))
 
 
+@pytest.mark.parametrize("further", [(float("inf"), float("inf")), (64, 64**2)])
+def test_piece_goes_where_least_room_is_left(further):
+    plan = packing.best_fit_plan({37: 2, 31: 1, 28: 1, 3: 1}, (64, *further))
+    assert plan[0].tolist() == [3, 0, 1, 2, 1, 59]
+
+
 def test_empty_table(docs_of):
     assert packing.pack_best_fit(packing.token_pieces(docs_of([])), ["doc_id", "piece"]).count() == 0
