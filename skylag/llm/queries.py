@@ -12,6 +12,7 @@ from skylag.llm.line_dedup import remove_repeated_lines
 from skylag.llm.lm_scoring import score_documents, train_network, with_token_ids
 from skylag.llm.near_duplicates import near_duplicate_groups
 from skylag.llm.storage import new_path, stored
+from skylag.llm.token_counts import count_tokens
 from skylag.llm.toxicity import learn_toxicity, score_toxicity
 from skylag.llm.vector_search import top_k
 from skylag.llm.workers import share_package
@@ -84,3 +85,9 @@ def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document's tokens are from their neighbours, learned from the corpus."""
     docs = stored(with_token_ids(table(spark, folder, "documents").select("doc_id", "text")), "token_ids")
     return score_documents(docs, train_network(docs)).drop("text")
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context of `limit` tokens."""
+    counted = count_tokens(table(spark, folder, "documents").select("doc_id", "text"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
