@@ -11,6 +11,7 @@ from skylag.llm.language_id import learn_languages, predict_languages
 from skylag.llm.line_dedup import remove_repeated_lines
 from skylag.llm.lm_scoring import score_documents, train_network, with_token_ids
 from skylag.llm.near_duplicates import near_duplicate_groups
+from skylag.llm.phrases import collocations
 from skylag.llm.storage import new_path, stored
 from skylag.llm.token_counts import count_tokens
 from skylag.llm.toxicity import learn_toxicity, score_toxicity
@@ -91,3 +92,8 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFra
     """How many bytes and tokens each document has, and whether it exceeds a context of `limit` tokens."""
     counted = count_tokens(table(spark, folder, "documents").select("doc_id", "text"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(table(spark, folder, "documents"))
