@@ -2,9 +2,9 @@
 
 Counts come from suffix trees that are cut at the longest phrase, built in parts. First the corpus is
 counted by words and by pairs of words. Every phrase that matters starts with a frequent pair, so only
-suffixes with such a prefix are written out. Prefixes are grouped so that the suffixes of a group fit
-in a task's memory; each group is sorted into its own subtree, where a phrase occurs as often as the
-leaves below it say.
+suffixes with such a prefix are gathered. Prefixes are grouped so that the suffixes of a group fit in a
+task's memory, and those that alone exceed it are made longer. Each group is sorted into its own
+subtree, where a phrase occurs as often as the leaves below it say.
 """
 
 from __future__ import annotations
@@ -120,11 +120,16 @@ def hashed_words(batches: Iterator[pa.RecordBatch], frequent: Filter) -> Iterato
         yield np.concatenate(parts)
 
 
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each prefix, given by its own hash, with the word after it."""
+    both = (a * np.uint64(0x9E3779B97F4A7C15) ^ b) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return both ^ both >> np.uint64(29)
+
+
 def pair_hashes(words: np.ndarray) -> np.ndarray:
     """A hash for each word with the one after it; 0 where either is missing."""
     a, b = words[:-1], words[1:]
-    mixed = (a * np.uint64(0x9E3779B97F4A7C15) ^ b) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return np.where((a != 0) & (b != 0), mixed ^ mixed >> np.uint64(29), 0)
+    return np.where((a != 0) & (b != 0), mixed(a, b), 0)
 
 
 def over_texts(docs: DataFrame, frequent: Filter, schema: str, found: Callable[[np.ndarray], pa.RecordBatch]) -> DataFrame:
@@ -142,74 +147,126 @@ def count_pairs(docs: DataFrame, frequent: Filter) -> DataFrame:
     return over_texts(docs, frequent, "hash long, n long", count).where("hash != 0").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def suffixes(docs: DataFrame, frequent: Filter, pairs: Filter, max_words: int) -> DataFrame:
-    """(suffix, n): the words from each place on, at most `max_words`, as long as each two in a row are frequent.
+class Suffixes:
+    """Cuts texts into suffixes: the words from each place on, at most `max_words`, as long as each two in a row are frequent.
 
-    A suffix is the hashes of its words in a row, filled up with zeros.
+    A suffix is the hashes of its words, filled up with zeros. It is dealt by its first two words, or
+    by as many more as it takes until no prefix exceeds a group; `heavy` knows the prefixes of two
+    words, three words and so on that do.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
-    def cut(words: np.ndarray) -> pa.RecordBatch:
-        goes_on = np.append(shared.value.holds(pair_hashes(words)) & (words[:-1] != 0) & (words[1:] != 0), False)
+    def __init__(self, pairs: Filter, max_words: int):
+        self.pairs, self.max_words, self.heavy = pairs, max_words, []
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(distinct suffixes in order, how often each occurs)."""
+        pairs = pair_hashes(words)
+        goes_on = np.append((pairs != 0) & self.pairs.holds(pairs), False)
         start = np.flatnonzero(goes_on)
-        rows, held = np.zeros((len(start), max_words), ">u8"), np.ones(len(start), bool)
-        for k in range(max_words):
+        rows, held = np.zeros((len(start), self.max_words), ">u8"), np.ones(len(start), bool)
+        for k in range(self.max_words):
             at = np.minimum(start + k, len(words) - 1)
             rows[held, k] = words[at[held]]
             held &= goes_on[at]
-        kind = np.dtype((np.void, 8 * max_words))
-        rows, n = np.unique(rows.view(kind).ravel(), return_counts=True)
-        return pa.record_batch([_binary(rows), pa.array(n)], names=["suffix", "n"])
+        return add_up(rows, np.ones(len(rows), np.int64))
+
+    def prefixes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of the prefix by which each suffix is dealt, whether all shorter ones are heavy)."""
+        prefix, heavy = mixed(rows[:, 0], rows[:, 1]), np.ones(len(rows), bool)
+        for words, known in enumerate(self.heavy, 2):
+            heavy &= known.holds(prefix)
+            prefix = np.where(heavy, mixed(prefix, rows[:, words]), prefix)
+        return prefix, heavy
+
+
+def add_up(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in order, and the sum of `n` for each."""
+    keys = np.ascontiguousarray(rows, ">u8").view(np.dtype((np.void, 8 * rows.shape[1]))).ravel()
+    order = np.argsort(keys, kind="stable")
+    rows, n = rows[order].astype(np.uint64), n[order]
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))) if len(rows) else np.empty(0, np.int64)
+    return rows[first], np.add.reduceat(n, first) if len(rows) else n
 
-    return over_texts(docs, frequent, "suffix binary, n long", cut)
 
+def heavy_prefixes(docs: DataFrame, frequent: Filter, cut: Suffixes, group: int) -> DataFrame:
+    """(hash, n) of the prefixes that are a word longer than the heavy ones known so far."""
+    shared = docs.sparkSession.sparkContext.broadcast(cut)
+
+    def count(words: np.ndarray) -> pa.RecordBatch:
+        rows, n = shared.value.of(words)
+        prefix, heavy = shared.value.prefixes(rows)
+        prefix, n = add_up(prefix[heavy][:, None], n[heavy])
+        return pa.record_batch([pa.array(prefix.ravel().view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    return over_texts(docs, frequent, "hash long, n long", count).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") > group)
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    """Fixed-size items as Arrow binary values."""
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.dtype.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
+def _binary(rows: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
+    """Rows of numbers as Arrow binary values, one for each row or for all rows between two cuts."""
+    cuts = np.arange(len(rows) + 1) if cuts is None else cuts
+    ends = (cuts * rows.itemsize * (rows.shape[1] if rows.ndim > 1 else 1)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
-def count_in_subtree(rows: np.ndarray, leaves: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
+
+def count_in_subtree(rows: np.ndarray, leaves: np.ndarray, min_count: int, heavy: list[Filter]) -> Iterator[pa.RecordBatch]:
     """(phrase, n) of the nodes of a subtree, from its sorted suffixes and how often each occurs.
 
-    Nodes at either edge may go on in the next group, so they are given whatever their count.
+    Heavy prefixes have leaves in several subtrees, so they are given whatever their count here.
     """
     alike = np.vstack([np.zeros(rows.shape[1], bool), np.logical_and.accumulate(rows[1:] == rows[:-1], axis=1)])
+    prefix = rows[:, 0]
     for depth in range(2, rows.shape[1] + 1):
+        prefix = mixed(prefix, rows[:, depth - 1])
         first = np.flatnonzero(~alike[:, depth - 1])
         n = np.add.reduceat(leaves, first)
         kept = n >= min_count
-        kept[[0, -1]] = True
+        if depth - 2 < len(heavy):
+            kept |= heavy[depth - 2].holds(prefix[first])
         kept &= rows[first, depth - 1] != 0
-        phrase = np.ascontiguousarray(rows[first[kept], :depth].astype(">u8")).view(np.dtype((np.void, 8 * depth))).ravel()
-        yield pa.record_batch([_binary(phrase), pa.array(n[kept])], names=["phrase", "n"])
+        yield pa.record_batch([_binary(rows[first[kept], :depth].astype(">u8")), pa.array(n[kept])], names=["phrase", "n"])
+
 
+def count_phrases(docs: DataFrame, frequent: Filter, pairs: DataFrame, min_count: int, max_words: int, group: int) -> DataFrame:
+    """(phrase, n) of all phrases of two words or more that occur at least `min_count` times.
 
-def count_phrases(found: DataFrame, min_count: int, max_words: int, group: int) -> DataFrame:
-    """(phrase, n) of all phrases of two words or more that occur at least `min_count` times."""
-    groups = -(-found.count() // group) or 1
+    `pairs` are the frequent pairs of words with their counts. Each is the prefix of as many suffixes.
+    """
+    cut = Suffixes(Filter(pairs), max_words)
+    groups = -(-(pairs.agg(F.sum("n")).first()[0] or 1) // group)
+    heavy = pairs.where(F.col("n") > group)
+    while len(cut.heavy) < max_words - 2 and not heavy.isEmpty():
+        cut.heavy.append(Filter(heavy))
+        heavy = stored(heavy_prefixes(docs, frequent, cut, group), "heavy_prefixes")
+    shared = docs.sparkSession.sparkContext.broadcast(cut)
+
+    def deal(words: np.ndarray) -> pa.RecordBatch:
+        rows, n = shared.value.of(words)
+        to = (shared.value.prefixes(rows)[0] % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(to, kind="stable")
+        to = to[order]
+        cuts = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
+        return pa.record_batch([pa.array(to[cuts[:-1]]), _binary(rows[order], cuts), _binary(n[order], cuts)], names=["group", "suffixes", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        now, held = None, []
 
         def subtree() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held)
-            rows = np.frombuffer(b"".join(table["suffix"].to_pylist()), ">u8").astype(np.uint64).reshape(-1, max_words)
-            return count_in_subtree(rows, table["n"].to_numpy(), min_count)
+            rows, n = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*held), (np.uint64, np.int64)))
+            return count_in_subtree(*add_up(rows.reshape(-1, max_words), n), min_count, shared.value.heavy)
 
         for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= 2 * group:
-                yield from subtree()
-                held, size = [], 0
-        if size:
+            for k, to in enumerate(batch["group"].to_pylist()):
+                if to != now and held:
+                    yield from subtree()
+                    held = []
+                now = to
+                held.append((batch["suffixes"][k].as_py(), batch["n"][k].as_py()))
+        if held:
             yield from subtree()
 
-    # Spark cuts the sorted prefixes into groups of about equal size; one too large is cut at longer prefixes.
-    dealt = found.repartitionByRange(groups, "suffix").sortWithinPartitions("suffix")
-    return dealt.mapInArrow(count, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    dealt = over_texts(docs, frequent, "group long, suffixes binary, n binary", deal)
+    found = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(count, "phrase binary, n long")
+    return found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def as_bytes(hashed: Column) -> Column:
@@ -238,8 +295,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     counted = stored(count_words(docs).where((F.col("n") >= min_count) | F.col("word").isNull()), "word_counts")
     words = counted.where("word IS NOT NULL").withColumn("hash", F.xxhash64("lang", "word"))
     frequent = Filter(words)
-    pairs = Filter(count_pairs(docs, frequent).where(F.col("n") >= min_count))
-    phrases = stored(count_phrases(stored(suffixes(docs, frequent, pairs, max_words), "suffixes"), min_count, max_words, group), "phrase_counts")
+    pairs = stored(count_pairs(docs, frequent).where(F.col("n") >= min_count), "pair_counts")
+    phrases = stored(count_phrases(docs, frequent, pairs, min_count, max_words, group), "phrase_counts")
     size = (F.octet_length("phrase") / 8).cast("int")
 
     # A phrase inside a much longer one is also inside the one that is longer by a word.
