@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylag.llm.tokens import word_ids
+
 UNKNOWN = "und"
 #: Bytes of context.
 ORDER = 4
@@ -24,6 +26,8 @@ SAMPLE_CHARS = 400_000
 PIECE_CHARS = 500
 #: Bytes scored at a time.
 CHUNK = 1 << 19
+#: Texts read at a time.
+TEXTS = 1000
 #: Code length per byte of a guess among all bytes.
 GUESS_BITS = 8.0
 
@@ -180,8 +184,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     schema = T.StructType([*docs.schema.fields, *added])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # workers are reused, and may still hold the words of a tokenizer
         model = shared.value
-        for batch in batches:
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
             at = batch.schema.names.index(text_col)
             texts = [x.as_py() or "" for x in batch.column(at)]
             usable = [i for i, t in enumerate(texts) if model.languages and LETTER.search(t)]

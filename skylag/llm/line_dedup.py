@@ -13,6 +13,8 @@ LINE_END = r"(?<=\n|[.!?] )(?!\n)"
 MARK = "\x1e"
 #: Characters that a repeated passage has at least, so that a few short words in a row don't count.
 MIN_CHARS = 50
+#: Windows that hold more than one in so many places of the corpus; there are fewer of them than that.
+MOST_COMMON = 10_000
 
 
 def lines_of(text: Column) -> Column:
@@ -38,11 +40,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     Only hashes are counted over the whole corpus; places are gathered for those that repeat.
     """
     windows = stored(windows_of(docs), "line_windows")
-    repeated = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated_windows")
-    places = stored(windows.join(repeated, "window"), "window_places")
+    repeated = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_windows")
+    # So few windows can be this common that every task can know them; their places need not meet.
+    common = F.broadcast(repeated.where(F.col("n") > windows.count() / MOST_COMMON).select("window"))
+    others = windows.join(common, "window", "left_anti").join(repeated, "window", "left_semi")
+    places = stored(windows.join(common, "window", "left_semi").unionByName(others), "window_places")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash", "at")
-    first = places.groupBy("window").agg(F.min(place).alias("first"))
-    later = places.join(first, "window").where(place != F.col("first"))
+    first = places.groupBy("window").agg(F.min(place).alias("first")).select("window", "first.*").drop("none")
+    same = [places[c].eqNullSafe(first[c]) for c in places.columns]
+    later = places.join(first, same, "left_anti")
     merged = F.expr("""
         aggregate(array_sort(places), CAST(array() AS array<struct<from: int, to: int>>), (done, at) ->
             IF(size(done) > 0 AND element_at(done, -1).to >= at,
@@ -53,11 +59,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 
 def without_ranges(text: Column) -> Column:
-    """`text` without the lines in the column `ranges`; `_lines` holds all of them."""
+    """`text` without the lines in the column `ranges`; `lines` holds all of them."""
     kept = F.expr("""
         array_join(flatten(transform(sequence(0, size(ranges)), i ->
-            slice(_lines, IF(i = 0, 0, ranges[i - 1].to) + 1,
-                  IF(i = size(ranges), size(_lines), ranges[i].from) - IF(i = 0, 0, ranges[i - 1].to)))), '')
+            slice(lines, IF(i = 0, 0, ranges[i - 1].to) + 1,
+                  IF(i = size(ranges), size(lines), ranges[i].from) - IF(i = 0, 0, ranges[i - 1].to)))), '')
     """)
     return F.when(F.col("ranges").isNull(), text).otherwise(kept)
 
@@ -66,18 +72,23 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: s
     """`docs` with later occurrences of repeated passages cut from the text.
 
     A passage is made of repeated three-line windows that overlap or follow each other, and has
-    at least `min_chars` characters as a whole. Adds removed_lines. The first occurrence, in order of id (null ids last), text hash and
-    place, stays. A line that repeats in a row keeps its first copy. Rows with the same id and
-    text are one document delivered twice and come out alike. Null texts, and texts of fewer
-    than three lines, stay as they are.
+    at least `min_chars` characters as a whole. Adds removed_lines, in place of a column of that
+    name. The first occurrence, in order of id (null ids last), text hash and place, stays. A line
+    that repeats in a row keeps its first copy. Rows with the same id and text are one document
+    delivered twice and come out alike. Null texts, and texts of fewer than three lines, stay as
+    they are.
     """
     docs = docs.drop("removed_lines")
-    ranges = repeated_ranges(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    found = ranges.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "ranges")
-    same = docs[id_col].eqNullSafe(found["_doc_id"]) & (F.xxhash64(docs[text_col]) == found["_text_hash"])
-    joined = docs.join(found, same, "left").withColumn("_lines", F.when(F.col("ranges").isNotNull(), lines_of(docs[text_col])))
-    long_enough = F.expr(f"filter(ranges, r -> length(array_join(slice(_lines, r.from + 1, r.to - r.from), '')) >= {int(min_chars)})")
+    found = repeated_ranges(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    # The document's own columns stay apart, so their names don't matter.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    text = F.col("doc")[text_col]
+    same = F.col("doc")[id_col].eqNullSafe(found["doc_id"]) & (F.xxhash64(text) == found["text_hash"])
+    joined = whole.join(found, same, "left").select("doc", "ranges", F.when(F.col("ranges").isNotNull(), lines_of(text)).alias("lines"))
+    long_enough = F.expr(f"filter(ranges, r -> length(array_join(slice(lines, r.from + 1, r.to - r.from), '')) >= {int(min_chars)})")
     joined = joined.withColumn("ranges", F.when(F.size(long_enough) > 0, long_enough))
     removed = F.coalesce(F.expr("aggregate(ranges, 0, (n, r) -> n + r.to - r.from)"), F.lit(0))
-    columns = [without_ranges(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*columns, removed.alias("removed_lines"))
+    columns = [(without_ranges(text) if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns]
+    # Exploding one row keeps a later filter from taking these expressions into itself, where they
+    # would split each text again and again.
+    return joined.select(F.explode(F.array(F.struct(*columns, removed.alias("removed_lines")))).alias("doc")).select("doc.*")

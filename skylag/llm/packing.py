@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,43 +15,43 @@ from skylag.llm.storage import stored
 from skylag.llm.tokens import word_ids
 
 MAX_TOKENS = 2048
+#: Rows that a task looks at together.
+TEXTS = 1000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = MAX_TOKENS, with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = MAX_TOKENS, id_bytes: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize whole texts, end each with `end_id`, and cut those over `max_tokens` into pieces.
 
-    Returns doc_id, piece, start, length, ids_crc32 and, if asked for, ids (little-endian
-    unsigned 32-bit integers). A null or empty text is one piece that holds only the end id.
-    Repeated rows and null ids are kept as they are.
+    Returns doc_id, piece, start, length, ids (little-endian unsigned integers of `id_bytes`), and
+    task and number: the piece is the number-th of its length in that task. A null or empty text is
+    one piece that holds only the end id. Repeated rows and null ids are kept as they are.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = T.StructType([
         T.StructField("doc_id", rows.schema["doc_id"].dataType),
         T.StructField("piece", T.IntegerType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("ids_crc32", T.LongType()),
-        *([T.StructField("ids", T.BinaryType())] if with_ids else []),
+        *(T.StructField(c, T.LongType()) for c in ("start", "length", "task", "number")),
+        T.StructField("ids", T.BinaryType()),
     ])
-    end, size = int(end_id).to_bytes(4, "little"), 4 * max_tokens
+    end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_ids(tokenizer)
-        for batch in batches:
-            row, piece, start, length, check, ids = [], [], [], [], [], []
+        cache, task, many = word_ids(tokenizer), TaskContext.get().partitionId(), [0] * (max_tokens + 1)
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
+            row, piece, start, length, number, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                of_text = cache.text_ids(text.as_py()) + end
-                for k, at in enumerate(range(0, len(of_text), size)):
-                    part = of_text[at : at + size]
+                of_text = np.frombuffer(cache.text_ids(text.as_py()) + end, "<u4").astype(f"<u{id_bytes}")
+                for k, at in enumerate(range(0, len(of_text), max_tokens)):
+                    part = of_text[at : at + max_tokens]
                     row.append(i)
                     piece.append(k)
-                    start.append(at // 4)
-                    length.append(len(part) // 4)
-                    check.append(zlib.crc32(part))
-                    if with_ids:
-                        ids.append(part)
-            columns = [batch.column(0).take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, check))]
-            yield pa.record_batch(columns + ([pa.array(ids, pa.binary())] if with_ids else []), names=schema.names)
+                    start.append(at)
+                    length.append(len(part))
+                    number.append(many[len(part)])
+                    many[len(part)] += 1
+                    ids.append(part.tobytes())
+            longs = (pa.array(x, pa.int64()) for x in (start, length, [task] * len(row), number))
+            yield pa.record_batch([batch.column(0).take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()), *longs, pa.array(ids, pa.binary())], names=schema.names)
 
     return rows.mapInArrow(cut, schema)
 
@@ -108,57 +108,69 @@ def best_fit_plan(counts: dict[int, int], capacity: tuple[float, float, float],
     return np.array(sorted(runs), np.int64).reshape(-1, 6)
 
 
-def pack_best_fit(pieces: DataFrame, key: list[str], max_tokens: int = MAX_TOKENS, max_documents: float | None = None, max_attention_cost: float | None = None, rule: str = "residual_norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
-    """Add sequence_id and offset to rows that have a `length` from 1 to `max_tokens`.
+def pack_best_fit(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_documents: float | None = None, max_attention_cost: float | None = None, rule: str = "residual_norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
+    """Add sequence_id and offset to the pieces of `token_pieces`, in place of task and number.
 
     Without further limits a sequence may hold `max_tokens` documents and the attention cost of
     one piece of `max_tokens`: no sequence can exceed these, but they count in the choice.
 
-    `key` names the columns that tell pieces apart; rows equal in them are interchangeable. The
-    plan is made from the number of pieces of each length, at most `max_tokens` numbers, and so
-    is one plan for the whole corpus. Each piece then finds its place from its rank among the
-    pieces of its length. These ranks are counted in parts, so a common length has many tasks.
+    The plan is made from the number of pieces of each length, at most `max_tokens` numbers, and so
+    is one plan for the whole corpus. A piece finds its place from its rank among all of its length:
+    its number in its task, after the pieces of earlier tasks. So the ids needn't be moved to be counted.
     """
     spark = pieces.sparkSession
     max_documents = max_tokens if max_documents is None else max_documents
     max_attention_cost = max_tokens**2 if max_attention_cost is None else max_attention_cost
-    pieces = stored(pieces, "pieces")
-    names = pieces.columns
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
-    sizes = stored(dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")), "piece_counts")
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    plan = spark.sparkContext.broadcast(best_fit_plan(counts, (max_tokens, max_documents, max_attention_cost), rule, weights))
-
-    before = sizes.select("length", "_part", (F.sum("_n").over(Window.partitionBy("length").orderBy("_part")) - F.col("_n")).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*key)) - 1
-    ranked = dealt.withColumn("_number", number).join(before, ["length", "_part"])
-    ranked = ranked.select(*names, (F.col("_before") + F.col("_number")).alias("_rank"))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length_of, start, _, sequence, each, offset = plan.value.T
-        ranks = 1 << 48
-        at = length_of * ranks + start
-        for batch in batches:
-            length, rank = (batch.column(k).to_numpy() for k in (names.index("length"), len(names)))
-            run = np.searchsorted(at, length * ranks + rank, "right") - 1
-            nth = rank - start[run]
-            columns = [*batch.columns[: len(names)], pa.array(sequence[run] + nth // each[run]), pa.array(offset[run] + nth % each[run] * length)]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return ranked.mapInArrow(place, schema)
+    # A task that is repeated may number its pieces in another way, so the numbers are stored with them.
+    pieces = stored(pieces, "pieces", "zstd")
+    sizes = stored(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece_counts")
+    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    plan = best_fit_plan(counts, (max_tokens, max_documents, max_attention_cost), rule, weights)
+    runs = spark.createDataFrame(pa.table(dict(zip(("length", "first", "end", "sequence", "each", "at"), plan.T))))
+
+    before = sizes.select("length", "task", (F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")).alias("before"))
+    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("number"))
+    here = (ranked["length"] == runs["length"]) & (ranked["rank"] >= runs["first"]) & (ranked["rank"] < runs["end"])
+    nth = F.col("rank") - F.col("first")
+    return ranked.join(F.broadcast(runs), here).select(
+        *(pieces[c] for c in pieces.columns if c not in ("task", "number")),
+        (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        (F.col("at") + nth % F.col("each") * pieces["length"]).alias("offset"),
+    )
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences themselves: sequence_id, ids, and the pieces in them, from placed pieces with their ids."""
-    names = [c for c in placed.columns if c not in ("sequence_id", "offset", "ids")]
-    # Joined as hexadecimal text: only strings can be joined in one go.
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    pieces = F.collect_list(F.struct("offset", *names)).alias("pieces")
-    return placed.groupBy("sequence_id").agg(parts.alias("_parts"), pieces).select(
-        "sequence_id", F.expr("array_join(transform(_parts, p -> hex(p.ids)), '')").alias("_hex"), "pieces"
-    ).select("sequence_id", F.unhex("_hex").alias("ids"), "pieces")
+    """The training sequences themselves, from placed pieces: sequence_id, ids (unsigned 32-bit), and the pieces in them."""
+    names = ["offset", *(c for c in placed.columns if c not in ("sequence_id", "offset", "ids"))]
+    schema = T.StructType([
+        T.StructField("sequence_id", T.LongType()), T.StructField("ids", T.BinaryType()),
+        T.StructField("pieces", T.ArrayType(T.StructType([placed.schema[c] for c in names]))),
+    ])
+
+    def join(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        sequence, length = rows["sequence_id"].to_numpy(), rows["length"].to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence)).astype(np.int32)
+        ids = b"".join(rows["ids"].to_pylist())
+        ids = np.frombuffer(ids, f"<u{len(ids) // length.sum()}").astype("<u4")
+        ends = (4 * np.append(0, np.cumsum(length))[cuts]).astype(np.int32)
+        whole = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        pieces = pa.StructArray.from_arrays([rows[c].combine_chunks() for c in names], names)
+        return pa.record_batch([pa.array(sequence[cuts[:-1]]), whole, pa.ListArray.from_arrays(pa.array(cuts), pieces)], names=schema.names)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last sequence so far may go on in the next batch
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
+            held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
+            sequence = held["sequence_id"].to_numpy()
+            done = int(np.searchsorted(sequence, sequence[-1]))
+            if done:
+                yield join(held.slice(0, done))
+                held = held.slice(done)
+        if held:
+            yield join(held)
+
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(build, schema)
 
 
 def write_sequences(docs: DataFrame, path: str) -> DataFrame:
@@ -167,8 +179,9 @@ def write_sequences(docs: DataFrame, path: str) -> DataFrame:
     Each piece comes with its place (sequence_id, offset), its ids and their checksum, all read
     from the written sequences.
     """
-    pieces = token_pieces(docs)
-    build_sequences(pack_best_fit(pieces, key=["doc_id", "piece", "ids_crc32"]).drop("ids_crc32")).write.parquet(path)
+    small = word_ids().vocabulary <= 1 << 16
+    placed = pack_best_fit(token_pieces(docs, id_bytes=2 if small else 4))
+    build_sequences(placed).write.option("compression", "zstd").parquet(path)
     written = docs.sparkSession.read.parquet(path).select("sequence_id", "ids", F.explode("pieces").alias("p"))
     ids = F.expr("substring(ids, CAST(4 * p.offset + 1 AS int), CAST(4 * p.length AS int))")
     found = written.select("p.doc_id", "p.piece", "p.start", "p.length", ids.alias("ids"), "sequence_id", "p.offset")

@@ -43,7 +43,7 @@ def test_store_keeps_all_ids_in_order(spark, docs_of):
 def test_sequences_hold_every_piece_once(docs_of):
     rows = [(i, t) for i, t in enumerate(TEXTS * 3)] + [(0, None)]
     pieces = packing.token_pieces(docs_of(rows), max_tokens=64)
-    placed = packing.pack_best_fit(pieces, ["doc_id", "piece", "ids_crc32"], max_tokens=64).collect()
+    placed = packing.pack_best_fit(pieces, max_tokens=64).collect()
     whole = {}
     for r in placed:
         whole.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -92,5 +92,6 @@ def test_piece_goes_where_least_room_is_left(further):
     assert plan[0].tolist() == [3, 0, 1, 2, 1, 59]
 
 
-def test_empty_table(docs_of):
-    assert packing.pack_best_fit(packing.token_pieces(docs_of([])), ["doc_id", "piece"]).count() == 0
+def test_empty_table(spark, docs_of):
+    assert packing.write_sequences(docs_of([]), new_path(spark, "test_sequences")).count() == 0
+    assert packing.pack_best_fit(packing.token_pieces(docs_of([]))).count() == 0
