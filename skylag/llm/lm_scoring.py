@@ -31,7 +31,8 @@ HIDDEN = BRANCHES
 ROUNDS = 2
 #: Tokens learned at a time: few at first, more as the network settles.
 FIRST_BATCH, BATCH = 256, 4096
-#: Tokens scored at a time.
+#: Texts that a task looks at together, and tokens scored at a time.
+TEXTS = 1000
 CHUNK = 1 << 13
 #: The network's weights travel as rows of so many columns.
 VALUES = [f"v{k}" for k in range(HIDDEN)]
@@ -214,8 +215,8 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS,
             own = copy.deepcopy(shared.value)
             squares, examples = [np.full(w.shape, 1e-6, np.float32) for w in own.weights], 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + 2000])
+                for at in range(0, batch.num_rows, TEXTS):
+                    ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + TEXTS])
                     nth = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     places = places[nth % rounds == done]
                     np.random.default_rng(at).shuffle(places)
@@ -250,7 +251,7 @@ def score_documents(docs: DataFrame, network: WindowNetwork, text_col: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
-        for batch in batches:
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
             texts = (x.as_py() for x in batch.column(at))
             ids, places, sizes = network.windows(texts if encoded else map(word_ids(tokenizer).text_ids, texts))
             chances = np.concatenate([np.zeros(1), *(network.log_chances(ids, places[k : k + CHUNK]) for k in range(0, len(places), CHUNK))])
