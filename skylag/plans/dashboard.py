@@ -17,10 +17,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylag.operators import airports, carriers, seasonality
-from skylag.schema import FLIGHT_SCHEMA
+from skylag.schema import FLIGHT_NAMES, FLIGHT_SCHEMA
+from skylag.sources import deliveries
 from skylag.sources.summaries import is_stored, read_summary, write_summary
 
 # name -> (category, summary of the flight table); in dashboard order.
@@ -147,3 +149,30 @@ def stored_summary_read(
     if name not in SUMMARIES:
         raise KeyError(f"unknown summary {name!r}")
     return read_summary(spark, f"{store_dir}/{snapshot}", stored_name(name, params), summary_schema(spark, name, params), fmt)
+
+
+def publish_deliveries(feed: DataFrame, store: str) -> DataFrame:
+    """Take new delivered files into the flight table at `store`, and publish its summaries together.
+
+    Returns one row for each published summary, with the latest delivery that it covers. Readers
+    (`published_summary`) see the summaries of one state of the table: the new ones once all are
+    stored, and until then the last published ones. Without new files nothing changes.
+    """
+    spark = feed.sparkSession
+    table = deliveries.take_in_deliveries(feed, store)
+    published = deliveries.Commits(spark, f"{store}/published")
+    number, content = published.latest()
+    if content.get("table") != table:
+        flights = deliveries.current_flights(spark, store).select(*FLIGHT_NAMES)
+        rows = dashboard_refresh(flights, f"{store}/summaries", str(table)).collect()
+        until = deliveries.delivered_lines(spark, store).where("reject_reason IS NULL").agg(F.max("delivered_at")).first()[0]
+        content = {"table": table, "data_until": until and until.isoformat(), "summaries": [list(r) for r in rows]}
+        published.add(number + 1, content)
+    until = F.lit(content["data_until"]).cast(feed.schema["delivered_at"].dataType)
+    return spark.createDataFrame([tuple(r) for r in content["summaries"]], REFRESH_SCHEMA).withColumn("data_until", until)
+
+
+def published_summary(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A summary as last published by `publish_deliveries`."""
+    _, content = deliveries.Commits(spark, f"{store}/published").latest()
+    return stored_summary_read(spark, f"{store}/summaries", str(content["table"]), name)

@@ -24,7 +24,7 @@ from skylag.operators import (
 )
 from skylag.plans import dashboard
 from skylag.session import input_fingerprint, job_dir, stored_result
-from skylag.sources import feed
+from skylag.sources import deliveries, feed
 from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
 from skylag.sources.flights import (
     flight_count,
@@ -287,6 +287,13 @@ def feed_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_feed(spark, table_path(base_dir, "flight_feed"))
 
 
+def delivered_store(spark: SparkSession, base_dir: str) -> str:
+    """The stored table of delivered flights, after taking in the files that it does not have yet."""
+    store = job_dir(spark, "delivered_flights", base_dir)
+    deliveries.take_in_deliveries(feed_of(spark, base_dir), store)
+    return store
+
+
 def flight_feed_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all delivered files into the stored tables and return the typed one."""
     store = job_dir(spark, "flight_feed_load", base_dir)
@@ -303,8 +310,18 @@ def feed_quarantine_summary_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def flight_feed_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all delivered files into the stored current flight table and return it."""
-    return feed.merge_deliveries(feed.valid_lines(feed_of(spark, base_dir)), job_dir(spark, "flight_feed_upsert", base_dir))
+    """Take new delivered files into the stored flight table and return the current version of each record."""
+    return deliveries.current_flights(spark, delivered_store(spark, base_dir))
+
+
+def feed_delivery_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take new delivered files into the stored flight table and return what each delivery brought."""
+    return deliveries.delivery_counts(spark, delivered_store(spark, base_dir))
+
+
+def delivery_to_dashboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take new delivered files into their stored flight table and publish the dashboard's summaries of it."""
+    return dashboard.publish_deliveries(feed_of(spark, base_dir), job_dir(spark, "delivered_flights", base_dir))
 
 
 def feed_correction_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,9 +333,8 @@ def monthly_figure_revisions_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def flight_record_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The states of all delivered records, stored anew from all deliveries."""
-    history = feed.flight_record_history(feed_of(spark, base_dir))
-    return stored_result(history, job_dir(spark, "flight_record_history", base_dir))
+    """Take new delivered files into the stored flight table and return every state of its records."""
+    return deliveries.record_history(spark, delivered_store(spark, base_dir))
 
 
 # Approximate summaries and the route network.

@@ -85,6 +85,19 @@ class Files:
         p, fs = self._path(path)
         return bool(fs.delete(p, True))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears with all of its text; an error if there is one already."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        staged = f"{path}-{uuid.uuid4().hex}.tmp"
+        p, fs = self._path(staged)
+        out = fs.create(p, False)
+        out.write(text.encode("utf-8"))
+        out.close()
+        if not self.rename(staged, path):
+            self.delete(staged)
+            raise FileExistsError(path)
+
     def state(self, path: str) -> tuple[int, int]:
         """Total size of what is under `path`, and when `path` itself was last modified."""
         p, fs = self._path(path)

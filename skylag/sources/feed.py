@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.session import Files
 from skylag.functions.measures import LATE_MINUTES, strip_ws
 from skylag.schema import FLIGHT_COLUMNS, FLIGHT_NAMES
 
@@ -42,8 +41,6 @@ CHECK_ORDER = ["Ano", "Mes", "DiaSemana", "HorarioBloqueado", *DECIMAL_COLUMNS,
 VALUE_RANGES = {"Mes": (1, 12), "DiaSemana": (1, 7)}
 
 FEED_KEYS = ["record_id", "batch_id", "delivered_at"]
-# Tasks that may share the writing of one part of the current table; small ones are joined at run time.
-TASKS_PER_PART = 64
 
 
 def clean_text(c: Column) -> Column:
@@ -154,27 +151,6 @@ def loaded_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return rejected.select(*FEED_KEYS, F.col("file_name").cast("string"), F.col("reject_reason").alias("reason"))
 
 
-def merge_deliveries(valid: DataFrame, store: str, parts: int = 16) -> DataFrame:
-    """Merge valid lines into the stored current flight table and return that table.
-
-    The table is dealt into `parts` by record, and a merge rewrites the parts that its records
-    fall in. The latest delivery of a record wins, so merges in any order, repeated or resumed
-    after a stop lead to the same table. One merge at a time may run on a store.
-    """
-    spark = valid.sparkSession
-    part = F.pmod(F.xxhash64("record_id"), F.lit(parts)).cast("int")
-    versions = latest_versions(valid).withColumn("part", part)
-    if Files(spark).exists(store):
-        touched = versions.select("part").distinct()
-        stored = spark.read.parquet(store).join(F.broadcast(touched), "part", "left_semi")
-        versions = latest_versions(versions.drop("part").unionByName(stored.drop("part"))).withColumn("part", part)
-    # The merged rows are complete in the shared folder before any part is replaced.
-    spread = F.pmod(F.xxhash64("record_id", F.lit("spread")), F.lit(TASKS_PER_PART))
-    merged = versions.repartition("part", spread).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(store)
-    return spark.read.schema(merged.schema).parquet(store).drop("part")
-
-
 def feed_quarantine_summary(feed: DataFrame) -> DataFrame:
     """Rejected lines per delivery day and failing column, with that day's line count.
 

@@ -6,7 +6,7 @@ import pytest
 
 from skylag.operators import airports, carriers, quality, requests, routes, seasonality
 from skylag.plans import jobs
-from skylag.sources import feed
+from skylag.sources import deliveries, feed
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -61,6 +61,7 @@ CASES = [
     (jobs.flight_feed_load_job, feed.FLIGHT_FEED_LOAD_SQL),
     (jobs.flight_feed_quarantine_job, feed.FLIGHT_FEED_QUARANTINE_SQL),
     (jobs.flight_feed_upsert_job, feed.FLIGHT_FEED_UPSERT_SQL),
+    (jobs.feed_delivery_merge_job, deliveries.DELIVERY_COUNTS_SQL),
     (jobs.feed_correction_audit_job, feed.FEED_CORRECTION_AUDIT_SQL),
     (jobs.carrier_adjusted_late_rates_job, carriers.CARRIER_ADJUSTED_LATE_RATES_SQL),
     (jobs.unanswered_request_connections_job, requests.UNANSWERED_REQUEST_CONNECTIONS_SQL),
@@ -70,7 +71,7 @@ CASES = [
 # Results without an order of their own.
 UNORDERED = {
     jobs.carrier_delay_recovery_by_block_job, jobs.airport_hour_congestion_job,
-    jobs.flight_feed_load_job, jobs.flight_feed_upsert_job, jobs.carrier_adjusted_late_rates_job,
+    jobs.flight_feed_load_job, jobs.flight_feed_upsert_job, jobs.feed_delivery_merge_job, jobs.carrier_adjusted_late_rates_job,
     jobs.unanswered_request_connections_job, jobs.monthly_figure_revisions_job, jobs.flight_record_history_job,
 }
 

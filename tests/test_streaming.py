@@ -118,17 +118,6 @@ def test_batch_load_replaces_whole_files(spark, sf0001, scratch_dir):
     assert feed.loaded_quarantine(spark, store).count()
 
 
-def test_merges_in_any_order_give_one_table(spark, sf0001, scratch_dir):
-    raw = load_feed(spark, table_path(sf0001, "flight_feed"))
-    valid = feed.valid_lines(raw).checkpoint()
-    early, late = valid.where("batch_id % 2 = 0"), valid.where("batch_id % 2 = 1")
-    want = sorted(_rows(feed.latest_versions(valid)))
-    for name, order in (("a", (early, late, early)), ("b", (late, early))):
-        for delivery in order:
-            current = feed.merge_deliveries(delivery, os.path.join(scratch_dir, name), parts=3)
-        assert sorted(_rows(current)) == want
-
-
 def test_late_records_take_any_year(spark, sf0001, scratch_dir):
     raw = load_feed(spark, table_path(sf0001, "flight_feed"))
     # A made-up line: valid, but with a year that no date can hold.
