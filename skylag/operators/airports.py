@@ -351,3 +351,45 @@ SELECT s.origin, dep_block, s.n AS departures, s.late / s.n AS dep_late_rate, a.
 FROM slot s JOIN airport a USING (origin)
 ORDER BY s.origin, dep_block
 """
+
+
+def airport_dimension(flights: DataFrame) -> DataFrame:
+    """One entry for each airport code, with its present city name.
+
+    The city is the text on most departures of the latest year that has any, the smallest of equally
+    frequent ones. Renamed and differently typed cities so fall together under one entry.
+    """
+    texts = (
+        flights.select(F.explode(F.array(
+            F.struct(F.col("origin").alias("airport"), F.col("origin_city").alias("text"), "flight_year"),
+            F.struct(F.col("dest").alias("airport"), F.lit(None).alias("text"), "flight_year"),
+        )).alias("end"))
+        .select("end.*")
+        .where("airport IS NOT NULL")
+        .groupBy("airport", "text", "flight_year").agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Latest year first, then most flights, then the smallest text.
+    order = F.when(F.col("text").isNotNull(), F.struct((-F.col("flight_year")).alias("year"), (-F.col("n")).alias("n"), "text"))
+    return (
+        texts.groupBy("airport")
+        .agg(
+            F.min(order)["text"].alias("city"),
+            F.count_distinct("text").alias("city_texts"),
+            F.min("flight_year").alias("first_year"),
+            F.max("flight_year").alias("last_year"),
+        )
+        .select("airport", "city", airport_label(F.col("airport"), F.col("city")).alias("label"), "city_texts", "first_year", "last_year")
+    )
+
+
+AIRPORT_DIMENSION_SQL = """
+WITH e AS (SELECT origin AS airport, origin_city AS text, flight_year FROM flights
+           UNION ALL SELECT dest, NULL, flight_year FROM flights),
+c AS (SELECT airport, text, row_number() OVER (PARTITION BY airport ORDER BY flight_year DESC, count(*) DESC, text) AS place
+      FROM e WHERE text IS NOT NULL GROUP BY airport, text, flight_year)
+SELECT e.airport, any_value(c.text) AS city,
+       CASE WHEN any_value(c.text) IS NULL THEN e.airport ELSE e.airport || ' - ' || any_value(c.text) END AS label,
+       count(DISTINCT e.text) AS city_texts, min(e.flight_year) AS first_year, max(e.flight_year) AS last_year
+FROM e LEFT JOIN c ON c.airport = e.airport AND c.place = 1
+WHERE e.airport IS NOT NULL GROUP BY e.airport
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylag.operators import (
     airports,
     carriers,
+    cube,
     models,
     network,
     quality,
@@ -21,10 +22,11 @@ from skylag.operators import (
     routes,
     seasonality,
     sketches,
+    suggestions,
 )
 from skylag.plans import dashboard
 from skylag.session import input_fingerprint, job_dir, stored_result
-from skylag.sources import deliveries, feed
+from skylag.sources import deliveries, feed, route_store
 from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
 from skylag.sources.flights import (
     flight_count,
@@ -216,13 +218,33 @@ def airport_hour_congestion_job(spark: SparkSession, base_dir: str) -> DataFrame
     return airports.airport_hour_congestion(flights_of(spark, base_dir))
 
 
+# Route of the route-statistics example job.
+EXAMPLE_ROUTE = ("CQA", "GYF")
+
+
 def route_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Statistics of the busiest route, as a user picking it would see them."""
+    return routes.route_stats(flights_of(spark, base_dir), *EXAMPLE_ROUTE)
+
+
+def flights_by_route_store_job(spark: SparkSession, base_dir: str, origin: str | None = None, dest: str | None = None) -> DataFrame:
+    """All flights of one route, the busiest by default, from the flight table stored by route."""
     flights = flights_of(spark, base_dir)
-    top = routes.busiest_routes(flights, k=1).first()
-    if top is None:
-        return routes.route_stats(flights, "-", "-")
-    return routes.route_stats(flights, top["origin"], top["dest"])
+    path = f"{job_dir(spark, 'flights_by_route', base_dir, snapshot_of=table_path(base_dir, 'flights'))}/flights"
+    stored = route_store.flights_by_route(flights, path)
+    if origin is None or dest is None:
+        top = routes.busiest_routes(stored, k=1).first()
+        origin, dest = (top["origin"], top["dest"]) if top else ("-", "-")
+    return route_store.flights_of_route(stored, origin, dest)
+
+
+def summary_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "summary_cube", base_dir, snapshot_of=table_path(base_dir, "flights"))
+    return cube.stored_cube(flights_of(spark, base_dir), f"{store}/cube")
+
+
+def airport_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airport table, stored for other jobs to join."""
+    return stored_result(airports.airport_dimension(flights_of(spark, base_dir)), job_dir(spark, "airport_dimension", base_dir))
 
 
 def column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,6 +294,10 @@ def airport_search_answers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.airport_search_answers(searches_of(spark, base_dir), flights_of(spark, base_dir))
 
 
+def misspelled_airport_searches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return suggestions.misspelled_airport_searches(searches_of(spark, base_dir), flights_of(spark, base_dir))
+
+
 def session_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.session_activity(searches_of(spark, base_dir), requests_of(spark, base_dir))
 

@@ -10,6 +10,7 @@ position column taken after the summary's own sort.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +53,14 @@ def read_summary(
     stored_schema = T.StructType(list(schema.fields) + [T.StructField(POSITION, T.LongType(), False)])
     df = spark.read.format(fmt).schema(stored_schema).load(summary_path(root, name))
     return df.orderBy(POSITION).select(*schema.fieldNames())
+
+
+def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: str) -> DataFrame:
+    """The table at `path`, built and stored first if it isn't there; it appears whole or not at all."""
+    files = Files(spark)
+    if not files.exists(f"{path}/_SUCCESS"):
+        staging = f"{path}-{uuid.uuid4().hex}.tmp"
+        build().write.partitionBy(partition_by).parquet(staging)
+        if not files.rename(staging, path):
+            raise RuntimeError(f"could not move {path} into place")
+    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skylag.operators import airports, carriers, quality, requests, routes, seasonality
+from skylag.operators import airports, carriers, cube, quality, requests, routes, seasonality
 from skylag.plans import jobs
 from skylag.sources import deliveries, feed
 from tests.compare import assert_same, duck
@@ -61,6 +61,8 @@ CASES = [
     (jobs.flight_feed_load_job, feed.FLIGHT_FEED_LOAD_SQL),
     (jobs.flight_feed_quarantine_job, feed.FLIGHT_FEED_QUARANTINE_SQL),
     (jobs.flight_feed_upsert_job, feed.FLIGHT_FEED_UPSERT_SQL),
+    (jobs.summary_cube_job, cube.SUMMARY_CUBE_SQL),
+    (jobs.airport_dimension_job, airports.AIRPORT_DIMENSION_SQL),
     (jobs.feed_delivery_merge_job, deliveries.DELIVERY_COUNTS_SQL),
     (jobs.feed_correction_audit_job, feed.FEED_CORRECTION_AUDIT_SQL),
     (jobs.carrier_adjusted_late_rates_job, carriers.CARRIER_ADJUSTED_LATE_RATES_SQL),
@@ -73,6 +75,7 @@ UNORDERED = {
     jobs.carrier_delay_recovery_by_block_job, jobs.airport_hour_congestion_job,
     jobs.flight_feed_load_job, jobs.flight_feed_upsert_job, jobs.feed_delivery_merge_job, jobs.carrier_adjusted_late_rates_job,
     jobs.unanswered_request_connections_job, jobs.monthly_figure_revisions_job, jobs.flight_record_history_job,
+    jobs.summary_cube_job, jobs.airport_dimension_job,
 }
 
 
