@@ -39,6 +39,23 @@ def test_later_windows_are_cut(docs_of):
     assert want[9] == ("Today.\nEnjoy.\n", 12) and not want[10][1]
 
 
+def test_columns_of_any_name_stay(docs_of):
+    text = made_up(1, 60)
+    docs = docs_of([(1, text), (2, text), (3, None)]).selectExpr("doc_id", "text", "source AS ranges", "doc_id AS lines", "source AS doc", "doc_id AS text_hash", "7 AS removed_lines")
+    found = line_dedup.remove_repeated_lines(docs)
+    assert found.columns == ["doc_id", "text", "ranges", "lines", "doc", "text_hash", "removed_lines"]
+    assert sorted((r["doc_id"], r["text"], r["ranges"], r["lines"], r["doc"], r["text_hash"]) for r in found.collect()) == [
+        (1, text, "x", 1, "x", 1), (2, "", "x", 2, "x", 2), (3, None, "x", 3, "x", 3)]
+
+
+def test_common_windows_are_found_too(docs_of, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_COMMON", 20)  # of 20 windows, those that occur more than once count as common
+    text = made_up(1, 60)
+    rows = [(i, text) for i in range(9)] + [(20 + i, made_up(20 + i % 3, 60)) for i in range(6)]
+    found = {r["doc_id"]: r["removed_lines"] > 0 for r in line_dedup.remove_repeated_lines(docs_of(rows)).collect()}
+    assert found == {i: i not in (0, 20, 21, 22) for i, _ in rows}
+
+
 @pytest.mark.parametrize("compared", [256, 1])
 def test_groups_match_all_pairs(docs_of, compared):
     base = made_up(5, 400).split(" ")
