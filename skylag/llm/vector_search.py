@@ -16,8 +16,8 @@ from skylag.llm.storage import stored
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 4_096
 LEAF_ROWS = 128
-#: Room for a row's number below its score, to settle ties.
-ROW_BITS = 20
+#: Below any score.
+NONE = -(1 << 63)
 
 
 class KdTree:
@@ -39,14 +39,16 @@ class KdTree:
             parts = halves
         self.leaves = [np.sort(p) for p in parts]
 
-    def search(self, queries: np.ndarray, own: np.ndarray, k: int, least: np.ndarray) -> np.ndarray:
-        """The k best rows of each query as score * 2**ROW_BITS + preference, -1 * 2**62 for none.
+    def search(self, queries: np.ndarray, own: np.ndarray, names: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(scores, rows) of the k best rows of each query; where there are fewer, rows are past the last one.
 
-        own: the query's own row or -1. least: a score that the query's k-th best is known to
-        reach. Boxes whose bound stays below it are left with all that is in them.
+        own: the query's name, or -1. names: those of the rows; a query finds no row of its own
+        name. least: a score that the query's k-th best is known to reach. Boxes whose bound stays
+        below it are left with all that is in them.
         """
-        top = np.full((len(queries), k), -(1 << 62), np.int64)
-        floor = np.where(least > -(1 << 40), least.astype(np.int64) << ROW_BITS, -(1 << 62))
+        many, kind = len(self.vectors), self.vectors.dtype
+        none = -np.inf if kind.kind == "f" else NONE
+        score, row = np.full((len(queries), k), none, kind), np.full((len(queries), k), many)
         up, down = np.maximum(queries, 0), np.minimum(queries, 0)
         open_boxes = np.array([0])
         for level, (low, high) in enumerate(self.levels):
@@ -56,25 +58,26 @@ class KdTree:
             needed = (bounds >= least[:, None]).any(axis=0)
             open_boxes, bounds = open_boxes[needed], bounds[:, needed]
         if not len(open_boxes):
-            return top
-        first = np.array([self.leaves[b][0] for b in open_boxes])
-        best = (bounds.astype(np.int64) << ROW_BITS) + ((1 << ROW_BITS) - 1 - first)
-        order = np.argsort(-best, axis=1, kind="stable")
+            return score, row
+        first = np.broadcast_to([self.leaves[b][0] for b in open_boxes], bounds.shape)
+        order = np.lexsort((first, -bounds))
         rank = np.empty_like(order)
         np.put_along_axis(rank, order, np.arange(order.shape[1])[None, :], axis=1)
         # Each query's most promising leaf first, then groups of the next ones, four times as many each.
         done, upto = 0, 1
         while done < order.shape[1]:
-            limit = np.maximum(floor, top[:, -1])
-            due = (rank >= done) & (rank < upto) & (best > limit[:, None])
+            better = (bounds > score[:, -1:]) | (bounds == score[:, -1:]) & (first < row[:, -1:])
+            due = (rank >= done) & (rank < upto) & better & (bounds >= least[:, None])
             for leaf in np.flatnonzero(due.any(axis=0)):
                 who, rows = np.flatnonzero(due[:, leaf]), self.leaves[open_boxes[leaf]]
-                found = ((queries[who] @ self.vectors[rows].T).astype(np.int64) << ROW_BITS) + ((1 << ROW_BITS) - 1 - rows)
-                found[own[who][:, None] == rows] = -(1 << 62)
-                both = np.concatenate([top[who], found], axis=1)
-                top[who] = -np.sort(-np.partition(both, -k, axis=1)[:, -k:], axis=1)
+                found, place = queries[who] @ self.vectors[rows].T, np.broadcast_to(rows, (len(who), len(rows)))
+                same = own[who][:, None] == names[rows]
+                scores = np.concatenate([score[who], np.where(same, none, found)], axis=1)
+                places = np.concatenate([row[who], np.where(same, many, place)], axis=1)
+                best = np.lexsort((places, -scores if kind.kind == "f" else ~scores))[:, :k]
+                score[who], row[who] = np.take_along_axis(scores, best, axis=1), np.take_along_axis(places, best, axis=1)
             done, upto = upto, 4 * upto
-        return top
+        return score, row
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -83,6 +86,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_col: st
     Components count as floor(scale * x). Returns query_id, rank, vec_id and score; ties go to
     the smaller id. Rows with the query's own id are no candidates. Vectors that are null or hold
     a null or non-finite component take no part; a shorter vector counts as filled up with zeros.
+    Scores are exact as long as they fit 64 bits.
 
     Vectors are dealt to shards and queries to blocks, and each pair of them is one task. Every
     block visits one shard first; the k-th score found there bounds the search in all others.
@@ -101,7 +105,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_col: st
     result = T.StructType([T.StructField("query_id", id_type), T.StructField("vec_id", id_type), T.StructField("score", T.LongType())])
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
-        out, lists = np.zeros((len(column), width or 1)), column.combine_chunks()
+        out, lists = np.zeros((len(column), width or 1), np.int64), column.combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
         values = lists.flatten().to_numpy()
         out[np.repeat(np.arange(len(out)), sizes), np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = values
@@ -112,15 +116,17 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_col: st
         if not asked.num_rows or not held.num_rows:
             return empty
         held = held.sort_by("vec_id")
-        names, wanted = held.column("vec_id").to_pylist(), asked.column("vec_id").to_pylist()
-        place = {name: at for at, name in enumerate(names)}
-        own = np.array([place.get(name, -1) for name in wanted])
-        least = asked.column("least").to_numpy().astype(float)
-        top = KdTree(matrix(held.column("v"))).search(matrix(asked.column("v")), own, k, least)
-        query, at = np.nonzero(top > -(1 << 61))
-        found = top[query, at]
-        row = (1 << ROW_BITS) - 1 - (found & (1 << ROW_BITS) - 1)
-        return pa.table([asked.column("vec_id").take(pa.array(query)), held.column("vec_id").take(pa.array(row)), pa.array(found >> ROW_BITS)], names=result.names)
+        known: dict = {}
+        names = np.array([known.setdefault(name, len(known)) for name in held.column("vec_id").to_pylist()])
+        own = np.array([known.get(name, -1) for name in asked.column("vec_id").to_pylist()])
+        queries, rows = matrix(asked.column("v")), matrix(held.column("v"))
+        # Floats multiply much faster, and are exact up to 2**53.
+        if len(rows[0]) * float(np.abs(queries).max()) * float(np.abs(rows).max()) < 2**53:
+            queries, rows = queries.astype(float), rows.astype(float)
+        score, row = KdTree(rows).search(queries, own, names, k, asked.column("least").to_numpy())
+        query, at = np.nonzero(row < len(rows))
+        columns = [asked.column("vec_id").take(pa.array(query)), held.column("vec_id").take(pa.array(row[query, at])), pa.array(score[query, at].astype(np.int64))]
+        return pa.table(columns, names=result.names)
 
     def visit(asked: DataFrame, chosen: str) -> DataFrame:
         """Search, for each block, the shards that fulfil the condition `chosen`."""
@@ -131,7 +137,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_col: st
         return sent.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInArrow(search, result)
 
     queries = stored(rows.where("is_query").select("vec_id", "v", block.alias("block")), "vector_queries")
-    none = F.lit(-(1 << 50)).cast("long")
+    none = F.lit(NONE).cast("long")
     found = visit(queries.withColumn("least", none), f"shard = block % {shards}")
     if shards > 1:
         found = stored(found, "first_shard_scores")

@@ -29,6 +29,23 @@ def test_top_k_matches_brute_force(spark, monkeypatch, shard_rows):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("size", [3000.0, 2.0**20])
+def test_large_scores_and_repeated_ids(spark, size):
+    draw = np.random.default_rng(2)
+    rows = [(i % 180, draw.uniform(-size, size, 64).tolist()) for i in range(300)]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 170).collect()
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in rows]
+    (query,) = (v for i, v in whole if i == 170)
+    scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in whole if i != 170)[:5]
+    assert sorted(map(tuple, found)) == [(170, rank + 1, i, -s) for rank, (s, i) in enumerate(scored)]
+    own = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 3).collect()
+    assert own and all(r["vec_id"] != 3 for r in own)
+
+
+def test_no_vectors(spark):
+    assert vector_search.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     draw, day = random.Random(4), lambda n: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=n)
     entries = ["a.com", "x.a.com/p", "b.org/p/q/", "c.net", "com"]
