@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.functions.measures import arr_late
+
 # PageRank damping: the chance that the random surfer follows a route.
 DAMPING = 0.85
 # Stop PageRank once a round moves the scores (L1) by less than this over N;
@@ -221,3 +223,60 @@ WHERE a.origin <> b.dest AND a.dest <> a.origin AND a.dest <> b.dest
 GROUP BY a.origin, b.dest
 ORDER BY a.origin, b.dest
 """
+
+
+def route_chances(flights: DataFrame) -> DataFrame:
+    """How probably a flight of each route runs neither late, cancelled nor diverted.
+
+    One good and one bad flight are added to each route's history, so a thin one proves little.
+    """
+    bad = F.coalesce(F.col("cancelled"), F.lit(False)) | F.coalesce(F.col("diverted"), F.lit(False)) | (arr_late() == 1)
+    return (
+        flights.where("origin IS NOT NULL AND dest IS NOT NULL").groupBy("origin", "dest")
+        .agg(((F.count_if(~bad) + 1) / (F.count(F.lit(1)) + 2)).alias("chance"))
+    )
+
+
+def most_reliable_itineraries(flights: DataFrame) -> DataFrame:
+    """For each pair of airports, the itinerary of up to three flights that most probably runs well.
+
+    An itinerary's chance is the product of its routes' chances; timetables are not considered. The
+    best way to a place goes on from the best way to the stop before it, so each further leg joins the
+    best itineraries so far with the routes: pairs of airports, never flights or whole paths.
+    """
+    routes = route_chances(flights).where("origin <> dest").checkpoint()
+    last = routes.select(F.col("origin").alias("via"), F.col("dest").alias("to"), F.col("chance").alias("last"))
+
+    def with_leg(found: DataFrame, vias: list[Column]) -> DataFrame:
+        longer = found.join(last, found["dest"] == last["via"]).where(F.col("origin") != F.col("to"))
+        way = F.struct((F.col("chance") * F.col("last")).alias("chance"), *vias)
+        return longer.groupBy("origin", F.col("to").alias("dest")).agg(F.max(way).alias("way")).select("origin", "dest", "way.*")
+
+    none = F.lit(None).cast("string")
+    two = with_leg(routes, [F.col("via").alias("first_via"), none.alias("second_via")]).checkpoint()
+    three = with_leg(two, [F.col("first_via"), F.col("via").alias("second_via")])
+    one = routes.select("origin", "dest", "chance", none.alias("first_via"), none.alias("second_via"))
+    ways = [df.withColumn("legs", F.lit(n)) for n, df in ((1, one), (2, two), (3, three))]
+    every = ways[0].unionByName(ways[1]).unionByName(ways[2])
+    # Of equal chances, the itinerary with fewer legs.
+    best = F.max(F.struct("chance", (-F.col("legs")).alias("fewest"), "first_via", "second_via")).alias("best")
+    direct = F.max(F.when(F.col("legs") == 1, F.col("chance"))).alias("direct_chance")
+    return every.groupBy("origin", "dest").agg(best, direct).select(
+        "origin", "dest", "best.chance", (-F.col("best.fewest")).alias("legs"), "best.first_via", "best.second_via", "direct_chance"
+    )
+
+
+#: The chances alone: among equally good itineraries, any may be named.
+ITINERARY_CHANCES_SQL = """
+WITH r AS (
+  SELECT origin, dest, (count(*) FILTER (NOT (coalesce(cancelled, false) OR coalesce(diverted, false) OR coalesce(arr_delay >= 15, false))) + 1) / (count(*) + 2) AS chance
+  FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY 1, 2
+), w AS (
+  SELECT origin, dest, chance FROM r
+  UNION ALL SELECT a.origin, b.dest, max(a.chance * b.chance) FROM r a JOIN r b ON a.dest = b.origin GROUP BY 1, 2
+  UNION ALL SELECT a.origin, c.dest, max(a.chance * b.chance * c.chance) FROM r a JOIN r b ON a.dest = b.origin JOIN r c ON b.dest = c.origin GROUP BY 1, 2
+)
+SELECT w.origin, w.dest, max(w.chance) AS chance, any_value(r.chance) AS direct_chance
+FROM w LEFT JOIN r ON r.origin = w.origin AND r.dest = w.dest
+WHERE w.origin <> w.dest GROUP BY 1, 2
+"""

@@ -394,6 +394,10 @@ def two_leg_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.two_leg_connections(flights_of(spark, base_dir))
 
 
+def most_reliable_itineraries_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.most_reliable_itineraries(flights_of(spark, base_dir))
+
+
 # Stored dashboard summaries.
 
 
