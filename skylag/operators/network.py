@@ -244,26 +244,36 @@ def most_reliable_itineraries(flights: DataFrame) -> DataFrame:
     best way to a place goes on from the best way to the stop before it, so each further leg joins the
     best itineraries so far with the routes: pairs of airports, never flights or whole paths.
     """
-    routes = route_chances(flights).where("origin <> dest").checkpoint()
+    named = route_chances(flights).where("origin <> dest").checkpoint()
+    # Numbers of airports in place of codes: sums of numbers are kept in hash tables, texts would be sorted.
+    codes = named.select(F.explode(F.array("origin", "dest")).alias("code")).distinct()
+    codes = codes.withColumn("id", F.row_number().over(Window.orderBy("code")).cast("long")).checkpoint()
+
+    def numbered(df: DataFrame, column: str) -> DataFrame:
+        return df.join(codes.withColumnRenamed("code", column), column).drop(column).withColumnRenamed("id", column)
+
+    routes = numbered(numbered(named, "origin"), "dest").checkpoint()
     last = routes.select(F.col("origin").alias("via"), F.col("dest").alias("to"), F.col("chance").alias("last"))
 
-    def with_leg(found: DataFrame, vias: list[Column]) -> DataFrame:
+    def with_leg(found: DataFrame) -> DataFrame:
+        """The best itineraries with a leg more; `vias` holds the stops, the last one in its lower half."""
         longer = found.join(last, found["dest"] == last["via"]).where(F.col("origin") != F.col("to"))
-        way = F.struct((F.col("chance") * F.col("last")).alias("chance"), *vias)
-        return longer.groupBy("origin", F.col("to").alias("dest")).agg(F.max(way).alias("way")).select("origin", "dest", "way.*")
-
-    none = F.lit(None).cast("string")
-    two = with_leg(routes, [F.col("via").alias("first_via"), none.alias("second_via")]).checkpoint()
-    three = with_leg(two, [F.col("first_via"), F.col("via").alias("second_via")])
-    one = routes.select("origin", "dest", "chance", none.alias("first_via"), none.alias("second_via"))
-    ways = [df.withColumn("legs", F.lit(n)) for n, df in ((1, one), (2, two), (3, three))]
-    every = ways[0].unionByName(ways[1]).unionByName(ways[2])
-    # Of equal chances, the itinerary with fewer legs.
-    best = F.max(F.struct("chance", (-F.col("legs")).alias("fewest"), "first_via", "second_via")).alias("best")
-    direct = F.max(F.when(F.col("legs") == 1, F.col("chance"))).alias("direct_chance")
-    return every.groupBy("origin", "dest").agg(best, direct).select(
-        "origin", "dest", "best.chance", (-F.col("best.fewest")).alias("legs"), "best.first_via", "best.second_via", "direct_chance"
-    )
+        longer = longer.select("origin", F.col("to").alias("dest"), (F.col("chance") * F.col("last")).alias("chance"), (F.shiftleft("vias", 32) + F.col("via")).alias("vias"))
+        return longer.groupBy("origin", "dest").agg(F.max("chance").alias("chance"), F.max_by("vias", "chance").alias("vias"))
+
+    one = routes.withColumn("vias", F.lit(0).cast("long"))
+    two = with_leg(one).checkpoint()
+    every = one.withColumn("direct", F.col("chance"))
+    for found in (two, with_leg(two)):
+        every = every.unionByName(found.withColumn("direct", F.lit(None).cast("double")))
+    best = every.groupBy("origin", "dest").agg(F.max("chance").alias("chance"), F.max_by("vias", "chance").alias("vias"), F.max("direct").alias("direct_chance"))
+
+    upper, lower = F.shiftright("vias", 32), F.col("vias").bitwiseAND((1 << 32) - 1)
+    best = best.withColumns({"first": F.when(upper > 0, upper).otherwise(lower), "second": F.when(upper > 0, lower).otherwise(0)})
+    for column, number in (("origin_code", "origin"), ("dest_code", "dest"), ("first_via", "first"), ("second_via", "second")):
+        best = best.join(codes.select(F.col("code").alias(column), F.col("id").alias(number)), number, "left")
+    legs = F.lit(1) + (F.col("first") > 0).cast("int") + (F.col("second") > 0).cast("int")
+    return best.select(F.col("origin_code").alias("origin"), F.col("dest_code").alias("dest"), "chance", legs.alias("legs"), "first_via", "second_via", "direct_chance")
 
 
 #: The chances alone: among equally good itineraries, any may be named.

@@ -25,7 +25,7 @@ from skylag.sources.feed import FEED_KEYS, parse_feed, parsed_feed_sql
 #: Parts of a new table; a table keeps the number it began with.
 PARTS = 64
 #: Tasks that may share the writing of one part; small ones are joined at run time.
-TASKS_PER_PART = 64
+TASKS_PER_PART = 4
 #: What a version is to its record: its first, one with other values than the version before, one
 #: with the same values, or a further line of a version. A rejected line is none of these.
 NEW, CORRECTED, UNCHANGED, REPEATED = "new", "corrected", "unchanged", "repeated"
