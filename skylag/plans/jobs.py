@@ -15,19 +15,21 @@ from skylag.operators import (
     airports,
     carriers,
     cube,
+    disruptions,
     models,
     network,
     quality,
     requests,
     routes,
     seasonality,
+    shifts,
     sketches,
     suggestions,
 )
 from skylag.plans import dashboard
 from skylag.session import input_fingerprint, job_dir, stored_result
-from skylag.sources import deliveries, feed, route_store
-from skylag.streaming import dashboard_logs, feed_ingest, feed_reports
+from skylag.sources import delay_summaries, deliveries, feed, route_store
+from skylag.streaming import conversions, dashboard_logs, feed_ingest, feed_reports
 from skylag.sources.flights import (
     flight_count,
     load_airport_searches,
@@ -218,6 +220,21 @@ def airport_hour_congestion_job(spark: SparkSession, base_dir: str) -> DataFrame
     return airports.airport_hour_congestion(flights_of(spark, base_dir))
 
 
+def disruption_patterns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.disruption_patterns(flights_of(spark, base_dir))
+
+
+def late_rate_change_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shifts.late_rate_change_points(flights_of(spark, base_dir))
+
+
+def delay_percentiles_by_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the stored monthly delay summaries up to date, and answer all twelve-month periods from them."""
+    store = job_dir(spark, "monthly_delays", base_dir)
+    delay_summaries.store_monthly_delays(flights_of(spark, base_dir), store)
+    return delay_summaries.delay_percentiles_by_period(spark, store)
+
+
 # Route of the route-statistics example job.
 EXAMPLE_ROUTE = ("CQA", "GYF")
 
@@ -486,3 +503,10 @@ def route_request_stream_answers_job(spark: SparkSession, base_dir: str) -> Data
 def search_activity_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     store = job_dir(spark, "search_activity_windows", base_dir)
     return dashboard_logs.search_activity_windows(spark, table_path(base_dir, "airport_searches"), store)
+
+
+def search_to_request_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = job_dir(spark, "search_to_request_conversion", base_dir)
+    return conversions.search_to_request_conversion(
+        spark, table_path(base_dir, "airport_searches"), table_path(base_dir, "route_requests"), store
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from skylag.operators import airports, carriers, cube, quality, requests, routes, seasonality
+from skylag.operators import airports, carriers, cube, disruptions, quality, requests, routes, seasonality
 from skylag.plans import jobs
 from skylag.sources import deliveries, feed
+from skylag.streaming import conversions
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -62,6 +63,8 @@ CASES = [
     (jobs.flight_feed_quarantine_job, feed.FLIGHT_FEED_QUARANTINE_SQL),
     (jobs.flight_feed_upsert_job, feed.FLIGHT_FEED_UPSERT_SQL),
     (jobs.summary_cube_job, cube.SUMMARY_CUBE_SQL),
+    (jobs.disruption_patterns_job, disruptions.DISRUPTION_PATTERNS_SQL),
+    (jobs.search_to_request_conversion_job, conversions.SEARCH_TO_REQUEST_CONVERSION_SQL),
     (jobs.airport_dimension_job, airports.AIRPORT_DIMENSION_SQL),
     (jobs.feed_delivery_merge_job, deliveries.DELIVERY_COUNTS_SQL),
     (jobs.feed_correction_audit_job, feed.FEED_CORRECTION_AUDIT_SQL),
@@ -75,7 +78,7 @@ UNORDERED = {
     jobs.carrier_delay_recovery_by_block_job, jobs.airport_hour_congestion_job,
     jobs.flight_feed_load_job, jobs.flight_feed_upsert_job, jobs.feed_delivery_merge_job, jobs.carrier_adjusted_late_rates_job,
     jobs.unanswered_request_connections_job, jobs.monthly_figure_revisions_job, jobs.flight_record_history_job,
-    jobs.summary_cube_job, jobs.airport_dimension_job,
+    jobs.summary_cube_job, jobs.airport_dimension_job, jobs.disruption_patterns_job, jobs.search_to_request_conversion_job,
 }
 
 

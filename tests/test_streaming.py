@@ -12,7 +12,7 @@ from skylag.operators import seasonality
 from skylag.plans import jobs
 from skylag.sources import feed
 from skylag.sources.flights import load_feed, table_path
-from skylag.streaming import common, dashboard_logs, feed_ingest, feed_reports
+from skylag.streaming import common, conversions, dashboard_logs, feed_ingest, feed_reports
 from tests.compare import assert_same, duck
 
 
@@ -125,3 +125,16 @@ def test_late_records_take_any_year(spark, sf0001, scratch_dir):
     line.withColumn("Ano", F.lit("99999999999")).withColumn("Mes", F.lit("5")).select(raw.columns).write.parquet(f"{scratch_dir}/inbox")
     (r,) = feed_reports.late_records_stream(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/store").collect()
     assert (r.flight_year, r.records, r.late_records) == (99999999999, 1, 0)
+
+
+def test_conversions_do_not_depend_on_the_order_of_arrival(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
+    searches, requests, store = (os.path.join(scratch_dir, name) for name in ("searches", "requests", "store"))
+    for at_once in ((2, 0), (0, 1), (1, 2)):
+        # Hours of one log arrive before or long after the same hours of the other; a restart follows.
+        for (table, at, inbox), part in zip((("airport_searches", "searched_at", searches), ("route_requests", "requested_at", requests)), at_once):
+            rows = spark.read.parquet(table_path(sf001, table))
+            rows.where(F.pmod(F.hour(at), F.lit(3)) == part).repartition(2).write.mode("append").parquet(inbox)
+        found = conversions.search_to_request_conversion(spark, searches, requests, store, max_files_per_trigger=1)
+    assert_same(found, duck(sf001), conversions.SEARCH_TO_REQUEST_CONVERSION_SQL, ordered=False)
+    assert 0 < found.where("request_id IS NULL").count() < found.count()
