@@ -140,14 +140,18 @@ class Scorer:
         return scores, found
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from at most `sample_texts` labelled texts of each class, drawn by a hash of their id."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from at most `sample_texts` labelled texts of each class, drawn by a hash of their id.
+
+    Drawn texts of more than `sample_chars` characters are left out, which bounds the sample's size on
+    the driver. Scoring has no such limit.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)").distinct()
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     drawn = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample_texts) for k in (0, 1)]
     # At most two samples of ids: small enough to send to every executor.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "id")
-    texts = texts.where(F.length("text") <= SAMPLE_CHARS).dropDuplicates(["id", "toxic"])
+    texts = texts.where(F.length("text") <= sample_chars).dropDuplicates(["id", "toxic"])
     rows = sorted((tuple(r) for r in texts.select("toxic", "text", F.xxhash64("id")).collect()), key=lambda r: (r[2], r[0]))
     weights = tuple(max(1.0, counts.get(k, 0) / sample_texts) for k in (0, 1))
     return ToxicityModel([r[1] for r in rows], [r[0] for r in rows], weights)

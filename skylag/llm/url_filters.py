@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Tasks that the captures under one frequent entry are dealt to; the list is copied for each.
+SPREAD = 32
 ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)(?::\d*)?([^?#\s]*)"
 
 
@@ -48,7 +50,10 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url
     """)
     asked = fetched.select("_url", "_time", host.alias("host"), path.alias("path")).select("_url", "_time", F.explode(F.array_distinct(keys)).alias("entry"))
     then = F.exists("intervals", lambda i: (i["since"] <= F.col("_time")) & (i["until"].isNull() | (F.col("_time") < i["until"])))
-    found = asked.join(intervals, "entry").where(then).groupBy("_url", "_time").agg(F.array_sort(F.collect_set("entry")).alias("entries"))
+    # Very many URLs share a domain such as "com", so each entry's look-ups are dealt to several tasks.
+    asked = asked.withColumn("_share", F.pmod(F.xxhash64("_url", "_time"), F.lit(SPREAD)).cast("int"))
+    shared = intervals.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    found = asked.join(shared, ["entry", "_share"]).where(then).groupBy("_url", "_time").agg(F.array_sort(F.collect_set("entry")).alias("entries"))
     same = (captures[url_col] == found["_url"]) & (captures[time_col] == found["_time"])
     entries = F.coalesce("entries", F.array().cast("array<string>"))
     return captures.join(found, same, "left").select(*(captures[c] for c in captures.columns), F.col("entries").isNotNull().alias("blocked"), entries.alias("entries"))
