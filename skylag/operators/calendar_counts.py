@@ -1,0 +1,49 @@
+"""Several small summaries from one pass over the flights.
+
+Flights are added up once by calendar, hour block and airline. The summaries below need no more than
+these sums, and give the same rows as the functions of the same names in `seasonality` and `carriers`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skylag.functions import measures as M
+
+#: name -> (the column it groups by, its figures, whether it covers completed flights only)
+SUMMARIES = {
+    "monthly_seasonality": ("flight_month", ["flights", "dep_late_rate", "avg_dep_delay_minutes", "cancel_rate", "dep_late_pct"], False),
+    "weekday_seasonality": ("day_of_week", ["flights", "dep_late_rate", "avg_dep_delay_minutes", "dep_late_pct"], False),
+    "departure_block_delays": ("dep_block", ["flights", "dep_late_rate", "avg_dep_delay_minutes", "dep_late_pct"], True),
+    "carrier_ranking": ("carrier", ["flights", "dep_late_rate", "cancel_rate", "dep_late_pct"], False),
+    "yearly_disruptions": ("flight_year", ["cancelled_flights", "diverted_flights"], False),
+}
+SUMS = ["flights", "late", "minutes", "with_minutes", "with_flag", "cancelled_flights", "diverted_flights"]
+
+
+def calendar_counts(flights: DataFrame) -> DataFrame:
+    """Sums over the flights of each calendar day type, hour block and airline, completed ones apart."""
+    completed = F.coalesce(M.completed(), F.lit(False)).alias("completed")
+    return flights.groupBy(*(by for by, _, _ in SUMMARIES.values()), completed).agg(
+        M.flights(),
+        F.sum(M.dep_late()).alias("late"),
+        F.sum("dep_delay_minutes").alias("minutes"),
+        F.count("dep_delay_minutes").alias("with_minutes"),
+        F.count("cancelled").alias("with_flag"),
+        M.count_true("cancelled", "cancelled_flights"),
+        M.count_true("diverted", "diverted_flights"),
+    )
+
+
+def summary_of_counts(counts: DataFrame, name: str) -> DataFrame:
+    """One of `SUMMARIES`, from the result of `calendar_counts`."""
+    by, figures, completed = SUMMARIES[name]
+    groups = (counts.where("completed") if completed else counts).groupBy(by).agg(*(F.sum(c).alias(c) for c in SUMS))
+    result = (
+        groups.withColumn("dep_late_rate", F.col("late") / F.col("flights"))
+        .withColumn("avg_dep_delay_minutes", F.try_divide("minutes", "with_minutes"))
+        .withColumn("cancel_rate", F.try_divide("cancelled_flights", "with_flag"))
+        .withColumn("dep_late_pct", M.pct("dep_late_rate"))
+    )
+    return result.orderBy(*([F.desc("flights")] if name == "carrier_ranking" else []), F.asc(by)).select(by, *figures)

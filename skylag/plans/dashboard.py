@@ -4,11 +4,12 @@ The dashboard then answers from the stored copies without touching the
 fact table. Summaries are grouped by the dashboard card that shows them;
 the refresh can be limited to one category. Summaries already stored
 for the same flights and parameters are kept, so a refresh stopped part-way resumes
-with the missing ones only. The summaries that need the flight table are
-independent column-pruned scans, submitted as concurrent Spark jobs; the
+with the missing ones only. Five summaries by calendar, hour block and airline
+come from one scan (`skylag.operators.calendar_counts`). The others that need the
+flight table are column-pruned scans of their own, submitted as concurrent Spark
+jobs, since airports and code-shares would make shared groups too many; the
 two that only reshape another summary (the long severity table and the
-axis range of the delay balance) are computed from the stored copy, so a
-full refresh scans the fact table twelve times for fourteen summaries.
+axis range of the delay balance) are computed from the stored copy.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylag.operators import airports, carriers, seasonality
+from skylag.operators import airports, calendar_counts, carriers, seasonality
 from skylag.schema import FLIGHT_NAMES, FLIGHT_SCHEMA
 from skylag.sources import deliveries
-from skylag.sources.summaries import is_stored, read_summary, write_summary
+from skylag.sources.summaries import is_stored, read_summary, summary_path, write_summary
 
 # name -> (category, summary of the flight table); in dashboard order.
 SUMMARIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
@@ -49,6 +50,8 @@ DERIVED: dict[str, tuple[str, tuple[str, ...], Callable[..., DataFrame]]] = {
     "carrier_severity_long": ("carrier_severity", (), carriers.severity_to_long),
     "airport_rate_bounds": ("airport_delay_balance", ("min_departures",), airports.bounds_of_balance),
 }
+# Name under which the counts that several summaries share are stored.
+SHARED_COUNTS = "calendar_counts"
 # Summaries computed at the same time.
 CONCURRENT_SUMMARIES = 4
 
@@ -122,12 +125,23 @@ def dashboard_refresh(
             _, build = SUMMARIES[name]
             write_summary(build(flights, **own), root, target, fmt)
 
+    def store_sharing(together: list[str]) -> None:
+        if not is_stored(spark, root, SHARED_COUNTS):
+            write_summary(calendar_counts.calendar_counts(flights), root, SHARED_COUNTS)
+        counts = spark.read.parquet(summary_path(root, SHARED_COUNTS))
+        for name in together:
+            write_summary(calendar_counts.summary_of_counts(counts, name), root, name, fmt)
+
     # First the summaries that scan the flight table, concurrently; then the
     # ones reshaped from a stored summary, which never touch the fact table.
-    first = [n for n in names if not derivable(n)]
+    sharing = [n for n in names if n in calendar_counts.SUMMARIES and not params.get(n) and not is_stored(spark, root, n)]
+    first = [n for n in names if not derivable(n) and (n not in sharing or len(sharing) == 1)]
     second = [n for n in names if derivable(n)]
     with ThreadPoolExecutor(max_workers=CONCURRENT_SUMMARIES) as pool:
+        shared = pool.submit(store_sharing, sharing) if len(sharing) > 1 else None
         list(pool.map(store, first))
+        if shared:
+            shared.result()
         list(pool.map(store, second))
 
     rows = []
