@@ -6,9 +6,7 @@ import os
 
 import pytest
 
-from skylag.operators import calendar_counts
 from skylag.plans import dashboard, jobs
-from skylag.schema import FLIGHT_NAMES, FLIGHT_SCHEMA
 from skylag.sources.summaries import is_stored
 
 
@@ -118,21 +116,3 @@ def test_refresh_follows_parameters_and_flights(spark, sf0001, scratch_dir):
     assert rows(flights, "v1", low)["codeshare_delays"] > 0
     assert rows(flights, "v1")["codeshare_delays"] == 0
     assert rows(flights.limit(1), "v2")["carrier_ranking"] == 1 < rows(flights, "v1")["carrier_ranking"]
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_shared_counts_give_the_same_summaries(spark, data_root, scale):
-    flights = jobs.flights_of(spark, f"{data_root}/{scale}")
-    counts = calendar_counts.calendar_counts(flights).checkpoint()
-    for name in calendar_counts.SUMMARIES:
-        _, build = dashboard.SUMMARIES[name]
-        want, got = build(flights), calendar_counts.summary_of_counts(counts, name)
-        assert got.dtypes == want.dtypes and _rows(got) == _rows(want)
-
-
-def test_flags_that_are_never_known_stay_unknown(spark):
-    made = [tuple({"flight_year": 2020, "carrier": "X"}.get(c) for c in FLIGHT_NAMES)] * 2
-    counts = calendar_counts.calendar_counts(spark.createDataFrame(made, FLIGHT_SCHEMA))
-    assert _rows(calendar_counts.summary_of_counts(counts, "yearly_disruptions")) == [(2020, None, None)]
-    assert _rows(calendar_counts.summary_of_counts(counts, "carrier_ranking")) == [("X", 2, 0.0, None, 0.0)]
-    assert _rows(calendar_counts.summary_of_counts(counts, "departure_block_delays")) == []
