@@ -12,6 +12,7 @@ loaded instead of trained again.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -36,6 +37,8 @@ NULL_CATEGORY = "<null>"
 LAST_TRAINING_YEAR = 2021
 # Optimiser iterations; each is one distributed pass over the training rows.
 MAX_ITERATIONS = 30
+# Training rows that one task holds, and reads again in each iteration.
+ROWS_PER_SHARE = 250_000
 # L2 penalty of the logistic models; hundreds of one-hot airport columns overfit without it.
 CLASSIFIER_REG = 0.01
 TEST_YEAR = 2022
@@ -86,6 +89,20 @@ def stored_model(spark: SparkSession, path: str | None, train: Callable[[], Pipe
     return PipelineModel.load(path)
 
 
+def _fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The pipeline fitted to all rows of `train`, dealt to tasks in even shares.
+
+    Tasks that trained on the rows as stored would hold whole splits of the files, many times
+    larger once they are decoded.
+    """
+    shares = max(1, math.ceil(train.count() / ROWS_PER_SHARE))
+    dealt = train.repartition(shares).persist()
+    try:
+        return pipeline.fit(dealt)
+    finally:
+        dealt.unpersist()
+
+
 def _auc(scored: DataFrame) -> float:
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
@@ -104,14 +121,11 @@ def _classifier_report(
     """Fit a logistic model on the training years, report counts, base rate and test AUC."""
     data = _with_categories(rows, features, [F.col("flight_year"), F.col("label")])
     train, test = _split(data)
-    pipeline = _classifier(features)
-    train = train.persist()
-    model = stored_model(rows.sparkSession, model_dir, lambda: pipeline.fit(train))
+    model = stored_model(rows.sparkSession, model_dir, lambda: _fitted(_classifier(features), train))
     scored = model.transform(test)
-    counts = train.agg(F.count(F.lit(1))).first()[0]
+    counts = train.count()
     test_stats = test.agg(F.count(F.lit(1)), F.avg("label")).first()
     auc = _auc(scored) if test_stats[0] else None
-    train.unpersist()
     spark = rows.sparkSession
     schema = T.StructType(
         [

@@ -7,6 +7,8 @@ import math
 import os
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.sql import functions as F
 
 from skylag.operators import models
 from skylag.plans import jobs
@@ -35,6 +37,22 @@ def test_cancellation_model_beats_chance(spark, sf001):
     assert r.auc >= 0.54
 
 
+@pytest.mark.parametrize("train", [models.departure_delay_model])
+def test_training_rows_are_dealt_in_even_shares(spark, sf001, monkeypatch, train):
+    class Dealt(Exception):
+        pass
+
+    def fit(_, rows):
+        raise Dealt([r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()])
+
+    monkeypatch.setattr(models, "ROWS_PER_SHARE", 5_000, raising=False)
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    with pytest.raises(Dealt) as dealt:
+        train(jobs.flights_of(spark, sf001))
+    (shares,) = dealt.value.args
+    assert sum(shares) > 40_000 and max(shares) <= 5_000 + len(shares)
+
+
 def test_arrival_regression_halves_baseline(spark, sf001):
     (r,) = models.arrival_delay_regression(jobs.flights_of(spark, sf001)).collect()
     assert r.rmse <= 11.0 and r.rmse <= r.baseline_rmse / 2
@@ -68,8 +86,6 @@ def test_clusters_assign_nearest_centre(spark, sf001):
 @pytest.mark.parametrize("text,expected", [("2023-01-19", "2023-01-19"), ("19/01/2023", "2023-01-19"),
                                            (" 2023-01-19\t", "2023-01-19"), ("", None), ("31/02/2023", None)])
 def test_travel_date(spark, text, expected):
-    from pyspark.sql import functions as F
-
     (r,) = spark.range(1).select(models.travel_date(F.lit(text)).cast("string").alias("d")).collect()
     assert r.d == expected
 
