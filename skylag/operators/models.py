@@ -147,7 +147,7 @@ def _departure_rows(flights: DataFrame) -> DataFrame:
 def train_departure_delay_model(flights: DataFrame) -> PipelineModel:
     """Late-departure model over the flights of the training years."""
     data = _with_categories(_departure_rows(flights), DEPARTURE_FEATURES, [F.col("flight_year"), F.col("label")])
-    return _classifier(DEPARTURE_FEATURES).fit(_split(data)[0])
+    return _fitted(_classifier(DEPARTURE_FEATURES), _split(data)[0])
 
 
 def departure_delay_model(flights: DataFrame, model_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,9 @@ def test_cancellation_model_beats_chance(spark, sf001):
     assert r.auc >= 0.54
 
 
-@pytest.mark.parametrize("train", [models.departure_delay_model, models.cancellation_model])
+@pytest.mark.parametrize("train", [
+    models.departure_delay_model, models.cancellation_model, models.train_departure_delay_model,
+])
 def test_training_rows_are_dealt_in_even_shares(spark, sf001, monkeypatch, train):
     class Dealt(Exception):
         pass
