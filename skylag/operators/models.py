@@ -180,12 +180,11 @@ def arrival_delay_regression(flights: DataFrame, model_dir: str | None = None) -
         [F.col("flight_year"), F.col("arr_delay").alias("label"), *[F.col(c) for c in ARRIVAL_NUMBERS]],
     )
     train, test = _split(data)
-    train = train.persist()
     pipeline = Pipeline(
         stages=_encoder_stages(ARRIVAL_CATEGORIES, ARRIVAL_NUMBERS)
         + [LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=MAX_ITERATIONS)]
     )
-    model = stored_model(flights.sparkSession, model_dir, lambda: pipeline.fit(train))
+    model = stored_model(flights.sparkSession, model_dir, lambda: _fitted(pipeline, train))
     train_stats = train.agg(F.count(F.lit(1)), F.avg("label")).first()
     mean = train_stats[1]
     scored = model.transform(test)
@@ -194,7 +193,6 @@ def arrival_delay_regression(flights: DataFrame, model_dir: str | None = None) -
         F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))),
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))),
     ).first()
-    train.unpersist()
     schema = T.StructType(
         [
             T.StructField("train_rows", T.LongType()),
@@ -214,7 +212,7 @@ def train_request_risk_model(flights: DataFrame) -> PipelineModel:
         *REQUEST_FEATURES, M.dep_late().cast("double").alias("label")
     )
     data = _with_categories(rows, REQUEST_FEATURES, [F.col("label")])
-    return _classifier(REQUEST_FEATURES).fit(data)
+    return _fitted(_classifier(REQUEST_FEATURES), data)
 
 
 def travel_date(text: Column) -> Column:

@@ -39,6 +39,7 @@ def test_cancellation_model_beats_chance(spark, sf001):
 
 @pytest.mark.parametrize("train", [
     models.departure_delay_model, models.cancellation_model, models.train_departure_delay_model,
+    models.train_request_risk_model, models.arrival_delay_regression,
 ])
 def test_training_rows_are_dealt_in_even_shares(spark, sf001, monkeypatch, train):
     class Dealt(Exception):
