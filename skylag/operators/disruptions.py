@@ -30,7 +30,8 @@ def disruption_patterns(flights: DataFrame, min_share: float = 0.01) -> DataFram
     cancelled flights find the patterns. A cancelled flight has at most 127 of them, so there are at most
     127 / `min_share`, however many flights there are. All flights are then counted by the values that
     occur in patterns, and each of the few groups left adds to the patterns that it has. `lift` compares
-    the cancellation rate with that of all flights whose flag is known.
+    the cancellation rate with that of all flights whose flag is known. Patterns with most cancelled
+    flights come first.
     """
     known = flights.where("cancelled IS NOT NULL")
     total, cancelled = known.agg(F.count(F.lit(1)), F.count_if("cancelled")).first()
@@ -74,7 +75,7 @@ def disruption_patterns(flights: DataFrame, min_share: float = 0.01) -> DataFram
     more_often = part * F.lit(total).cast("decimal(19,0)") > whole * F.lit(cancelled).cast("decimal(19,0)")
     return counted.agg(F.sum("flights").alias("flights")).where(more_often).select(
         *ATTRIBUTES, "flights", "cancelled_flights", rate.alias("cancel_rate"), (rate / usual).alias("lift"),
-    )
+    ).orderBy(F.desc("cancelled_flights"), *[F.asc_nulls_first(c) for c in ATTRIBUTES])
 
 
 _FIXED = " AND ".join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in ATTRIBUTES)
@@ -85,4 +86,5 @@ p AS (SELECT {", ".join(ATTRIBUTES)}, count(*) AS flights, count(*) FILTER (canc
       HAVING {_FIXED} AND {" + ".join(f"grouping({c})" for c in ATTRIBUTES)} < {len(ATTRIBUTES)})
 SELECT p.*, cancelled_flights / flights AS cancel_rate, (cancelled_flights / flights) / (c / n) AS lift
 FROM p, a WHERE cancelled_flights > 0 AND 100 * cancelled_flights >= c AND cancelled_flights * n > flights * c
+ORDER BY cancelled_flights DESC, {", ".join(f"{c} NULLS FIRST" for c in ATTRIBUTES)}
 """

@@ -101,7 +101,7 @@ def search_to_request_conversion(
     return _merged(read_batches(spark, store_dir, "found", schema, checkpoint)).select(
         "search_id", "session_id", "field", "searched_at", "request.request_id",
         _seconds(F.col("request.at") - F.col("searched_at")).alias("seconds_to_request"),
-    )
+    ).orderBy("search_id")
 
 
 SEARCH_TO_REQUEST_CONVERSION_SQL = """
@@ -110,4 +110,5 @@ SELECT s.search_id, s.session_id, s.field, s.searched_at, r.request_id,
 FROM airport_searches s LEFT JOIN route_requests r
   ON r.session_id = s.session_id AND r.requested_at >= s.searched_at AND r.requested_at <= s.searched_at + INTERVAL 24 HOUR
 QUALIFY row_number() OVER (PARTITION BY s.search_id ORDER BY r.requested_at, r.request_id) = 1
+ORDER BY s.search_id
 """
