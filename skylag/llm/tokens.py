@@ -7,8 +7,11 @@ import os
 import re
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-#: Words of letters with one written form each, followed by plain punctuation.
-WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]+)")
+#: Latin letters with one written form each.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+#: Words of such letters and of ASCII digits and marks, and the pieces that the tokenizer takes them apart into.
+PLAIN = re.compile(f"[!-~{LETTERS}]+")
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
 
 class WordIds(dict):
@@ -20,10 +23,12 @@ class WordIds(dict):
 
     def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._limit = limit
 
@@ -32,11 +37,16 @@ class WordIds(dict):
         return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def __missing__(self, word: str) -> bytes:
-        parts = WORD_AND_MARKS.fullmatch(word)
-        if parts:
-            ids = self[parts[1]] + self[parts[2]]
-        elif word.isascii() and "<|" not in word and not word.islower() and word.lower() != word:
-            ids = self[word.lower()]
+        if "<|" in word or not PLAIN.fullmatch(word):
+            ids = self._encode(word)
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        elif len(pieces := PIECES.findall(word)) > 1:
+            ids = b"".join([self[piece] for piece in pieces])
+        elif word.isalpha():
+            # Normalising changes nothing here, and there is nothing to split.
+            text = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(text)])
         else:
             ids = self._encode(word)
         if len(self) >= self._limit:
@@ -54,7 +64,8 @@ class WordIds(dict):
 def word_ids(path: str | None = None) -> WordIds:
     """This process's cache for the tokenizer file at `path`.
 
-    The file must be one whose vocabulary is lower case and drops white space. Without a
+    The file must be one of byte pairs whose vocabulary is lower case, and that drops white space and
+    splits words into runs of letters, single digits, English endings like 's and runs of marks. Without a
     path it is the `word_bpe_49k.json` in the folder that TOKENIZER_DIR names on the worker.
     """
     return WordIds(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))

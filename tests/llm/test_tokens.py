@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from skylag.llm import packing, token_store
 from skylag.llm.storage import new_path
+from skylag.llm.tokens import WordIds
 
 TEXTS = [None, "", " \n ", "Hello, WORLD!", "don't 4a5 ... x).", "ΟΔΟΣ İstanbul ﬁ é é", "a<|endoftext|>b <|ENDOFTEXT|>", "word\x1cword\u0085x", "tail " * 3000]
 
@@ -28,6 +29,16 @@ def test_blocks_round_trip(ids):
     assert token_store.decode_ids(*token_store.encode_ids(ids), len(ids)).tolist() == ids.tolist()
 
 
+def test_new_plain_words_skip_the_normalizer(monkeypatch):
+    # Made-up words.
+    text = "Vorgelt, it's o'Trame/b2c ÖRBELŦ (straße) ŉaĸ \"'s don'tx"
+    words, asked = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda word: asked.append(word) or encode(word))
+    assert np.frombuffer(words.text_ids(text), "<u4").tolist() == plain_ids(text, 1)[:-1]
+    assert not any(c.isalpha() and len(word) > 3 for word in asked for c in word)
+
+
 def test_store_keeps_all_ids_in_order(spark, docs_of):
     rows = [(i, t) for i, t in enumerate(TEXTS * 2)] + [(3, "again"), (None, "no id")]
     random.Random(2).shuffle(rows)
