@@ -56,8 +56,8 @@ def token_counts(tokens: DataFrame, vocabulary: int, ids_col: str) -> np.ndarray
     """How often each id of the vocabulary occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = sum((np.bincount(np.frombuffer(x.as_py(), "<u4"), minlength=vocabulary) for x in batch.column(0)), np.zeros(vocabulary, np.int64))
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
+            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=vocabulary)
             used = np.flatnonzero(counts)
             yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
@@ -67,10 +67,12 @@ def token_counts(tokens: DataFrame, vocabulary: int, ids_col: str) -> np.ndarray
     return counts
 
 
-def tree_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def token_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A Huffman tree over all ids: the more frequent a token, the fewer choices lead to it.
 
-    Returns (choices to each id, node of each choice, branch taken there, branches of each node).
+    Returns (ids in the tree's order, in which those below any node stand side by side; where each
+    node's ids start and end in it, by level; branches taken to them, by level; branches of each
+    node). The top node comes first.
     """
     many = len(counts)
     heap = [(int(n), i) for i, n in enumerate(counts)]
@@ -80,32 +82,41 @@ def tree_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     while len(heap) > 1:
         node = many + len(sizes)
         lowest = [heapq.heappop(heap) for _ in range(take)]
-        for k, (_, i) in enumerate(lowest):
+        # Tokens come before nodes, so that frequent ones lie close together.
+        for k, (_, i) in enumerate(sorted(lowest, key=lambda x: x[1] >= many)):
             above[i], branch[i] = node, k
         sizes.append(take)
         heapq.heappush(heap, (sum(n for n, _ in lowest), node))
         take = BRANCHES
-    paths = []
+    top, paths = many + len(sizes) - 1, []
     for i in range(many):
         path = []
         while i in above:
-            path.append((above[i] - many, branch[i]))
+            path.append((top - above[i], branch[i]))
             i = above[i]
-        paths.append(path)
-    depth = np.array([len(p) for p in paths])
-    steps = np.zeros((2, many, depth.max()), np.uint16 if len(sizes) < 1 << 16 else np.uint32)
+        paths.append(path[::-1])
+    depth = max(map(len, paths))
+    nodes, branches = np.full((depth, many), len(sizes)), np.zeros((depth, many), np.uint8)
     for i, path in enumerate(paths):
-        steps[:, i, : len(path)] = np.array(path).T
-    return depth, steps[0], steps[1], np.array(sizes)
+        nodes[: len(path), i], branches[: len(path), i] = np.array(path).T
+    order = np.lexsort(branches[::-1])
+    _, start, size = np.unique(nodes[:, order], return_index=True, return_counts=True)
+    spans = np.stack([start, start + size])[:, : len(sizes)]
+    return order, spans, branches[:, order], np.array(sizes[::-1])
 
 
 class WindowNetwork:
     """Two tokens on each side, one hidden layer, and a softmax at each node of a tree of all tokens."""
 
     def __init__(self, counts: np.ndarray):
-        self.depth, self.nodes, self.branches, sizes = tree_paths(counts)
-        # Id `outside` stands for what lies outside a document.
+        order, spans, self.branches, sizes = token_tree(counts)
+        # The network numbers tokens in the tree's order; `outside` stands for what lies outside a document.
         self.outside = len(counts)
+        kind = np.uint16 if self.outside < 1 << 16 else np.uint32  # short numbers sort faster
+        self.number = np.empty(len(counts), kind)
+        self.number[order] = np.arange(len(counts))
+        self.level = spans[0] // len(counts)
+        self.first, self.end = (spans - self.level * len(counts)).astype(kind)
         self.inputs = np.random.default_rng(1).normal(0, 0.1, (len(CONTEXT), self.outside + 1, HIDDEN)).astype(np.float32)
         self.choices = np.zeros((len(sizes), HIDDEN + 1, BRANCHES), np.float32)
         self.choices[:, HIDDEN][np.arange(BRANCHES) >= sizes[:, None]] = -1e4  # branches that lead nowhere
@@ -126,69 +137,92 @@ class WindowNetwork:
             at += len(w)
 
     def windows(self, texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids with margins around each text, places of the tokens in them, tokens of each text)."""
-        kind = np.uint16 if self.outside < 1 << 16 else np.uint32  # short ids sort faster
-        margin, parts, sizes = np.full(2, self.outside, kind), [], []
+        """(token numbers with margins around each text, places of the tokens in them, tokens of each text)."""
+        margin, parts, sizes = np.full(2, self.outside, self.number.dtype), [], []
         for text in texts:
             ids = np.frombuffer(text, "<u4")
-            parts += [margin, ids.astype(kind)]
+            parts += [margin, self.number.take(ids)]
             sizes.append(len(ids))
         sizes = np.array(sizes, np.int64)
         places = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
         return np.concatenate([*parts, margin]), places, sizes
 
-    def hidden(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        out = np.ones((len(places), HIDDEN + 1), np.float32)
-        total = sum(table.take(ids.take(places + k), axis=0) for k, table in zip(CONTEXT, self.inputs))
+    def hidden(self, near: list[np.ndarray]) -> np.ndarray:
+        """The hidden layer, and a column of ones, for the tokens at each place of the context."""
+        total = self.inputs[0].take(near[0], axis=0)
+        for table, tokens in zip(self.inputs[1:], near[1:]):
+            total += table.take(tokens, axis=0)
+        out = np.ones((len(total), HIDDEN + 1), np.float32)
         np.tanh(total, out=out[:, :HIDDEN])
         return out
 
-    def ways(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(node, rows of `target` whose way leads through it, branches they take there)."""
-        depth = self.depth[target]
-        row = np.repeat(np.arange(len(target)), depth)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(depth) - depth, depth)
-        at = target.take(row) * np.int64(self.nodes.shape[1]) + step
-        node = self.nodes.take(at)
-        order = np.argsort(node, kind="stable")
-        node, row, branch = node.take(order), row.take(order), self.branches.take(at.take(order))
-        cuts = [0, *(np.flatnonzero(np.diff(node)) + 1), len(node)]
-        for a, b in zip(cuts, cuts[1:]):
-            if a < b:
-                yield int(node[a]), row[a:b], branch[a:b]
+    def scores(self, hidden: np.ndarray, target: np.ndarray) -> tuple[list[tuple[int, slice, slice]], np.ndarray, np.ndarray]:
+        """The choices on the ways to `target`, tokens in ascending order.
+
+        Returns ((node, its tokens, its choices) for each node on a way, the scores of all branches
+        at each choice, where the branches taken stand in the flat scores). The first node has all tokens.
+        """
+        first, end = np.searchsorted(target, self.first), np.searchsorted(target, self.end)
+        nodes = np.flatnonzero(end > first)
+        first, end = first[nodes], end[nodes]
+        size = end - first
+        done = np.cumsum(size)
+        token = target.take(np.arange(done[-1]) + np.repeat(end - done, size))
+        taken = self.branches.take(token + np.repeat(self.level[nodes] * self.outside, size))
+        ways = list(zip(nodes.tolist(), map(slice, first.tolist(), end.tolist()), map(slice, (done - size).tolist(), done.tolist())))
+        scores = np.empty((len(taken), BRANCHES), np.float32)
+        for node, rows, choices in ways:
+            np.matmul(hidden[rows], self.choices[node], out=scores[choices])
+        return ways, scores, np.arange(0, scores.size, BRANCHES) + taken
 
     def log_chances(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the token at each place, given its neighbours."""
-        hidden, result = self.hidden(ids, places), np.zeros(len(places), np.float32)
-        for node, rows, branch in self.ways(ids.take(places)):
-            scores = hidden.take(rows, axis=0) @ self.choices[node]
-            result[rows] += scores[np.arange(len(rows)), branch] - np.log(np.exp(scores) @ np.ones(BRANCHES, np.float32))
+        result = np.zeros(len(places), np.float32)
+        if len(places):
+            target = ids.take(places)
+            order = np.argsort(target, kind="stable")
+            places = places.take(order)
+            ways, scores, taken = self.scores(self.hidden([ids.take(places + k) for k in CONTEXT]), target.take(order))
+            chances = scores.take(taken)
+            chances -= np.log(np.exp(scores, out=scores) @ np.ones(BRANCHES, np.float32))
+            total = np.zeros_like(result)
+            for _, rows, choices in ways:
+                total[rows] += chances[choices]
+            result[order] = total
         return result
 
     def learn(self, ids: np.ndarray, places: np.ndarray, squares: list[np.ndarray], rate: float = 0.1) -> None:
-        """One step of gradient descent (Adagrad) on a batch of places."""
-        hidden = self.hidden(ids, places)
-        back = np.zeros_like(hidden)
-        for node, rows, branch in self.ways(ids.take(places)):
-            seen, weight, square = hidden.take(rows, axis=0), self.choices[node], squares[1][node]
-            off = np.exp(seen @ weight)
-            off /= (off @ np.ones(BRANCHES, np.float32))[:, None]
-            off[np.arange(len(rows)), branch] -= 1
-            off /= len(places)
-            back[rows] = back.take(rows, axis=0) + off @ weight.T
-            slope = seen.T @ off
-            square += slope**2
-            weight -= rate * slope / np.sqrt(square)
-        back = back[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
-        for place, table, square in zip(CONTEXT, self.inputs, squares[0]):
-            near = ids.take(places + place)
-            order = np.argsort(near, kind="stable")
-            near = near.take(order)
-            starts = np.concatenate([[0], np.flatnonzero(np.diff(near)) + 1])
-            used, slope = near[starts], np.add.reduceat(back.take(order, axis=0), starts)
-            total = square.take(used, axis=0) + slope**2
+        """One step of gradient descent (Adagrad; a token's inputs share their step size) on a batch of places."""
+        target = ids.take(places)
+        order = np.argsort(target, kind="stable")
+        places = places.take(order)
+        near = [ids.take(places + k) for k in CONTEXT]
+        hidden = self.hidden(near)
+        ways, off, taken = self.scores(hidden, target.take(order))
+        np.exp(off, out=off)
+        off *= (1 / (len(places) * (off @ np.ones(BRANCHES, np.float32))))[:, None]
+        off.reshape(-1)[taken] -= np.float32(1 / len(places))
+        seen, back = np.ascontiguousarray(hidden.T), np.zeros((len(places), HIDDEN), np.float32)
+        slope = np.empty((len(ways), *self.choices.shape[1:]), np.float32)
+        for k, (node, rows, choices) in enumerate(ways):
+            np.matmul(seen[:, rows], off[choices], out=slope[k])
+            back[rows] += off[choices] @ self.choices[node, :HIDDEN].T
+        nodes = [node for node, _, _ in ways]
+        total = squares[1][nodes] + slope**2
+        squares[1][nodes] = total
+        self.choices[nodes] -= rate * slope / np.sqrt(total)
+        back *= 1 - hidden[:, :HIDDEN] ** 2
+        for tokens, table, square in zip(near, self.inputs, squares[0]):
+            order = np.argsort(tokens, kind="stable")
+            tokens = tokens.take(order)
+            starts = np.concatenate([[0], np.flatnonzero(tokens[1:] != tokens[:-1]) + 1])
+            # Two columns add up as one complex number, in less than half the time.
+            slope = np.add.reduceat(back.take(order, axis=0).view(np.complex64), starts).view(np.float32)
+            used = tokens.take(starts)
+            total = square.take(used) + np.einsum("ij,ij->i", slope, slope) / HIDDEN
             square[used] = total
-            table[used] -= rate * slope / np.sqrt(total)
+            slope *= (rate / np.sqrt(total))[:, None]
+            table[used] = table.take(used, axis=0) - slope
 
 
 def changed_rows(old: WindowNetwork, new: WindowNetwork, examples: int) -> pa.RecordBatch:
@@ -213,7 +247,7 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS,
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy.deepcopy(shared.value)
-            squares, examples = [np.full(w.shape, 1e-6, np.float32) for w in own.weights], 0
+            squares, examples = [np.full(shape, 1e-6, np.float32) for shape in (own.inputs.shape[:2], own.choices.shape)], 0
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS):
                     ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + TEXTS])

@@ -79,6 +79,26 @@ def test_token_chances_sum_to_one():
     assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_tokens_below_a_node_stand_side_by_side():
+    order, (start, end), branches, sizes = lm_scoring.token_tree(np.random.default_rng(5).zipf(1.3, 2304))
+    assert sorted(order) == list(range(2304)) and end[0] - start[0] == 2304
+    for a, b, size in zip(start, end, sizes):
+        taken = branches.reshape(-1)[a:b]
+        assert set(taken) == set(range(size)) and (np.diff(taken.astype(int)) >= 0).all()
+
+
+def test_learning_follows_the_slope_of_the_chances():
+    draw = np.random.default_rng(6)
+    network = lm_scoring.WindowNetwork(draw.zipf(1.3, 300))
+    network.choices += draw.normal(0, 0.3, network.choices.shape).astype(np.float32)
+    ids, places, _ = network.windows([draw.integers(0, 300, 40).astype("<u4").tobytes()])
+    before, old = network.log_chances(ids, places).mean(dtype=float), [w.copy() for w in network.weights]
+    # With steps that do not adapt, the weights move by rate times slope.
+    network.learn(ids, places, [np.full(network.inputs.shape[:2], 1e6, np.float32), np.full(network.choices.shape, 1e6, np.float32)], rate=100.0)
+    moved = sum(((new.astype(float) - was) ** 2).sum() for new, was in zip(network.weights, old))
+    assert network.log_chances(ids, places).mean(dtype=float) - before == pytest.approx(moved / 0.1, rel=0.05)
+
+
 def test_unknown_words_are_told_apart(docs_of):
     # Made-up words: none of the scored ones stands in the corpus, but one is built like those that do.
     draw = random.Random(4)
