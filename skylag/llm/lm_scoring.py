@@ -118,6 +118,7 @@ class WindowNetwork:
         self.level = spans[0] // len(counts)
         self.first, self.end = (spans - self.level * len(counts)).astype(kind)
         self.inputs = np.random.default_rng(1).normal(0, 0.1, (len(CONTEXT), self.outside + 1, HIDDEN)).astype(np.float32)
+        self.inputs[:, :-1] = self.inputs[:, order]
         self.choices = np.zeros((len(sizes), HIDDEN + 1, BRANCHES), np.float32)
         self.choices[:, HIDDEN][np.arange(BRANCHES) >= sizes[:, None]] = -1e4  # branches that lead nowhere
 
@@ -192,7 +193,7 @@ class WindowNetwork:
         return result
 
     def learn(self, ids: np.ndarray, places: np.ndarray, squares: list[np.ndarray], rate: float = 0.1) -> None:
-        """One step of gradient descent (Adagrad; a token's inputs share their step size) on a batch of places."""
+        """One step of gradient descent (Adagrad) on a batch of places."""
         target = ids.take(places)
         order = np.argsort(target, kind="stable")
         places = places.take(order)
@@ -219,10 +220,9 @@ class WindowNetwork:
             # Two columns add up as one complex number, in less than half the time.
             slope = np.add.reduceat(back.take(order, axis=0).view(np.complex64), starts).view(np.float32)
             used = tokens.take(starts)
-            total = square.take(used) + np.einsum("ij,ij->i", slope, slope) / HIDDEN
+            total = square.take(used, axis=0) + slope**2
             square[used] = total
-            slope *= (rate / np.sqrt(total))[:, None]
-            table[used] = table.take(used, axis=0) - slope
+            table[used] = table.take(used, axis=0) - rate * slope / np.sqrt(total)
 
 
 def changed_rows(old: WindowNetwork, new: WindowNetwork, examples: int) -> pa.RecordBatch:
@@ -247,7 +247,7 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS,
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy.deepcopy(shared.value)
-            squares, examples = [np.full(shape, 1e-6, np.float32) for shape in (own.inputs.shape[:2], own.choices.shape)], 0
+            squares, examples = [np.full(w.shape, 1e-6, np.float32) for w in own.weights], 0
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS):
                     ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + TEXTS])

@@ -94,7 +94,7 @@ def test_learning_follows_the_slope_of_the_chances():
     ids, places, _ = network.windows([draw.integers(0, 300, 40).astype("<u4").tobytes()])
     before, old = network.log_chances(ids, places).mean(dtype=float), [w.copy() for w in network.weights]
     # With steps that do not adapt, the weights move by rate times slope.
-    network.learn(ids, places, [np.full(network.inputs.shape[:2], 1e6, np.float32), np.full(network.choices.shape, 1e6, np.float32)], rate=100.0)
+    network.learn(ids, places, [np.full(w.shape, 1e6, np.float32) for w in network.weights], rate=100.0)
     moved = sum(((new.astype(float) - was) ** 2).sum() for new, was in zip(network.weights, old))
     assert network.log_chances(ids, places).mean(dtype=float) - before == pytest.approx(moved / 0.1, rel=0.05)
 
