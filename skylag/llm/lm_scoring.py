@@ -31,6 +31,8 @@ HIDDEN = BRANCHES
 ROUNDS = 2
 #: Tokens learned at a time: few at first, more as the network settles.
 FIRST_BATCH, BATCH = 256, 4096
+#: Nodes of the tree that so few tokens of a batch pass are handled together, and long sums over tokens in such pieces.
+FEW, PIECE = 16, 512
 #: Texts that a task looks at together, and tokens scored at a time.
 TEXTS = 1000
 CHUNK = 1 << 13
@@ -105,11 +107,21 @@ def token_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return order, spans, branches[:, order], np.array(sizes[::-1])
 
 
+def sum_of_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`a.T @ b` for arrays with many rows, which stay in the processor's cache piece by piece."""
+    whole = len(a) // PIECE * PIECE
+    total = a[whole:].T @ b[whole:]
+    if whole:
+        total += (a[:whole].reshape(-1, PIECE, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, PIECE, b.shape[1])).sum(axis=0)
+    return total
+
+
 class WindowNetwork:
     """Two tokens on each side, one hidden layer, and a softmax at each node of a tree of all tokens."""
 
     def __init__(self, counts: np.ndarray):
-        order, spans, self.branches, sizes = token_tree(counts)
+        order, spans, branches, sizes = token_tree(counts)
+        self.branches = np.ascontiguousarray(branches)
         # The network numbers tokens in the tree's order; `outside` stands for what lies outside a document.
         self.outside = len(counts)
         kind = np.uint16 if self.outside < 1 << 16 else np.uint32  # short numbers sort faster
@@ -154,27 +166,33 @@ class WindowNetwork:
         for table, tokens in zip(self.inputs[1:], near[1:]):
             total += table.take(tokens, axis=0)
         out = np.ones((len(total), HIDDEN + 1), np.float32)
-        np.tanh(total, out=out[:, :HIDDEN])
+        out[:, :HIDDEN] = np.tanh(total, out=total)
         return out
 
-    def scores(self, hidden: np.ndarray, target: np.ndarray) -> tuple[list[tuple[int, slice, slice]], np.ndarray, np.ndarray]:
+    def scores(self, hidden: np.ndarray, target: np.ndarray) -> tuple[list[tuple[int, slice, slice]], np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
         """The choices on the ways to `target`, tokens in ascending order.
 
         Returns ((node, its tokens, its choices) for each node on a way, the scores of all branches
-        at each choice, where the branches taken stand in the flat scores). The first node has all tokens.
+        at each choice, where the branches taken stand in the flat scores, (hidden layers, which of
+        them count) for the nodes with few tokens). Those nodes come last.
         """
         first, end = np.searchsorted(target, self.first), np.searchsorted(target, self.end)
-        nodes = np.flatnonzero(end > first)
-        first, end = first[nodes], end[nodes]
         size = end - first
+        nodes = np.concatenate([np.flatnonzero(size > FEW), np.flatnonzero((size > 0) & (size <= FEW))])
+        first, end, size = first[nodes], end[nodes], size[nodes]
         done = np.cumsum(size)
         token = target.take(np.arange(done[-1]) + np.repeat(end - done, size))
         taken = self.branches.take(token + np.repeat(self.level[nodes] * self.outside, size))
         ways = list(zip(nodes.tolist(), map(slice, first.tolist(), end.tolist()), map(slice, (done - size).tolist(), done.tolist())))
         scores = np.empty((len(taken), BRANCHES), np.float32)
-        for node, rows, choices in ways:
+        many = np.count_nonzero(size > FEW)
+        for node, rows, choices in ways[:many]:
             np.matmul(hidden[rows], self.choices[node], out=scores[choices])
-        return ways, scores, np.arange(0, scores.size, BRANCHES) + taken
+        rows = first[many:, None] + np.arange(FEW)
+        used = rows < end[many:, None]
+        group = hidden.take(rows, axis=0, mode="clip")
+        scores[len(scores) - np.count_nonzero(used) :] = (group @ self.choices.take(nodes[many:], axis=0))[used]
+        return ways, scores, np.arange(0, scores.size, BRANCHES) + taken, (group, used)
 
     def log_chances(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the token at each place, given its neighbours."""
@@ -183,7 +201,7 @@ class WindowNetwork:
             target = ids.take(places)
             order = np.argsort(target, kind="stable")
             places = places.take(order)
-            ways, scores, taken = self.scores(self.hidden([ids.take(places + k) for k in CONTEXT]), target.take(order))
+            ways, scores, taken, _ = self.scores(self.hidden([ids.take(places + k) for k in CONTEXT]), target.take(order))
             chances = scores.take(taken)
             chances -= np.log(np.exp(scores, out=scores) @ np.ones(BRANCHES, np.float32))
             total = np.zeros_like(result)
@@ -199,20 +217,26 @@ class WindowNetwork:
         places = places.take(order)
         near = [ids.take(places + k) for k in CONTEXT]
         hidden = self.hidden(near)
-        ways, off, taken = self.scores(hidden, target.take(order))
+        ways, off, taken, (group, used) = self.scores(hidden, target.take(order))
         np.exp(off, out=off)
         off *= (1 / (len(places) * (off @ np.ones(BRANCHES, np.float32))))[:, None]
         off.reshape(-1)[taken] -= np.float32(1 / len(places))
-        seen, back = np.ascontiguousarray(hidden.T), np.zeros((len(places), HIDDEN), np.float32)
-        slope = np.empty((len(ways), *self.choices.shape[1:]), np.float32)
-        for k, (node, rows, choices) in enumerate(ways):
-            np.matmul(seen[:, rows], off[choices], out=slope[k])
-            back[rows] += off[choices] @ self.choices[node, :HIDDEN].T
-        nodes = [node for node, _, _ in ways]
-        total = squares[1][nodes] + slope**2
+        nodes, many = np.array([node for node, _, _ in ways]), len(ways) - len(group)
+        choices, back = self.choices.take(nodes, axis=0), np.zeros((len(places), HIDDEN), np.float32)
+        slope = np.empty_like(choices)
+        for k, (_, rows, own) in enumerate(ways[:many]):
+            slope[k] = sum_of_products(hidden[rows], off[own])
+            back[rows] += off[own] @ choices[k, :HIDDEN].T
+        few = np.zeros((*used.shape, BRANCHES), np.float32)
+        few[used] = off[len(off) - np.count_nonzero(used) :]
+        np.matmul(group.transpose(0, 2, 1), few, out=slope[many:])
+        for (_, rows, _), part in zip(ways[many:], few @ choices[many:, :HIDDEN].transpose(0, 2, 1)):
+            back[rows] += part[: rows.stop - rows.start]
+        total = squares[1].take(nodes, axis=0) + slope**2
         squares[1][nodes] = total
-        self.choices[nodes] -= rate * slope / np.sqrt(total)
-        back *= 1 - hidden[:, :HIDDEN] ** 2
+        self.choices[nodes] = choices - rate * slope / np.sqrt(total)
+        hidden *= hidden
+        back *= np.subtract(1, hidden, out=hidden)[:, :HIDDEN]
         for tokens, table, square in zip(near, self.inputs, squares[0]):
             order = np.argsort(tokens, kind="stable")
             tokens = tokens.take(order)
@@ -251,8 +275,9 @@ def train_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS,
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS):
                     ids, places, sizes = own.windows(x.as_py() for x in batch.column(0)[at : at + TEXTS])
-                    nth = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                    places = places[nth % rounds == done]
+                    shares = (sizes - done + rounds - 1) // rounds  # this round's share of each text
+                    first = np.cumsum(sizes) - sizes + done - rounds * (np.cumsum(shares) - shares)
+                    places = places.take(np.repeat(first, shares) + rounds * np.arange(shares.sum()))
                     np.random.default_rng(at).shuffle(places)
                     while len(places):
                         size = min(BATCH, FIRST_BATCH + examples // 16)

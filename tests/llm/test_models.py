@@ -1,5 +1,6 @@
 """Language ID, toxicity and language-model scoring on made-up texts, by what they must tell apart."""
 
+import copy
 import math
 import random
 
@@ -99,6 +100,33 @@ def test_learning_follows_the_slope_of_the_chances():
     assert network.log_chances(ids, places).mean(dtype=float) - before == pytest.approx(moved / 0.1, rel=0.05)
 
 
+@pytest.mark.parametrize("rows", [0, 5, 512, 1300])
+def test_long_sums_leave_no_row_out(rows):
+    draw = np.random.default_rng(rows)
+    a, b = draw.normal(size=(rows, 3)), draw.normal(size=(rows, 4))
+    assert lm_scoring.sum_of_products(a, b) == pytest.approx(a.T @ b)
+
+
+def test_tokens_learned_or_scored_together_and_alone():
+    # With 1,300 tokens at once, some nodes of the tree have many of them and some have few.
+    draw = np.random.default_rng(8)
+    network = lm_scoring.WindowNetwork(draw.zipf(1.3, 2304))
+    network.choices += draw.normal(0, 0.3, network.choices.shape).astype(np.float32)
+    ids, places, _ = network.windows([np.minimum(draw.zipf(1.3, 1300), 2303).astype("<u4").tobytes()])
+    alone = [network.log_chances(ids, places[k : k + 1])[0] for k in range(len(places))]
+    assert network.log_chances(ids, places) == pytest.approx(np.array(alone), abs=1e-4)
+
+    # Steps that do not adapt and are tiny add up.
+    def moved(batches):
+        own = copy.deepcopy(network)
+        for batch in batches:
+            own.learn(ids, batch, [np.full(w.shape, 1e6, np.float32) for w in own.weights], rate=0.01 * len(batch))
+        return [new.astype(float) - old for new, old in zip(own.weights, network.weights)]
+
+    for together, apart in zip(moved([places]), moved(places[k : k + 1] for k in range(len(places)))):
+        assert np.abs(together).max() > 1e-3 and np.abs(together - apart).max() < 0.01 * np.abs(together).max()
+
+
 def test_unknown_words_are_told_apart(docs_of):
     # Made-up words: none of the scored ones stands in the corpus, but one is built like those that do.
     draw = random.Random(4)
